@@ -73,3 +73,91 @@ def accuracy_by_location(actuals: DataFrame, forecasts: DataFrame, keys: Sequenc
         F.avg("error").alias("mape"),
         F.count_if(F.col("actual") == 0).alias("n_zero_actual"),
     )
+
+
+# Reference SQL (DuckDB, over views ``launch_actuals`` and ``rival_forecasts``).
+
+HORIZONS_LONG_SQL = """
+SELECT part_id, location_id, step, value FROM (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT part_id, location_id, {h} AS step, m{h} AS value FROM rival_forecasts" for h in range(1, 7)
+) + """
+) WHERE value IS NOT NULL
+"""
+
+
+def _pairs_sql(actual_src: str, forecast_src: str) -> str:
+    months = "\n    UNION ALL\n".join(
+        f"    SELECT part_id, location_id, {k} AS month, a{k} AS actual, f{k - 1} AS forecast, hit FROM joined"
+        for k in range(2, 7)
+    )
+    return f"""
+a AS ({actual_src}),
+f AS ({forecast_src}),
+joined AS (
+    SELECT a.part_id, a.location_id, a.m1 AS a1, a.m2 AS a2, a.m3 AS a3, a.m4 AS a4, a.m5 AS a5, a.m6 AS a6,
+           f.m1 AS f1, f.m2 AS f2, f.m3 AS f3, f.m4 AS f4, f.m5 AS f5, f.hit
+    FROM a LEFT JOIN f ON a.part_id = f.part_id AND a.location_id = f.location_id
+),
+pairs AS (
+{months}
+)"""
+
+
+_RAW_FORECASTS = "SELECT *, TRUE AS hit FROM rival_forecasts"
+_IMPUTED_ACTUALS = ("SELECT part_id, location_id, " + ", ".join(f"coalesce(m{i}, 1) AS m{i}" for i in range(1, 7))
+                    + " FROM launch_actuals WHERE lifecycle = 'new'")
+_IMPUTED_FORECASTS = ("SELECT part_id, location_id, "
+                      + ", ".join(f"CASE WHEN m{i} IS NULL OR m{i} < 0.01 THEN 1 ELSE m{i} END AS m{i}" for i in range(1, 7))
+                      + ", TRUE AS hit FROM rival_forecasts")
+_NEW_ACTUALS = "SELECT * FROM launch_actuals WHERE lifecycle = 'new'"
+
+_BAND_SQL = """CASE WHEN error >= 0 AND error < 0.1 THEN '0-10%' WHEN error >= 0.1 AND error < 0.3 THEN '10%-30%'
+            WHEN error >= 0.3 AND error < 0.5 THEN '30%-50%' WHEN error >= 0.5 AND error < 1 THEN '50%-100%'
+            WHEN error >= 1 AND error < 100000 THEN '>100%' END"""
+
+ALIGNED_HORIZONS_SQL = "WITH" + _pairs_sql(_NEW_ACTUALS, _RAW_FORECASTS) + """
+SELECT part_id, location_id, month, actual, forecast FROM pairs
+"""
+
+SCORED_PAIRS_IMPUTED_SQL = "WITH" + _pairs_sql(_IMPUTED_ACTUALS, _IMPUTED_FORECASTS) + f""",
+scored AS (SELECT *, CASE WHEN actual <> 0 THEN abs(forecast - actual) / actual END AS error FROM pairs)
+SELECT part_id, location_id, month, actual, forecast, error, {_BAND_SQL} AS band FROM scored
+"""
+
+SCORED_PAIRS_OBSERVED_SQL = "WITH" + _pairs_sql(_NEW_ACTUALS, _RAW_FORECASTS) + f""",
+filled AS (SELECT part_id, location_id, month, actual, coalesce(forecast, 1) AS forecast FROM pairs WHERE actual IS NOT NULL),
+scored AS (SELECT *, CASE WHEN actual <> 0 THEN abs(forecast - actual) / actual END AS error FROM filled)
+SELECT part_id, location_id, month, actual, forecast, error, {_BAND_SQL} AS band FROM scored
+"""
+
+
+def _summary_sql(scored_sql: str, zero_condition: str) -> str:
+    body = scored_sql.strip()
+    select_at = body.rindex("SELECT part_id, location_id, month, actual, forecast, error")
+    ctes = body[:select_at].rstrip()
+    bins = [("share_0_10", 0, 0.1), ("share_10_30", 0.1, 0.3), ("share_30_50", 0.3, 0.5),
+            ("share_50_100", 0.5, 1), ("share_over_100", 1, 100000)]
+    shares = ",\n       ".join(
+        f"CASE WHEN count(*) FILTER (WHERE error >= 0 AND error < 100000) > 0 THEN "
+        f"CAST(count(*) FILTER (WHERE error >= {lo} AND error < {hi}) AS DOUBLE) / "
+        f"count(*) FILTER (WHERE error >= 0 AND error < 100000) ELSE 0 END AS {name}"
+        for name, lo, hi in bins
+    )
+    return f"""{ctes}
+SELECT CAST(month AS INTEGER) AS month, count(error) AS n_scored, avg(error) AS mape,
+       count(*) FILTER (WHERE {zero_condition}) AS n_zero_actual,
+       {shares}
+FROM scored GROUP BY month
+"""
+
+
+ACCURACY_IMPUTED_SQL = _summary_sql(SCORED_PAIRS_IMPUTED_SQL, "hit AND actual = 0")
+ACCURACY_OBSERVED_SQL = _summary_sql(SCORED_PAIRS_OBSERVED_SQL, "actual = 0")
+
+ACCURACY_BY_LOCATION_SQL = SCORED_PAIRS_OBSERVED_SQL.strip()[
+    :SCORED_PAIRS_OBSERVED_SQL.strip().rindex("SELECT part_id, location_id, month, actual, forecast, error")] + """
+SELECT location_id, CAST(month AS INTEGER) AS month, count(*) AS n_pairs, count(error) AS n_scored,
+       avg(error) AS mape, count(*) FILTER (WHERE actual = 0) AS n_zero_actual
+FROM scored GROUP BY location_id, month
+"""

@@ -79,3 +79,102 @@ def fast_part_series(monthly: DataFrame) -> DataFrame:
     """Ordered monthly points of fast-moving parts with their 1-based position."""
     rows = trimmed_monthly_series(monthly).where(F.col("volume_class") == "FAST")
     return positions(rows, PART, "ds").select("part_id", "ds", "qty", F.col("position").cast("int"))
+
+
+# Reference SQL (DuckDB, over a view ``monthly_demand``) stating what the jobs above return.
+
+TRIMMED_MONTHLY_SERIES_SQL = """
+WITH m AS (SELECT * FROM monthly_demand WHERE grain = 'month'),
+first_nonzero AS (SELECT part_id, min(ds) AS ds0 FROM m WHERE qty IS NULL OR qty <> 0 GROUP BY part_id)
+SELECT m.* FROM m JOIN first_nonzero f USING (part_id) WHERE m.ds >= f.ds0
+"""
+
+MONTHLY_FEATURE_TABLE_SQL = """
+WITH m AS (SELECT * FROM monthly_demand WHERE grain = 'month'),
+first_nonzero AS (SELECT part_id, min(ds) AS ds0 FROM m WHERE qty IS NULL OR qty <> 0 GROUP BY part_id),
+trimmed AS (SELECT m.* FROM m JOIN first_nonzero f USING (part_id) WHERE m.ds >= f.ds0),
+feats AS (
+    SELECT part_id, ds, qty, frequency_class, price_class, volume_class, has_substitute, assembly,
+""" + ",\n".join(
+    f"        CAST(lag(qty, {i}) OVER w AS DOUBLE) AS lag_{i}" for i in range(1, 12)
+) + """,
+        max(qty) OVER p AS prev6_max, min(qty) OVER p AS prev6_min, avg(qty) OVER p AS prev6_mean,
+        quantile_cont(qty, 0.25) OVER p AS prev6_q25, quantile_cont(qty, 0.5) OVER p AS prev6_q50,
+        quantile_cont(qty, 0.85) OVER p AS prev6_q85,
+        CAST(dayofmonth(ds) AS INTEGER) AS dayofmonth, CAST(dayofyear(ds) AS INTEGER) AS dayofyear,
+        CAST(isodow(ds) - 1 AS INTEGER) AS dayofweek, CAST(month(ds) AS INTEGER) AS month,
+        CAST(weekofyear(ds) AS INTEGER) AS week, CAST(quarter(ds) AS INTEGER) AS quarter
+    FROM trimmed
+    WINDOW w AS (PARTITION BY part_id ORDER BY ds),
+           p AS (PARTITION BY part_id ORDER BY ds ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+)
+SELECT * FROM feats WHERE ds >= TIMESTAMP '2017-07-01'
+"""
+
+_TRIMMED_SQL_CTES = """
+WITH m AS (SELECT * FROM monthly_demand WHERE grain = 'month'),
+first_nonzero AS (SELECT part_id, min(ds) AS ds0 FROM m WHERE qty IS NULL OR qty <> 0 GROUP BY part_id),
+trimmed AS (SELECT m.* FROM m JOIN first_nonzero f USING (part_id) WHERE m.ds >= f.ds0)
+"""
+
+
+def _stats_sql(source: str, by: str) -> str:
+    return f"""
+SELECT {by}, count(qty) AS n, avg(qty) AS mean, stddev_samp(qty) AS std, min(qty) AS min,
+       quantile_cont(qty, 0.25) AS q25, quantile_cont(qty, 0.5) AS q50, quantile_cont(qty, 0.75) AS q75,
+       max(qty) AS max
+FROM {source} WHERE {by} IS NOT NULL GROUP BY {by}
+"""
+
+
+VOLUME_CLASS_STATS_SQL = "WITH m AS (SELECT * FROM monthly_demand WHERE grain = 'month')" + _stats_sql("m", "volume_class")
+
+SUBSTITUTE_STATS_SQL = _TRIMMED_SQL_CTES + _stats_sql("trimmed", "has_substitute")
+
+SLOW_MOVING_FREQUENCY_CLASSES_SQL = _TRIMMED_SQL_CTES + """
+SELECT DISTINCT frequency_class FROM trimmed WHERE slow_moving = 'n'
+"""
+
+SEGMENT_MEMBERS_SQL = _TRIMMED_SQL_CTES + """
+SELECT frequency_class, price_class, volume_class, has_substitute, assembly,
+       list_sort(list(DISTINCT part_id)) AS parts
+FROM trimmed
+WHERE frequency_class IS NOT NULL AND price_class IS NOT NULL AND volume_class IS NOT NULL
+  AND has_substitute IS NOT NULL AND assembly IS NOT NULL
+GROUP BY ALL
+"""
+
+MONTHLY_PART_COUNT_SQL = """
+SELECT count(DISTINCT part_id) AS n_parts FROM monthly_demand WHERE grain = 'month'
+"""
+
+SERIES_LENGTH_PROFILE_SQL = _TRIMMED_SQL_CTES + """,
+per AS (SELECT part_id, CAST(count(qty) AS DOUBLE) AS c FROM trimmed GROUP BY part_id)
+SELECT count(*) AS n_parts, avg(c) AS mean, stddev_samp(c) AS std, min(c) AS min,
+       quantile_cont(c, 0.25) AS q25, quantile_cont(c, 0.5) AS q50, quantile_cont(c, 0.75) AS q75, max(c) AS max
+FROM per
+"""
+
+FAST_PART_SERIES_SQL = _TRIMMED_SQL_CTES + """
+SELECT part_id, ds, qty, CAST(row_number() OVER (PARTITION BY part_id ORDER BY ds) AS INTEGER) AS position
+FROM trimmed WHERE volume_class = 'FAST'
+"""
+
+CATEGORY_CODES_SQL = MONTHLY_FEATURE_TABLE_SQL.replace(
+    "SELECT * FROM feats WHERE ds >= TIMESTAMP '2017-07-01'",
+    """, ft AS (SELECT * FROM feats WHERE ds >= TIMESTAMP '2017-07-01'),
+cells AS (
+    SELECT DISTINCT 'part_id' AS column_name, part_id AS value FROM ft
+    UNION SELECT DISTINCT 'frequency_class', frequency_class FROM ft
+    UNION SELECT DISTINCT 'price_class', price_class FROM ft
+    UNION SELECT DISTINCT 'volume_class', volume_class FROM ft
+    UNION SELECT DISTINCT 'has_substitute', has_substitute FROM ft
+)
+SELECT column_name, value,
+       CAST(CASE WHEN value IS NULL THEN -1
+            ELSE dense_rank() OVER (PARTITION BY column_name, value IS NULL ORDER BY value) - 1 END AS INTEGER) AS code
+FROM cells""")
+
+MONTHLY_CSV_ROUND_TRIP_SQL = """
+SELECT * FROM monthly_demand
+"""

@@ -69,3 +69,48 @@ def multivariate_test_error(panel: DataFrame, length: int = 10, train: float = 0
     means = train_rows.groupBy("panel_id").agg(
         F.array(*[F.avg(F.col("y")[i]) for i in range(len(MEASURES))]).alias("mean_y"))
     return one_step_error(models, samples.where(F.col("split") == "test"), means, PANEL)
+
+
+# Reference SQL (DuckDB, over a view ``panel_daily``).
+
+_PANEL_DAYS_SQL = """
+days AS (SELECT DISTINCT panel_id, ds, n_orders, n_lines, qty, returned_qty, backorder_qty FROM panel_daily),
+split AS (
+    SELECT *, row_number() OVER (PARTITION BY panel_id ORDER BY ds) AS position,
+           count(*) OVER (PARTITION BY panel_id) AS n
+    FROM days
+)"""
+
+FRACTION_SPLIT_SQL = "WITH" + _PANEL_DAYS_SQL + """
+SELECT panel_id, ds, CAST(position AS INTEGER) AS position,
+       CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split
+FROM split
+"""
+
+_SCALED_SQL = ",\n".join(
+    f"""        CASE WHEN {m} IS NULL THEN NULL WHEN max({m}) OVER w = min({m}) OVER w THEN 0.0
+             ELSE ({m} - min({m}) OVER w) / (max({m}) OVER w - min({m}) OVER w) END AS {m}"""
+    for m in MEASURES
+)
+
+MINMAX_SCALED_PANEL_SQL = "WITH" + _PANEL_DAYS_SQL + f"""
+SELECT panel_id, ds,
+{_SCALED_SQL}
+FROM days WINDOW w AS (PARTITION BY panel_id)
+"""
+
+SEQUENCE_SAMPLES_SQL = "WITH" + _PANEL_DAYS_SQL + f""",
+scaled AS (
+    SELECT panel_id, ds, CASE WHEN position <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split,
+{_SCALED_SQL}
+    FROM split WINDOW w AS (PARTITION BY panel_id)
+),
+vec AS (SELECT panel_id, split, ds, [n_orders, n_lines, qty, returned_qty, backorder_qty] AS v FROM scaled),
+framed AS (
+    SELECT panel_id, split, ds AS target_ds, v AS y,
+           list(v) OVER (PARTITION BY panel_id, split ORDER BY ds ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS x,
+           row_number() OVER (PARTITION BY panel_id, split ORDER BY ds) - 11 AS sample
+    FROM vec
+)
+SELECT panel_id, split, CAST(sample AS INTEGER) AS sample, target_ds, x, y FROM framed WHERE sample >= 0
+"""
