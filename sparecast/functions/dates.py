@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 
 def parse_date_key(col: Column | str) -> Column:
-    """``yyyyMMdd`` integer (or text) to a date; NULL unless it is a real calendar date
-    written with exactly eight digits (``20230229``, ``2023101`` and month 13 give NULL)."""
-    text = F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    return F.when(
-        (F.length(text) == 8) & (F.date_format(parsed, "yyyyMMdd") == text), parsed
-    )
+    """``yyyyMMdd`` integer to a date; NULL unless it is a real calendar date written with
+    exactly eight digits (``20230229``, ``2023101``, ``20221301`` and ``0`` give NULL).
+
+    Pure integer arithmetic (no text parsing), so it stays cheap in generated code.
+    """
+    k = F.col(col) if isinstance(col, str) else col
+    k = k.cast("int")
+    year, month, day = (k / 10000).cast("int"), (k / 100).cast("int") % 100, k % 100
+    first = F.make_date(year, month, F.lit(1))
+    plausible = k.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
 
 
 def parse_month_key(col: Column | str) -> Column:

@@ -24,18 +24,25 @@ def trim_leading_zeros(df: DataFrame, keys: Sequence[str], ds: str, y: str) -> D
     return df.withColumn("_seen", nonzero).where(F.col("_seen") == 1).drop("_seen")
 
 
+def _order(ds: str, tiebreak: Sequence[str]):
+    return [F.col(ds).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
+
+
 def lag_features(df: DataFrame, keys: Sequence[str], ds: str, y: str, lags: Sequence[int] = range(1, 12),
-                 prefix: str = "lag_") -> DataFrame:
-    """``prefix{i}`` = ``y`` i rows back in ``ds`` order (by row, not by calendar)."""
-    w = Window.partitionBy(*keys).orderBy(ds)
+                 prefix: str = "lag_", tiebreak: Sequence[str] = ()) -> DataFrame:
+    """``prefix{i}`` = ``y`` i rows back in ``ds`` order (by row, not by calendar); rows tied
+    on ``ds`` are ordered by ``tiebreak`` so that repeated runs agree."""
+    w = Window.partitionBy(*keys).orderBy(*_order(ds, tiebreak))
     return df.withColumns({f"{prefix}{i}": F.lag(y, i).over(w).cast("double") for i in lags})
 
 
 def trailing_stats(df: DataFrame, keys: Sequence[str], ds: str, y: str, n: int = 6,
-                   quantiles: Sequence[float] = (0.25, 0.5, 0.85), prefix: str = "prev6_") -> DataFrame:
+                   quantiles: Sequence[float] = (0.25, 0.5, 0.85), prefix: str = "prev6_",
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """Max, min, mean and linearly interpolated quantiles of the up to ``n`` previous rows'
-    non-null ``y`` (the current row excluded); NULL on a series' first row."""
-    w = Window.partitionBy(*keys).orderBy(ds).rowsBetween(-n, -1)
+    non-null ``y`` (the current row excluded); NULL on a series' first row. The row order
+    is that of ``lag_features`` with the same ``tiebreak``."""
+    w = Window.partitionBy(*keys).orderBy(*_order(ds, tiebreak)).rowsBetween(-n, -1)
     v = F.col(y)
     cols = {
         f"{prefix}max": F.max(v).over(w),

@@ -32,7 +32,10 @@ def monthly_feature_table(monthly: DataFrame, keys: Sequence[str] = PART, since:
     part and month. The date filter comes last, so earlier months still feed the lags."""
     base = trimmed_monthly_series(monthly, keys).select(
         *keys, "ds", "qty", "frequency_class", "price_class", "volume_class", "has_substitute", "assembly")
-    feats = trailing_stats(lag_features(base, keys, "ds", "qty", lags), keys, "ds", "qty")
+    # Rows tied on (part, month) are ordered by their values, so the features are reproducible.
+    tiebreak = ["qty", *CLASS_COLUMNS]
+    feats = lag_features(base, keys, "ds", "qty", lags, tiebreak=tiebreak)
+    feats = trailing_stats(feats, keys, "ds", "qty", tiebreak=tiebreak)
     feats = calendar_features(feats, "ds")
     return feats.where(F.col("ds") >= F.lit(since).cast("timestamp_ntz"))
 
@@ -105,8 +108,9 @@ feats AS (
         CAST(isodow(ds) - 1 AS INTEGER) AS dayofweek, CAST(month(ds) AS INTEGER) AS month,
         CAST(weekofyear(ds) AS INTEGER) AS week, CAST(quarter(ds) AS INTEGER) AS quarter
     FROM trimmed
-    WINDOW w AS (PARTITION BY part_id ORDER BY ds),
-           p AS (PARTITION BY part_id ORDER BY ds ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+    WINDOW w AS (PARTITION BY part_id ORDER BY ds, qty NULLS LAST, frequency_class NULLS LAST,
+                 price_class NULLS LAST, volume_class NULLS LAST, has_substitute NULLS LAST, assembly NULLS LAST),
+           p AS (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
 )
 SELECT * FROM feats WHERE ds >= TIMESTAMP '2017-07-01'
 """

@@ -48,3 +48,9 @@ CASES = {
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
