@@ -122,29 +122,38 @@ def _list_array(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch], points_col: str, n_days: int, lags: int,
-                 alpha: float, last_ds: dt.date) -> Iterator[pa.RecordBatch]:
+                 alpha: float, last_ds: dt.date, steps: int | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [name for name in batch.schema.names if name != points_col]
         for lo in range(0, batch.num_rows, CHUNK):
             chunk = batch.slice(lo, CHUNK)
             values = densify(chunk.column(points_col), n_days)
             intercept, coef = ridge_autoregression(values, lags, alpha)
+            window = values[:, n_days - lags:]
             columns = [chunk.column(name) for name in keep] + [
                 pa.array(intercept, type=pa.float64()),
                 _list_array(coef),
-                _list_array(values[:, n_days - lags:]),
+                _list_array(window),
                 pa.array([last_ds] * chunk.num_rows, type=pa.date32()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=keep + ["intercept", "coef", "last_window", "last_ds"])
+            names = keep + ["intercept", "coef", "last_window", "last_ds"]
+            if steps is not None:
+                raw = roll_forward(intercept, coef, window, steps)
+                raw[~np.isfinite(raw)] = np.nan
+                columns.append(_list_array(raw))
+                names.append("raw")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def fit_autoreg(series: DataFrame, start: dt.date, end: dt.date, lags: int = 24, alpha: float = 1.0,
-                points: str = "points") -> DataFrame:
+                points: str = "points", steps: int | None = None) -> DataFrame:
     """Fits one ridge autoregression per row of ``series_arrays`` output.
 
     The series is the zero-filled daily calendar ``[start, end)``. Adds ``intercept``,
     ``coef`` (``coef[0]`` weighs the previous day), ``last_window`` (last ``lags`` values,
     oldest first) and ``last_ds``; every other column except ``points`` passes through.
+    With ``steps`` the same pass also adds ``raw``, the recursive forecast of
+    ``forecast_recursive``, so each series crosses into Python once.
     A calendar of at most ``lags`` days leaves nothing to fit and gives no rows.
     """
     n_days = (end - start).days
@@ -154,11 +163,13 @@ def fit_autoreg(series: DataFrame, start: dt.date, end: dt.date, lags: int = 24,
         T.StructField("last_window", T.ArrayType(T.DoubleType())),
         T.StructField("last_ds", T.DateType()),
     ]
+    if steps is not None:
+        out_fields.append(T.StructField("raw", T.ArrayType(T.DoubleType())))
     schema = T.StructType(out_fields)
     if n_days <= lags:
         return series.sparkSession.createDataFrame([], schema)
     fn = partial(_fit_batches, points_col=points, n_days=n_days, lags=lags, alpha=float(alpha),
-                 last_ds=end - dt.timedelta(days=1))
+                 last_ds=end - dt.timedelta(days=1), steps=None if steps is None else int(steps))
     return series.mapInArrow(fn, schema)
 
 

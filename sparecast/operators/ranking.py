@@ -2,7 +2,8 @@
 
 A window ``partitionBy(group).orderBy(value)`` sends every row of a group to one task; with
 a group holding a third of the data that task is the whole job. Here the rows are range
-partitioned on ``(group, value)`` instead, so a hot group spreads over many partitions.
+partitioned on ``(group, value)`` instead, so a hot group spreads over many partitions; the
+partitioned rows are checkpointed once, so every later branch sees the same partitions.
 Ranks inside a partition come from a window on the partition id (bounded by the partition
 size), and each partition's offset within its group comes from a small table with one row
 per (partition, group) pair.
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparecast.sources.storage import work_root
+
 
 def _num_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -34,10 +37,15 @@ def cumulative_counts(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     n = num_partitions or _num_partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # The range boundaries come from a sample taken each time the exchange runs; both
+    # branches below must see the same partitions, so the ranged rows are checkpointed to
+    # the reliable checkpoint folder (this also cuts the lineage for a lost executor).
+    work_root(df.sparkSession)
     ranged = (
         df.withColumn("_w", w)
         .repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
         .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     within = Window.partitionBy("_pid", *group).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum("_w").over(within))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.dates import forecast_cutoffs, month_windows, to_date_value
 from sparecast.functions.numeric import array_mean_std, array_sum, missing_as_zero, round_half_even
-from sparecast.operators.autoreg import fit_autoreg, forecast_recursive, series_arrays
+from sparecast.operators.autoreg import fit_autoreg, series_arrays
 from sparecast.operators.cleaning import forecastable
 from sparecast.sources.demand import SERIES_KEYS
 
@@ -58,8 +58,7 @@ def series_forecasts(history: DataFrame, start: dt.date, cutoff: dt.date, keys:
                      lags: int = 24, alpha: float = 1.0, steps: int = 180) -> DataFrame:
     """Per series: month totals of the training calendar, the fitted model and ``raw`` forecasts."""
     series = series_in_calendar(history, start, cutoff, keys)
-    models = fit_autoreg(series, start, cutoff, lags=lags, alpha=alpha)
-    return forecast_recursive(models, steps)
+    return fit_autoreg(series, start, cutoff, lags=lags, alpha=alpha, steps=steps)
 
 
 def floored(raw: Column, floor: float = 0.1) -> Column:
@@ -188,7 +187,7 @@ def holdout_forecast_error(history: DataFrame, run_date="2024-03-15", start=DEFA
         F.slice("month_totals", 1, len(hist)).alias("month_totals"),
         F.slice("month_totals", len(hist) + 1, len(ahead)).alias("actual"),
     )
-    fc = forecast_recursive(fit_autoreg(staged, start, cut, lags, alpha), steps)
+    fc = fit_autoreg(staged, start, cut, lags, alpha, steps=steps)
     pairs = [
         F.struct(F.lit(h + 1).alias("horizon"), F.lit(y).alias("year"), F.lit(m).alias("month"),
                  round_half_even(v, 2).alias("f"), F.col("actual")[h].alias("a"))

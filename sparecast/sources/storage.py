@@ -18,6 +18,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="sparecast-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
