@@ -51,14 +51,15 @@ def series_arrays(daily: DataFrame, keys: Sequence[str], ds: str, y: str,
         raise ValueError(f"empty calendar: start {start} is not before end {end}")
     if windows is None:
         windows = [(lo, n) for _, _, lo, n in month_windows(start, n_days)]
-    idx = F.datediff(F.col(ds), F.lit(start))
-    value = F.col(y).cast("double")
+    # Day offset once per row; every window is then a plain integer range test.
+    staged = daily.select(*keys, F.datediff(F.col(ds), F.lit(start)).alias("_i"), F.col(y).cast("double").alias("_y"))
+    idx, value = F.col("_i"), F.col("_y")
     in_range = (idx >= 0) & (idx < n_days)
     month_sums = [
         F.coalesce(F.sum(F.when((idx >= lo) & (idx < lo + n), value)), F.lit(0.0))
         for lo, n in windows
     ]
-    return daily.groupBy(*keys).agg(
+    return staged.groupBy(*keys).agg(
         F.collect_list(F.when(in_range, F.struct(idx.alias("i"), value.alias("y")))).alias("points"),
         F.array(*month_sums).alias("month_totals"),
     )

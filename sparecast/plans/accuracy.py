@@ -75,7 +75,7 @@ def accuracy_by_location(actuals: DataFrame, forecasts: DataFrame, keys: Sequenc
     )
 
 
-# Reference SQL (DuckDB, over views ``launch_actuals`` and ``rival_forecasts``).
+# DuckDB statements (over views ``launch_actuals`` and ``rival_forecasts``) stating what the jobs above return.
 
 HORIZONS_LONG_SQL = """
 SELECT part_id, location_id, step, value FROM (

@@ -112,7 +112,7 @@ def approx_series_count(history: DataFrame, keys: Sequence[str] = SERIES_KEYS, r
     return valid.rollup("location_id").agg(F.approx_count_distinct(h, rsd).alias("n_series"))
 
 
-# Reference SQL (DuckDB, over a view ``demand_history``) stating what the jobs above return.
+# DuckDB statements (over a view ``demand_history``) stating what the jobs above return; the tests compare the jobs with them.
 
 _PARSED_HISTORY_SQL = """
 parsed AS (

@@ -84,7 +84,7 @@ def fast_part_series(monthly: DataFrame) -> DataFrame:
     return positions(rows, PART, "ds").select("part_id", "ds", "qty", F.col("position").cast("int"))
 
 
-# Reference SQL (DuckDB, over a view ``monthly_demand``) stating what the jobs above return.
+# DuckDB statements (over a view ``monthly_demand``) stating what the jobs above return.
 
 TRIMMED_MONTHLY_SERIES_SQL = """
 WITH m AS (SELECT * FROM monthly_demand WHERE grain = 'month'),

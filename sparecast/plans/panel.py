@@ -71,7 +71,7 @@ def multivariate_test_error(panel: DataFrame, length: int = 10, train: float = 0
     return one_step_error(models, samples.where(F.col("split") == "test"), means, PANEL)
 
 
-# Reference SQL (DuckDB, over a view ``panel_daily``).
+# DuckDB statements (over a view ``panel_daily``) stating what the jobs above return.
 
 _PANEL_DAYS_SQL = """
 days AS (SELECT DISTINCT panel_id, ds, n_orders, n_lines, qty, returned_qty, backorder_qty FROM panel_daily),

@@ -118,7 +118,7 @@ def upsert_series(new_rows: DataFrame, changed: DataFrame, target: str, keys: Se
     Only the buckets holding a changed series are rewritten: their unchanged series are
     carried over, the changed ones replaced. Rewriting a bucket is idempotent, so a restart
     after a stop gives the same table. The affected bucket numbers (at most ``buckets``)
-    are the only values brought to the driver, to prune the read.
+    are the only values brought to the Spark driver, to prune the read.
     """
     spark = new_rows.sparkSession
     changed = changed.select(*keys).distinct()

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB at sf0.01."""
+"""Every job with a SQL statement of its result returns the same rows as DuckDB."""
 
 import pytest
 
@@ -45,12 +45,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
