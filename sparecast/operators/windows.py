@@ -101,3 +101,11 @@ def sequence_windows(df: DataFrame, keys: Sequence[str], ds: str, features: Sequ
                        F.collect_list(vec).over(w.rowsBetween(-length, -1)).alias("x"),
                        (F.row_number().over(w) - 1 - length).alias(sample))
     return staged.where(F.col(sample) >= 0).select(*keys, F.col(sample).cast("int"), "target_ds", "x", "y")
+
+
+def trailing_quantiles(df: DataFrame, keys: Sequence[str], ds: str, y: str, n: int = 6,
+                       qs: Sequence[float] = (0.25, 0.5, 0.85), prefix: str = "prev6_") -> DataFrame:
+    """Only the interpolated quantiles of ``trailing_stats``."""
+    names = [f"{prefix}q{round(q * 100):02d}" for q in qs]
+    out = trailing_stats(df, keys, ds, y, n, qs, prefix)
+    return out.drop(f"{prefix}max", f"{prefix}min", f"{prefix}mean").select(*df.columns, *names)

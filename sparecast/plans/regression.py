@@ -84,3 +84,21 @@ def train_demand_regressor(features: DataFrame, test: float = 0.2, seed: int = 4
     scored = model.transform(test_rows).select("part_id", "ds", "qty", "prediction")
     mse = scored.agg(F.avg((F.col("prediction") - F.col("qty")) ** 2)).first()[0]
     return scored, mse
+
+
+def encode_categories(train: DataFrame, cols: Sequence[str], encoded: str | None = None, label: str = "qty"):
+    """Fitted category encoders: integer indexes (sorted by code point, unseen values kept)
+    for ``cols``, and for ``encoded`` a target encoding learnt on ``train`` only. Returns the
+    fitted ``PipelineModel``; ``transform`` adds ``{col}_idx`` / ``{encoded}_te``."""
+    small = [c for c in cols if c != encoded]
+    stages = [StringIndexer(inputCols=small, outputCols=[f"{c}_idx" for c in small], handleInvalid="keep",
+                            stringOrderType="alphabetAsc")]
+    if encoded is not None:
+        stages += [
+            StringIndexer(inputCol=encoded, outputCol=f"{encoded}_idx", handleInvalid="keep",
+                          stringOrderType="alphabetAsc"),
+            TargetEncoder(inputCols=[f"{encoded}_idx"], outputCols=[f"{encoded}_enc"], labelCol=label,
+                          targetType="continuous", handleInvalid="keep"),
+            SQLTransformer(statement=f"SELECT *, {encoded}_enc + 0.0 AS {encoded}_te FROM __THIS__"),
+        ]
+    return Pipeline(stages=stages).fit(train)
