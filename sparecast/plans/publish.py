@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.functions.numeric import missing_as_zero
 from sparecast.operators.cleaning import forecastable
 from sparecast.operators.ranking import dense_codes
 from sparecast.plans.forecast import demand_forecast
@@ -56,13 +57,18 @@ def append_forecast_batches(history: DataFrame, target: str, run_date="2024-03-1
                             after: int = START_KEY) -> DataFrame:
     """Forecasts the parts batch after batch and appends each batch's rows to ``target``.
 
-    The scanned rows are written once to the work area partitioned by batch, so each batch
-    run reads only its own partition. A batch is recorded as committed after its rows are
-    written; a restart skips committed batches and a repeated batch replaces its own rows.
+    The scanned valid lines are first reduced to daily sums (one map-side combined shuffle,
+    at most one row per series and day however many lines a hot part has) and written once
+    to the work area partitioned by batch, so each batch run reads only its own partition;
+    summed lines give the same forecast as the lines themselves. A batch is recorded as
+    committed after its rows are written; a restart skips committed batches and a repeated
+    batch replaces its own rows.
     """
     spark = history.sparkSession
     batches = part_batches(history, batch_size)
-    rows = scanned(history, after).join(batches, on="part_id", how="inner")
+    valid = forecastable(scanned(history, after), SERIES_KEYS)
+    daily = valid.groupBy(*SERIES_KEYS, "date_key").agg(F.sum(missing_as_zero("qty")).alias("qty"))
+    rows = daily.withColumn("forecast_flag", F.lit("Y")).join(batches, on="part_id", how="inner")
     staging = storage.new_work_dir(spark, "batches-input")
     rows.write.partitionBy("batch").parquet(staging)
     n_batches = batches.agg(F.max("batch")).first()[0]
