@@ -1,15 +1,24 @@
 """The forecast results table: full replace, per-batch append and per-series upsert.
 
-A results table is a Parquet folder with the six result columns (plus a partition column
-for the batch and upsert layouts). Every write first materialises its rows in the shared
-work area, so the rows are complete before the table is touched, and every write replaces
-whole partitions, so repeating a write after a stop leaves exactly one copy. Database
-targets use JDBC with batched inserts.
+A results table is a folder the library owns. Every write puts its rows into a new data
+folder inside it and then records a commit marker under ``_commits``; nothing is ever
+overwritten or deleted. The current content is resolved from the commit log:
+
+* ``replace`` -- the folder of the latest replace is the whole table;
+* ``batch``   -- per batch number, the folder of its latest commit (a repeated batch
+  supersedes its earlier rows, so reruns never duplicate);
+* ``bucketed`` / ``upsert`` -- a full table partitioned by series bucket, then per bucket the
+  folder of the latest commit that rewrote it.
+
+A write that stops before its marker leaves an uncommitted folder that no reader sees, so a
+rerun leaves exactly one current copy. Database targets use JDBC with batched inserts.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +26,54 @@ from pyspark.sql import functions as F
 
 from sparecast.sources import storage
 from sparecast.sources.csv import write_csv
-from sparecast.sources.demand import RESULT_COLUMNS, SERIES_KEYS
-
-
-def _materialise(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
-    path = storage.new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path), path
-
-
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The six result columns of a results table."""
-    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+from sparecast.sources.demand import RESULT_COLUMNS, RESULT_SCHEMA, SERIES_KEYS
+
+
+def _new_data_dir(target: str) -> str:
+    return f"{target.rstrip('/')}/data/{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, target: str, record: dict) -> None:
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    storage.write_text(spark, f"{target.rstrip('/')}/_commits/{name}", json.dumps(record))
+
+
+def commits(spark: SparkSession, target: str) -> list[dict]:
+    """The commit records of a table in commit order."""
+    folder = f"{target.rstrip('/')}/_commits"
+    names = sorted(n for n in storage.list_names(spark, folder) if not n.endswith(".tmp"))
+    return [json.loads(storage.read_text(spark, f"{folder}/{n}")) for n in names]
+
+
+def read_results(spark: SparkSession, target: str) -> DataFrame:
+    """The current six-column content of a results table."""
+    whole, batches, base, bucket_src = None, {}, None, {}
+    for c in commits(spark, target):
+        if c["kind"] == "replace":
+            whole, batches, base, bucket_src = c["path"], {}, None, {}
+        elif c["kind"] == "batch":
+            batches[c["batch"]] = c["path"]
+        elif c["kind"] == "bucketed":
+            whole, batches, base, bucket_src = None, {}, c["path"], {}
+        elif c["kind"] == "upsert":
+            bucket_src.update({b: c["path"] for b in c["buckets"]})
+    parts = []
+    if whole is not None:
+        parts.append(spark.read.parquet(whole))
+    parts += [spark.read.parquet(p) for _, p in sorted(batches.items())]
+    if base is not None:
+        old = spark.read.parquet(base)
+        parts.append(old.where(~F.col("bucket").isin(list(bucket_src))) if bucket_src else old)
+        by_path: dict[str, list[int]] = {}
+        for b, p in bucket_src.items():
+            by_path.setdefault(p, []).append(b)
+        parts += [spark.read.parquet(p).where(F.col("bucket").isin(bs)) for p, bs in by_path.items()]
+    if not parts:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    out = parts[0].select(*RESULT_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*RESULT_COLUMNS))
+    return out
 
 
 def write_with_fallback(rows: DataFrame, write, fallback_path: str | None) -> None:
@@ -39,19 +83,27 @@ def write_with_fallback(rows: DataFrame, write, fallback_path: str | None) -> No
         write(rows)
     except Exception:
         if fallback_path is not None:
-            write_csv(rows, fallback_path, encoding="utf-8", mode="overwrite")
+            write_csv(rows, fallback_path, encoding="utf-8", mode="error")
         raise
 
 
 def replace_results(df: DataFrame, target: str, fallback_path: str | None = None) -> DataFrame:
-    """Replaces the whole table at ``target`` with ``df`` (six columns)."""
+    """Replaces the whole content of the table at ``target`` with ``df`` (six columns). All
+    rows are written before the commit makes them current."""
     spark = df.sparkSession
-    rows, staging = _materialise(df.select(*RESULT_COLUMNS), "replace")
-    write_with_fallback(rows, lambda r: r.write.mode("overwrite").parquet(target), fallback_path)
-    storage.remove_own(spark, staging)
+    data = _new_data_dir(target)
+    write_with_fallback(df.select(*RESULT_COLUMNS), lambda r: r.write.parquet(data), fallback_path)
+    _commit(spark, target, {"kind": "replace", "path": data})
     return read_results(spark, target)
 
 
+def _materialise(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = storage.new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
 def replace_results_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                          batch_size: int = 10_000, fallback_path: str | None = None) -> None:
     """Empties the database table and loads ``df`` into it with batched inserts. The rows are
@@ -74,26 +126,17 @@ def append_results_jdbc(df: DataFrame, url: str, table: str, properties: dict |
      .option("dbtable", table).option("batchsize", batch_size).options(**(properties or {})).save())
 
 
-def _overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(target))
-
-
 def completed_batches(spark: SparkSession, target: str) -> set[int]:
-    """Batches whose rows are committed (one marker file each)."""
-    names = storage.list_names(spark, f"{target}/_batches")
-    return {int(n.split("-")[1]) for n in names if n.startswith("batch-") and not n.endswith(".tmp")}
+    """Batches whose rows are committed."""
+    return {c["batch"] for c in commits(spark, target) if c["kind"] == "batch"}
 
 
 def append_batch(df: DataFrame, target: str, batch: int) -> None:
-    """Writes one batch's rows as partition ``batch`` of the table (replacing that partition
-    if a stopped run wrote it before), then records the batch as committed."""
-    spark = df.sparkSession
-    rows = df.select(*RESULT_COLUMNS).withColumn("batch", F.lit(int(batch)))
-    _overwrite_partitions(rows, target, "batch")
-    marker = f"{target}/_batches/batch-{int(batch)}"
-    if not storage.exists(spark, marker):
-        storage.write_text(spark, marker, json.dumps({"batch": int(batch)}))
+    """Writes one batch's rows and commits them as batch ``batch``; a later commit of the
+    same batch supersedes its earlier rows."""
+    data = _new_data_dir(target)
+    df.select(*RESULT_COLUMNS).write.parquet(data)
+    _commit(df.sparkSession, target, {"kind": "batch", "batch": int(batch), "path": data})
 
 
 def series_bucket(keys: Sequence[str] = SERIES_KEYS, buckets: int = 64):
@@ -102,12 +145,11 @@ def series_bucket(keys: Sequence[str] = SERIES_KEYS, buckets: int = 64):
 
 
 def write_bucketed(df: DataFrame, target: str, keys: Sequence[str] = SERIES_KEYS, buckets: int = 64) -> DataFrame:
-    """Full replace of an upsert table: rows partitioned by series bucket."""
+    """Full content of an upsert table: rows partitioned by series bucket."""
     spark = df.sparkSession
-    rows, staging = _materialise(df.select(*RESULT_COLUMNS).withColumn("bucket", series_bucket(keys, buckets)),
-                                 "bucketed")
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(target)
-    storage.remove_own(spark, staging)
+    data = _new_data_dir(target)
+    df.select(*RESULT_COLUMNS).withColumn("bucket", series_bucket(keys, buckets)).write.partitionBy("bucket").parquet(data)
+    _commit(spark, target, {"kind": "bucketed", "path": data, "buckets_total": buckets})
     return read_results(spark, target)
 
 
@@ -115,20 +157,20 @@ def upsert_series(new_rows: DataFrame, changed: DataFrame, target: str, keys: Se
                   buckets: int = 64) -> DataFrame:
     """Replaces all rows of the ``changed`` series (one row per series key) by ``new_rows``.
 
-    Only the buckets holding a changed series are rewritten: their unchanged series are
-    carried over, the changed ones replaced. Rewriting a bucket is idempotent, so a restart
-    after a stop gives the same table. The affected bucket numbers (at most ``buckets``)
-    are the only values brought to the Spark driver, to prune the read.
+    Only the buckets holding a changed series get new content: their unchanged series are
+    carried over, the changed ones replaced; other buckets keep their folders. Rewriting a
+    bucket is idempotent, so a restart after a stop gives the same table. The affected bucket
+    numbers (at most ``buckets``) are the only values brought to the Spark driver.
     """
     spark = new_rows.sparkSession
     changed = changed.select(*keys).distinct()
-    hit = [r[0] for r in changed.select(series_bucket(keys, buckets).alias("b")).distinct().collect()]
+    hit = sorted(r[0] for r in changed.select(series_bucket(keys, buckets).alias("b")).distinct().collect())
     if not hit:
         return read_results(spark, target)
-    old = spark.read.parquet(target).where(F.col("bucket").isin(hit))
-    kept = old.join(changed, on=list(keys), how="left_anti")
+    current = read_results(spark, target).withColumn("bucket", series_bucket(keys, buckets))
+    kept = current.where(F.col("bucket").isin(hit)).join(changed, on=list(keys), how="left_anti")
     fresh = new_rows.select(*RESULT_COLUMNS).withColumn("bucket", series_bucket(keys, buckets))
-    rows, staging = _materialise(kept.select(*RESULT_COLUMNS, "bucket").unionByName(fresh), "upsert")
-    _overwrite_partitions(rows, target, "bucket")
-    storage.remove_own(spark, staging)
+    data = _new_data_dir(target)
+    kept.select(*RESULT_COLUMNS, "bucket").unionByName(fresh).write.partitionBy("bucket").parquet(data)
+    _commit(spark, target, {"kind": "upsert", "path": data, "buckets": hit})
     return read_results(spark, target)

@@ -8,12 +8,14 @@ where the last committed micro-batch ended:
   once in the clean table (partitioned by month of ``ds``) or in the quarantine;
 * daily totals are a stateful aggregation in update mode with no watermark, because a late
   line, however late, must still update its own day. Each micro-batch's updated totals are
-  written under its batch id (rewritten whole if the batch is replayed), and the current
-  table keeps, per series and day, the total of the newest batch.
+  written under its batch id, and the current table keeps, per series and day, the total of
+  the newest batch.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparecast.functions.numeric import missing_as_zero
 from sparecast.operators.cleaning import clean_rows, forecastable, invalid_rows
+from sparecast.sources import storage
 from sparecast.sources.demand import DEMAND_SCHEMA, SERIES_KEYS
 
 
@@ -66,8 +69,13 @@ def start_daily_totals(stream: DataFrame, totals_path: str, quarantine_path: str
     totals = valid.groupBy(*keys, "ds").agg(F.sum(missing_as_zero("qty")).alias("qty"))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}"))
+        # Each attempt writes a new folder and then a marker; a replayed batch id adds an
+        # attempt that readers use instead of the earlier one, so nothing is overwritten.
+        attempt = uuid.uuid4().hex
+        path = f"{totals_path}/data/{attempt}"
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+        storage.write_text(batch.sparkSession, f"{totals_path}/_commits/{batch_id:012d}-{attempt}",
+                           json.dumps({"batch_id": batch_id, "path": path}))
 
     q1 = _trigger(
         totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
@@ -79,8 +87,17 @@ def start_daily_totals(stream: DataFrame, totals_path: str, quarantine_path: str
 
 
 def read_daily_totals(spark: SparkSession, totals_path: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Current daily totals: per series and day, the total written by the newest batch."""
-    updates = spark.read.parquet(totals_path)
+    """Current daily totals: per series and day, the total written by the newest batch (one
+    committed attempt per batch id)."""
+    folder = f"{totals_path}/_commits"
+    latest: dict[int, str] = {}
+    for name in sorted(n for n in storage.list_names(spark, folder) if not n.endswith(".tmp")):
+        record = json.loads(storage.read_text(spark, f"{folder}/{name}"))
+        latest[record["batch_id"]] = record["path"]
+    if not latest:
+        schema = "part_id string, location_id string, stream_id string, ds date, qty double"
+        return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(*latest.values())
     latest = F.max_by(F.col("qty"), F.col("batch_id"))
     return updates.groupBy(*keys, "ds").agg(latest.alias("qty"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparecast.plans import publish
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history
-from sparecast.sources.results import append_batch, completed_batches
+from sparecast.sources.results import append_batch, commits, completed_batches, read_results
 
 
 @pytest.fixture(scope="module")
@@ -46,12 +46,10 @@ def test_batches_equal_full_refresh_and_reruns_do_not_duplicate(spark, history,
     assert out.exceptAll(published).count() == 0 and published.exceptAll(out).count() == 0
     done = completed_batches(spark, target)
     assert done == set(range(len(done))) and len(done) >= 2
-    # A batch written again replaces its own rows.
-    rows = spark.read.parquet(target).where("batch = 0").drop("batch")
-    staged = storage.new_work_dir(spark, "test-batch0")
-    rows.write.parquet(staged)
-    append_batch(spark.read.parquet(staged), target, 0)
-    assert spark.read.parquet(target).count() == published.count()
+    # A batch written again supersedes its own rows.
+    first = next(c for c in commits(spark, target) if c["kind"] == "batch" and c["batch"] == 0)
+    append_batch(spark.read.parquet(first["path"]), target, 0)
+    assert read_results(spark, target).count() == published.count()
     # A restart skips committed batches.
     again = publish.append_forecast_batches(history, target, batch_size=50)
     assert again.count() == published.count()
