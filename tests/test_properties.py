@@ -52,3 +52,25 @@ def test_forecast_does_not_depend_on_partitioning(spark, sf0001):
     joined = one.alias("a").join(two.alias("b"), ["part_id", "location_id", "stream_id", "year", "month", "kind"], "full")
     assert joined.where(F.col("a.value").isNull() | F.col("b.value").isNull()).count() == 0
     assert joined.where(F.abs(F.col("a.value") - F.col("b.value")) > 0.0100001).count() == 0
+
+
+def test_approximate_queries_stay_within_their_bounds(spark, sf001):
+    import math
+
+    from sparecast import jobs
+    from tests.compare import duck
+
+    got = {r.location_id: r.n_series for r in jobs.approx_series_count(spark, sf001).collect()}
+    exact = duck(history.VALID_HISTORY_SQL + """
+        SELECT location_id, count(DISTINCT (part_id, location_id, stream_id)) AS n FROM valid
+        GROUP BY ROLLUP (location_id)""", sf001)
+    for r in exact.itertuples():
+        assert abs(got[r.location_id] - r.n) <= 0.05 * r.n
+    sorted_values = duck("""SELECT volume_class, list_sort(list(qty)) AS v FROM monthly_demand
+        WHERE grain = 'month' AND volume_class IS NOT NULL AND qty IS NOT NULL GROUP BY 1""", sf001)
+    approx = {r.volume_class: r for r in jobs.approx_volume_class_stats(spark, sf001).collect()}
+    for r in sorted_values.itertuples():
+        v, n = list(r.v), len(r.v)
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            ranks = [i + 1 for i, x in enumerate(v) if x == approx[r.volume_class][name]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
