@@ -29,8 +29,10 @@ from pyspark.sql.window import Window
 from sparecast.llm.text import as_text, id_and_text
 
 #: A process keeps the ids of so many distinct chunks of text, each of at most so many bytes.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
 CACHED_BYTES = 64
+#: Split from the end of a chunk.
+PUNCTUATION = b".,;:!?#$%&*"
 
 INDEX = "shard int, file string, id long, offset long, n_bytes long, n_tokens long"
 
@@ -69,8 +71,9 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 class ChunkEncoder:
     """Encodes texts through the ids of their chunks between ASCII white space.
 
-    Right for tokenizers that split at white space and drop it, such as BPE with word ends: chunks
-    then never influence each other, and frequent ones are encoded once per process.
+    Right for tokenizers that drop white space and split between words and punctuation, such as BPE
+    with word ends: chunks then never influence each other. Each process encodes a frequent chunk
+    once, and punctuation at the end of a chunk apart from the rest.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -79,21 +82,41 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.cache: dict[bytes, bytes] = {}
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        # Then a word of lower-case ASCII letters can go straight to the model.
+        self.words_stay = self.ignores_case and splitter is not None and splitter.pre_tokenize_str("az") == [("az", (0, 2))]
+        self.model = self.tokenizer.model
+        self.cache: dict[bytes, bytes] = {b"": b""}
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        plain = [c for c in chunks if self.words_stay and c.isalpha() and c.islower()]
+        for c in plain:
+            self.cache[c] = np.array([t.id for t in self.model.tokenize(c.decode())], self.dtype).tobytes()
+        rest = list(set(chunks).difference(plain))
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
+            for c, e in zip(part, self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)):
+                self.cache[c] = np.array(e.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``."""
-        chunks = [t.encode().split() for t in texts]
+        raw = [t.encode() for t in texts]
+        # Marks of special tokens are the only place where case matters to such a tokenizer.
+        chunks = [(t.lower() if self.ignores_case and b"<" not in t else t).split() for t in raw]
         if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        known = self.cache
-        fresh = list({c for doc in chunks for c in doc}.difference(known))
-        rare = {}
-        for at in range(0, len(fresh), 10_000):
-            part = fresh[at:at + 10_000]
-            for c, e in zip(part, self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)):
-                (known if len(c) <= CACHED_BYTES else rare)[c] = np.array(e.ids, self.dtype).tobytes()
-        return [b"".join([known[c] if c in known else rare[c] for c in doc]) for doc in chunks]
+            self.cache = {b"": b""}
+        fresh = {c for doc in chunks for c in set(doc).difference(self.cache)}
+        parts = [(c, c.rstrip(PUNCTUATION)) for c in fresh]
+        self._learn(list({p for c, word in parts for p in (word, c[len(word):])}.difference(self.cache)))
+        for c, word in parts:
+            self.cache[c] = self.cache[word] + self.cache[c[len(word):]]
+        out = [b"".join(map(self.cache.__getitem__, doc)) for doc in chunks]
+        for c, word in parts:
+            if len(c) > CACHED_BYTES:
+                self.cache.pop(c, None)
+                self.cache.pop(word, None)
+        return out
 
 
 @lru_cache(maxsize=2)
