@@ -68,6 +68,13 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _before_punctuation(chunk: bytes) -> bytes:
+    """The chunk without the punctuation that follows its last letter or digit; the whole chunk if
+    other signs stand between, as tokenizers take a run of signs together."""
+    word = chunk.rstrip(PUNCTUATION)
+    return word if word and word.decode()[-1].isalnum() else chunk
+
+
 class ChunkEncoder:
     """Encodes texts through the ids of their chunks between ASCII white space.
 
@@ -107,7 +114,7 @@ class ChunkEncoder:
         if len(self.cache) > CACHED_CHUNKS:
             self.cache = {b"": b""}
         fresh = {c for doc in chunks for c in set(doc).difference(self.cache)}
-        parts = [(c, c.rstrip(PUNCTUATION)) for c in fresh]
+        parts = [(c, _before_punctuation(c)) for c in fresh]
         self._learn(list({p for c, word in parts for p in (word, c[len(word):])}.difference(self.cache)))
         for c, word in parts:
             self.cache[c] = self.cache[word] + self.cache[c[len(word):]]
