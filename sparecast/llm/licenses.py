@@ -86,9 +86,11 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [plain_words(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n_words": [len(w) for w in words],
-                                "notices": [find_notices(b" ".join(w).decode(), notices) for w in words]})
+            out = []
+            for text in batch["text"]:
+                words = plain_words(text)
+                out.append((len(words), find_notices(b" ".join(words).decode(), notices)))
+            yield pd.DataFrame(out, columns=["n_words", "notices"]).assign(id=batch["id"].values)
 
     rows = id_and_text(docs, id_col, text_col)
     return rows.mapInPandas(scan, SCHEMA.format(id_type=rows.schema["id"].dataType.simpleString()))

@@ -29,8 +29,9 @@ from pyspark.sql.window import Window
 from sparecast.llm.text import as_text, id_and_text
 
 #: A process keeps the ids of so many distinct chunks of text, each of at most so many bytes.
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 600_000
 CACHED_BYTES = 64
+TEXTS_AT_ONCE = 200
 #: Split from the end of a chunk.
 PUNCTUATION = b".,;:!?#$%&*"
 
@@ -158,7 +159,10 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         with store.open_output_stream(f"{folder}/{name}") as out:
             while first is not None:
                 rows = []
-                for ident, ids in zip(first["id"], encoder.encode([as_text(t) for t in first["text"]])):
+                # A few texts at a time: lists of their chunks take many times the memory of the texts.
+                encoded = (ids for some in range(0, len(first), TEXTS_AT_ONCE)
+                           for ids in encoder.encode([as_text(t) for t in first["text"].iloc[some:some + TEXTS_AT_ONCE]]))
+                for ident, ids in zip(first["id"], encoded):
                     record = framed(struct.pack("<q", ident) + ids + end)
                     out.write(record)
                     rows.append((shard, name, ident, at, len(record), (len(ids) + len(end)) // encoder.dtype.itemsize))

@@ -42,7 +42,7 @@ LEAST_ROWS = 3
 #: Least likelihood-ratio statistic of a feature; among very many features, lower values come by chance.
 LEAST_GAIN = 10.0
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 
 
 def _stems(word: bytes) -> list[str]:
