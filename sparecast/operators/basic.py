@@ -57,8 +57,8 @@ def replace_below(df: DataFrame, cols: Sequence[str], threshold: float, value: f
 
 
 def split_at_time(df: DataFrame, ds: str, cutoff, split: str = "split") -> DataFrame:
-    """Adds ``split``: 'train' before ``cutoff``, 'test' at or after it."""
-    return df.withColumn(split, F.when(F.col(ds) < F.lit(cutoff), "train").otherwise("test"))
+    """Adds ``split``: 'train' before ``cutoff``, 'test' at or after it, NULL without a time."""
+    return df.withColumn(split, F.when(F.col(ds) < F.lit(cutoff), "train").when(F.col(ds) >= F.lit(cutoff), "test"))
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:

@@ -23,6 +23,7 @@ def test_filters_and_missing_values(spark):
     assert [r.v for r in replace_below(df.where("v is not null"), ["v"], 0.01, 1.0).orderBy("t").collect()] == [1.0, 1.0, 5.0]
     assert project(df, ["k", "t"], {"t": "string"}, {"k": "key"}).dtypes == [("key", "string"), ("t", "string")]
     assert {r.split for r in split_at_time(df, "t", 3).where("t < 3").collect()} == {"train"}
+    assert split_at_time(df.selectExpr("cast(null as int) t"), "t", 3).where("split is not null").count() == 0
 
 
 def test_left_join_matches_null_keys_and_suffixes(spark):
