@@ -73,17 +73,19 @@ def history_cap(month_totals: Column, sigmas: float = 3.0, add_mean: bool = Fals
     return mean + F.lit(sigmas) * std if add_mean else F.lit(sigmas) * std
 
 
-def forecast_months(cutoff: dt.date, steps: int, floor: float = 0.1, sigmas: float = 3.0,
-                    add_mean: bool = False, raw: str = "raw", month_totals: str = "month_totals") -> list[tuple[int, int, Column]]:
+def forecast_months(fc: DataFrame, cutoff: dt.date, steps: int, floor: float = 0.1, sigmas: float = 3.0, add_mean: bool = False,
+                    raw: str = "raw", month_totals: str = "month_totals") -> tuple[DataFrame, list[tuple[int, int, Column]]]:
     """Per forecast month: ``(year, month, value)`` where value sums the floored daily
-    forecasts of that month and is lowered to the cap when above it (NULL cap: no cap)."""
-    daily = floored(F.col(raw), floor)
-    cap = history_cap(F.col(month_totals), sigmas, add_mean)
-    out = []
-    for y, m, lo, n in month_windows(cutoff, steps):
-        total = array_sum(F.slice(daily, lo + 1, n))
-        out.append((y, m, F.when(cap.isNotNull() & (total > cap), cap).otherwise(total)))
-    return out
+    forecasts of that month and is lowered to the cap when above it (NULL cap: no cap).
+
+    The values refer to columns of the returned frame, which has the cap and the month sums
+    ready, so neither is computed again for every month."""
+    fc = fc.withColumns({"_daily": floored(F.col(raw), floor), "_cap": history_cap(F.col(month_totals), sigmas, add_mean)})
+    months = month_windows(cutoff, steps)
+    fc = fc.withColumns({f"_total_{i}": array_sum(F.slice("_daily", lo + 1, n)) for i, (_, _, lo, n) in enumerate(months)})
+    cap = F.col("_cap")
+    return fc, [(y, m, F.when(cap.isNotNull() & (F.col(f"_total_{i}") > cap), cap).otherwise(F.col(f"_total_{i}")))
+                for i, (y, m, _, _) in enumerate(months)]
 
 
 def _month_row(year: int, month: int, value: Column, kind: str, digits: int | None) -> Column:
@@ -102,8 +104,8 @@ def monthly_rows(fc: DataFrame, start: dt.date, cutoff: dt.date, steps: int, key
     """
     hist = month_windows(start, (cutoff - start).days)
     rows = [_month_row(y, m, F.col("month_totals")[k], "history", digits) for k, (y, m, _, _) in enumerate(hist)]
-    rows += [_month_row(y, m, v, "forecast", digits)
-             for y, m, v in forecast_months(cutoff, steps, floor, sigmas, add_mean)]
+    fc, months = forecast_months(fc, cutoff, steps, floor, sigmas, add_mean)
+    rows += [_month_row(y, m, v, "forecast", digits) for y, m, v in months]
     return fc.select(*keys, F.inline(F.array(*rows)))
 
 
@@ -188,10 +190,11 @@ def holdout_forecast_error(history: DataFrame, run_date="2024-03-15", start=DEFA
         F.slice("month_totals", len(hist) + 1, len(ahead)).alias("actual"),
     )
     fc = fit_autoreg(staged, start, cut, lags, alpha, steps=steps)
+    fc, months = forecast_months(fc, cut, steps, floor, sigmas)
     pairs = [
         F.struct(F.lit(h + 1).alias("horizon"), F.lit(y).alias("year"), F.lit(m).alias("month"),
                  round_half_even(v, 2).alias("f"), F.col("actual")[h].alias("a"))
-        for h, (y, m, v) in enumerate(forecast_months(cut, steps, floor, sigmas))
+        for h, (y, m, v) in enumerate(months)
     ]
     long = fc.select(F.inline(F.array(*pairs)))
     err = F.col("f") - F.col("a")
