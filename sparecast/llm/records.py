@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,9 @@ from sparecast.llm.text import as_text, id_and_text
 CACHED_CHUNKS = 600_000
 CACHED_BYTES = 64
 TEXTS_AT_ONCE = 200
+#: So many rows travel to a Python process at a time while token ids are written. Spark's default of
+#: 10,000 takes hundreds of MB, outside the heap and in Python, where texts are long.
+ROWS_AT_ONCE = 1000
 #: Split from the end of a chunk.
 PUNCTUATION = b".,;:!?#$%&*"
 
@@ -127,6 +131,18 @@ class ChunkEncoder:
         return out
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started inside hand Python at most ``rows`` rows at a time; then the session's own setting holds again."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_json)
@@ -171,8 +187,9 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                 first = next(batches, None)
 
     rows = id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
-    index = rows.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(write, INDEX)
-    index.write.parquet(f"{path}/index")
+    with arrow_batches(spark, ROWS_AT_ONCE):
+        index = rows.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(write, INDEX)
+        index.write.parquet(f"{path}/index")
     return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
