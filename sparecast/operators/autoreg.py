@@ -33,6 +33,9 @@ from sparecast.functions.dates import month_windows
 # Series solved together per NumPy call; bounds the centred lag tensor to about
 # CHUNK x days x lags doubles (about 40 MB at 256 series, 800 days and 24 lags).
 CHUNK = 256
+# Daily forecasts stay within +- this value, so a diverging model keeps its direction and month
+# sums of its forecasts stay finite.
+LARGEST = 1e100
 
 
 def series_arrays(daily: DataFrame, keys: Sequence[str], ds: str, y: str,
@@ -111,7 +114,8 @@ def roll_forward(intercept: np.ndarray, coef: np.ndarray, window: np.ndarray, st
     buf[:, :lags] = window
     weights = coef[:, ::-1]
     for s in range(steps):
-        buf[:, lags + s] = intercept + np.einsum("bi,bi->b", buf[:, s:s + lags], weights)
+        nxt = intercept + np.einsum("bi,bi->b", buf[:, s:s + lags], weights)
+        buf[:, lags + s] = np.clip(nxt, -LARGEST, LARGEST)
     return buf[:, lags:]
 
 
@@ -140,7 +144,6 @@ def _fit_batches(batches: Iterator[pa.RecordBatch], points_col: str, n_days: int
             names = keep + ["intercept", "coef", "last_window", "last_ds"]
             if steps is not None:
                 raw = roll_forward(intercept, coef, window, steps)
-                raw[~np.isfinite(raw)] = np.nan
                 columns.append(_list_array(raw))
                 names.append("raw")
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -155,7 +158,8 @@ def fit_autoreg(series: DataFrame, start: dt.date, end: dt.date, lags: int = 24,
     oldest first) and ``last_ds``; every other column except ``points`` passes through.
     With ``steps`` the same pass also adds ``raw``, the recursive forecast of
     ``forecast_recursive``, so each series crosses into Python once.
-    A calendar of at most ``lags`` days leaves nothing to fit and gives no rows.
+    A calendar of at most ``lags`` days leaves nothing to fit: every series keeps its row, and
+    the added columns are NULL.
     """
     n_days = (end - start).days
     out_fields = [f for f in series.schema.fields if f.name != points] + [
@@ -168,7 +172,8 @@ def fit_autoreg(series: DataFrame, start: dt.date, end: dt.date, lags: int = 24,
         out_fields.append(T.StructField("raw", T.ArrayType(T.DoubleType())))
     schema = T.StructType(out_fields)
     if n_days <= lags:
-        return series.sparkSession.createDataFrame([], schema)
+        return series.select(*[F.col(f.name) if f.name in series.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in out_fields])
     fn = partial(_fit_batches, points_col=points, n_days=n_days, lags=lags, alpha=float(alpha),
                  last_ds=end - dt.timedelta(days=1), steps=None if steps is None else int(steps))
     return series.mapInArrow(fn, schema)
@@ -185,7 +190,6 @@ def _forecast_batches(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator
             coef = np.asarray(chunk.column("coef").flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
             intercept = chunk.column("intercept").to_numpy(zero_copy_only=False).astype(np.float64)
             raw = roll_forward(intercept, coef.reshape(n, lags), window.reshape(n, lags), steps)
-            raw[~np.isfinite(raw)] = np.nan
             yield pa.RecordBatch.from_arrays(
                 list(chunk.columns) + [_list_array(raw)], names=chunk.schema.names + ["raw"]
             )
@@ -194,7 +198,7 @@ def _forecast_batches(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator
 def forecast_recursive(models: DataFrame, steps: int = 180) -> DataFrame:
     """Adds ``raw``: ``steps`` daily forecasts after ``last_ds``, each fed back as lag 1.
 
-    Non-finite predictions (a diverging model) become NULL. All columns pass through.
+    Predictions of a diverging model stop at +-``LARGEST``. All columns pass through.
     """
     schema = T.StructType(models.schema.fields + [T.StructField("raw", T.ArrayType(T.DoubleType()))])
     return models.mapInArrow(partial(_forecast_batches, steps=int(steps)), schema)

@@ -127,10 +127,24 @@ def _roll_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str], steps:
         yield pa.RecordBatch.from_arrays(cols, names=list(keys) + ["step", "values"])
 
 
+def constant_where_unfitted(models: DataFrame, means: DataFrame, keys: Sequence[str], length: int = 10) -> DataFrame:
+    """One model for every entity of ``means`` (keys, mean_y): its own, or where it had no training
+    sample, one that always predicts its mean vector."""
+    n = F.size("mean_y")
+    mean = F.transform("mean_y", lambda v: F.coalesce(v, F.lit(0.0)))
+    constant = {"length": F.lit(length), "n_features": n, "n_train": F.lit(0), "bias": mean, "fill": mean,
+                "weights": F.array_repeat(F.lit(0.0), (F.lit(length) * n * n).cast("int"))}
+    return means.join(models, on=list(keys), how="left").select(*keys, *[
+        F.coalesce(F.col(c), constant[c]).alias(c) for c in models.columns if c not in keys])
+
+
 def roll_forward_vectors(models: DataFrame, windows: DataFrame, keys: Sequence[str], steps: int = 30) -> DataFrame:
     """``steps`` recursive predictions per entity from its last window; each prediction
-    joins the window as its newest vector. Output: keys, step, values."""
+    joins the window as its newest vector. Vectors that a short window lacks count as missing
+    values. Output: keys, step, values."""
     joined = models.join(windows.select(*keys, "window"), on=list(keys), how="inner")
+    missing = F.array_repeat(F.array_repeat(F.lit(None).cast("double"), F.col("n_features")), F.col("length") - F.size("window"))
+    joined = joined.withColumn("window", F.concat(missing, "window"))
     schema = T.StructType([models.schema[k] for k in keys] + [
         T.StructField("step", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
     return joined.mapInArrow(partial(_roll_batches, keys=list(keys), steps=int(steps)), schema)

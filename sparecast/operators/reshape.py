@@ -30,19 +30,17 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str] = HORIZON_COL
     return df.select(*ids, F.inline(cells)).where(F.col(value).isNotNull())
 
 
-def to_wide(df: DataFrame, ds: str, series: str, y: str, values: Sequence[str] | None = None,
-            max_columns: int = 10_000) -> DataFrame:
-    """One row per ``ds`` and one column per ``series`` label (a bounded export).
+def to_wide(df: DataFrame, ds: str, keys: Sequence[str], y: str, blocks: int = 1) -> DataFrame:
+    """A grid of ``ds`` by series, cut into ``blocks`` blocks of series: one row per ``ds`` and block.
 
-    Without ``values`` the labels are discovered first, sorted; more than ``max_columns``
-    labels is an error rather than a silently truncated grid.
+    ``series`` holds the keys of the block's series in ascending order and ``values`` their ``y`` in
+    the same order. A series is always in the same block, by a hash of its keys, so where every
+    series has a row for every ``ds``, all rows of a block have the same series.
     """
-    if values is None:
-        labels = df.select(series).distinct().orderBy(series).limit(max_columns + 1).collect()
-        values = [r[0] for r in labels]
-        if len(values) > max_columns:
-            raise ValueError(f"more than {max_columns} series; export them in slices by a key column")
-    return df.groupBy(ds).pivot(series, list(values)).agg(F.first(y))
+    block = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(blocks)).cast("int")
+    cell = F.struct(F.struct(*keys).alias("series"), F.col(y).alias("value"))
+    grid = df.groupBy(ds, block.alias("block")).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    return grid.select(ds, "block", F.col("cells.series").alias("series"), F.col("cells.value").alias("values"))
 
 
 def align_horizons(actual: DataFrame, forecast: DataFrame, keys: Sequence[str],

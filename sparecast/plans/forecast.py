@@ -101,12 +101,13 @@ def monthly_rows(fc: DataFrame, start: dt.date, cutoff: dt.date, steps: int, key
     History months sum the daily demand; forecast months follow ``forecast_months``. Values
     are rounded half to even to ``digits`` decimals. Columns: keys, year, month, value, kind.
     The month rows are built as one array per series and inlined, so nothing is shuffled.
+    A series without a forecast (``raw`` is NULL, its calendar being too short) has only history rows.
     """
     hist = month_windows(start, (cutoff - start).days)
     rows = [_month_row(y, m, F.col("month_totals")[k], "history", digits) for k, (y, m, _, _) in enumerate(hist)]
     fc, months = forecast_months(fc, cutoff, steps, floor, sigmas, add_mean)
     rows += [_month_row(y, m, v, "forecast", digits) for y, m, v in months]
-    return fc.select(*keys, F.inline(F.array(*rows)))
+    return fc.select(*keys, F.inline(F.array(*rows))).where(F.col("value").isNotNull())
 
 
 def demand_forecast(history: DataFrame, run_date="2024-03-15", start=DEFAULT_START, cutoff=None,
@@ -132,7 +133,7 @@ def autoreg_models(history: DataFrame, run_date="2024-03-15", start=DEFAULT_STAR
     start = to_date_value(start)
     cut = resolve_cutoff(run_date, cutoff)
     models = fit_autoreg(series_in_calendar(history, start, cut, keys), start, cut, lags, alpha)
-    return models.select(*keys, "intercept", "coef", "last_window", "last_ds")
+    return models.where(F.col("intercept").isNotNull()).select(*keys, "intercept", "coef", "last_window", "last_ds")
 
 
 def daily_forecasts(history: DataFrame, run_date="2024-03-15", start=DEFAULT_START, cutoff=None,
@@ -196,7 +197,7 @@ def holdout_forecast_error(history: DataFrame, run_date="2024-03-15", start=DEFA
                  round_half_even(v, 2).alias("f"), F.col("actual")[h].alias("a"))
         for h, (y, m, v) in enumerate(months)
     ]
-    long = fc.select(F.inline(F.array(*pairs)))
+    long = fc.select(F.inline(F.array(*pairs))).where(F.col("f").isNotNull())
     err = F.col("f") - F.col("a")
     return (
         long.groupBy("horizon", "year", "month")

@@ -14,7 +14,7 @@ from sparecast.operators.aggregate import daily_demand as sum_daily
 from sparecast.operators.aggregate import monthly_rollup, split_summary as summarise_split
 from sparecast.operators.calendar import fill_gaps, regularize
 from sparecast.operators.cleaning import forecastable
-from sparecast.operators.reshape import series_key, to_wide
+from sparecast.operators.reshape import to_wide
 from sparecast.operators.windows import clip_to_baseline
 from sparecast.sources.demand import DEMAND_COLUMNS, SERIES_KEYS
 
@@ -44,10 +44,11 @@ def regularized_daily(history: DataFrame, start=dt.date(2022, 1, 1), end=dt.date
 
 
 def wide_daily_panel(history: DataFrame, start=dt.date(2022, 1, 1), end=dt.date(2024, 4, 1),
-                     keys: Sequence[str] = SERIES_KEYS, max_columns: int = 10_000) -> DataFrame:
-    """Dense daily demand as a date-by-series grid; columns are ``part_location_stream``."""
-    dense = dense_daily_demand(history, start, end, keys).withColumn("series", series_key(keys))
-    return to_wide(dense, "ds", "series", "qty", max_columns=max_columns).orderBy("ds")
+                     keys: Sequence[str] = SERIES_KEYS, block_size: int = 1000) -> DataFrame:
+    """Dense daily demand as a date-by-series grid, in blocks of about ``block_size`` series: one row
+    per day and block with the block's series and their quantities (see ``to_wide``)."""
+    n_series = forecastable(history, keys).select(*keys).distinct().count()
+    return to_wide(dense_daily_demand(history, start, end, keys), "ds", keys, "qty", max(1, -(-n_series // block_size)))
 
 
 def split_summary(history: DataFrame, cutoff=dt.date(2023, 10, 1), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.operators.multivariate import fit_next_vector, last_windows, one_step_error, roll_forward_vectors
+from sparecast.operators.multivariate import (
+    constant_where_unfitted, fit_next_vector, last_windows, one_step_error, roll_forward_vectors,
+)
 from sparecast.operators.scaling import minmax_inverse, minmax_scale
 from sparecast.operators.windows import sequence_windows, split_by_fraction
 
@@ -47,13 +49,17 @@ def _model_inputs(panel: DataFrame, length: int, train: float):
     split = split_by_fraction(scaled, PANEL, "ds", train)
     samples = sequence_windows(split, ["panel_id", "split"], "ds", MEASURES, length)
     models = fit_next_vector(samples.where(F.col("split") == "train"), PANEL)
-    return scaled, stats, samples, models
+    return scaled, stats, split, samples, models
 
 
 def multivariate_forecast(panel: DataFrame, length: int = 10, steps: int = 30, train: float = 0.8) -> DataFrame:
     """Per panel, ``steps`` daily forecasts of the five measures in original units from the
-    true last window (test days included)."""
-    scaled, stats, _, models = _model_inputs(panel, length, train)
+    true last window (test days included). A panel too short for a training sample gets the mean
+    of its training days, or of all its days where none is for training."""
+    scaled, stats, split, _, models = _model_inputs(panel, length, train)
+    means = split.groupBy("panel_id").agg(F.array(*[
+        F.coalesce(F.avg(F.when(F.col("split") == "train", F.col(m))), F.avg(m)) for m in MEASURES]).alias("mean_y"))
+    models = constant_where_unfitted(models, means, PANEL, length)
     windows = last_windows(scaled, PANEL, "ds", MEASURES, length)
     preds = roll_forward_vectors(models, windows, PANEL, steps)
     wide = preds.join(windows.select("panel_id", "last_ds"), on="panel_id").select(
@@ -64,7 +70,7 @@ def multivariate_forecast(panel: DataFrame, length: int = 10, steps: int = 30, t
 
 def multivariate_test_error(panel: DataFrame, length: int = 10, train: float = 0.8) -> DataFrame:
     """Per panel: one-step scaled MSE on test samples, and that of the mean training vector."""
-    _, _, samples, models = _model_inputs(panel, length, train)
+    _, _, _, samples, models = _model_inputs(panel, length, train)
     train_rows = samples.where(F.col("split") == "train")
     means = train_rows.groupBy("panel_id").agg(
         F.array(*[F.avg(F.col("y")[i]) for i in range(len(MEASURES))]).alias("mean_y"))
