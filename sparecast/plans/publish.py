@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from sparecast.functions.numeric import missing_as_zero
 from sparecast.operators.cleaning import forecastable
 from sparecast.operators.ranking import dense_codes
-from sparecast.plans.forecast import demand_forecast
+from sparecast.plans.forecast import demand_forecast, resolve_cutoff
 from sparecast.sources import storage
 from sparecast.sources.demand import SERIES_KEYS, history_filter
 from sparecast.sources.results import (
-    append_batch, completed_batches, read_results, replace_results, upsert_series, write_bucketed,
+    append_batch, begin_run, completed_batches, last_run, read_results, replace_results, upsert_series, write_bucketed,
 )
 
 START_KEY = 20220101
+#: Stored input of a run of batches.
+STAGED = "part_id string, location_id string, stream_id string, date_key int, qty double, forecast_flag string, batch int"
 
 
 def scanned(history: DataFrame, after: int = START_KEY, parts: Sequence[str] | None = None) -> DataFrame:
@@ -57,28 +59,30 @@ def append_forecast_batches(history: DataFrame, target: str, run_date="2024-03-1
                             after: int = START_KEY) -> DataFrame:
     """Forecasts the parts batch after batch and appends each batch's rows to ``target``.
 
-    The scanned valid lines are first reduced to daily sums (one map-side combined shuffle,
-    at most one row per series and day however many lines a hot part has) and written once
-    to the work area partitioned by batch, so each batch run reads only its own partition;
-    summed lines give the same forecast as the lines themselves. A batch is recorded as
-    committed after its rows are written; a restart skips committed batches and a repeated
-    batch replaces its own rows.
+    A run first reduces the scanned valid lines to daily sums (one map-side combined shuffle,
+    at most one row per series and day however many lines a hot part has) and stores them
+    partitioned by batch; summed lines give the same forecast as the lines themselves. Then it
+    empties the table and commits one batch after the other. If it stops, the next call with the
+    same settings goes on with the stored input, so parts that arrived meanwhile move no part to
+    another batch; they are forecast by the next run. A call after a finished run begins a new one.
     """
     spark = history.sparkSession
-    batches = part_batches(history, batch_size)
-    valid = forecastable(scanned(history, after), SERIES_KEYS)
-    daily = valid.groupBy(*SERIES_KEYS, "date_key").agg(F.sum(missing_as_zero("qty")).alias("qty"))
-    rows = daily.withColumn("forecast_flag", F.lit("Y")).join(batches, on="part_id", how="inner")
-    staging = storage.new_work_dir(spark, "batches-input")
-    rows.write.partitionBy("batch").parquet(staging)
-    n_batches = batches.agg(F.max("batch")).first()[0]
-    done = completed_batches(spark, target)
-    for b in range(0 if n_batches is None else n_batches + 1):
-        if b in done:
-            continue
-        part = spark.read.parquet(staging).where(F.col("batch") == b).drop("batch")
-        append_batch(forecast_rows(part, run_date, after), target, b)
-    storage.remove_own(spark, staging)
+    settings = {"cutoff": str(resolve_cutoff(run_date)), "batch_size": batch_size, "after": after}
+    run, own = last_run(spark, target), None
+    if run is None or run["settings"] != settings or len(completed_batches(spark, target)) >= run["batches"]:
+        own = storage.new_work_dir(spark, "batches-input")
+        batches = part_batches(history, batch_size)
+        valid = forecastable(scanned(history, after), SERIES_KEYS)
+        daily = valid.groupBy(*SERIES_KEYS, "date_key").agg(F.sum(missing_as_zero("qty")).alias("qty"))
+        daily.withColumn("forecast_flag", F.lit("Y")).join(batches, on="part_id", how="inner").write.partitionBy("batch").parquet(own)
+        last = batches.agg(F.max("batch")).first()[0]
+        begin_run(spark, target, settings, own, 0 if last is None else last + 1)
+        run = last_run(spark, target)
+    staged = spark.read.schema(STAGED).parquet(run["staged"])
+    for b in sorted(set(range(run["batches"])) - completed_batches(spark, target)):
+        append_batch(forecast_rows(staged.where(F.col("batch") == b).drop("batch"), run_date, after), target, b)
+    if own:
+        storage.remove_own(spark, own)
     return read_results(spark, target)
 
 
@@ -86,39 +90,43 @@ def _run_log(target: str) -> str:
     return f"{target}/_runs"
 
 
-def last_watermark(spark: SparkSession, target: str) -> dt.datetime | None:
-    """``loaded_at`` bound of the last completed run recorded in the table's run log."""
+def last_refresh(spark: SparkSession, target: str) -> tuple[dt.datetime, str | None] | None:
+    """``loaded_at`` bound and cutoff of the last completed run recorded in the table's run log."""
     names = sorted(n for n in storage.list_names(spark, _run_log(target)) if n.startswith("run-") and not n.endswith(".tmp"))
     if not names:
         return None
-    text = storage.read_text(spark, f"{_run_log(target)}/{names[-1]}")
-    return dt.datetime.fromisoformat(json.loads(text)["loaded_before"])
+    run = json.loads(storage.read_text(spark, f"{_run_log(target)}/{names[-1]}"))
+    return dt.datetime.fromisoformat(run["loaded_before"]), run.get("cutoff")
 
 
-def _record_run(spark: SparkSession, target: str, loaded_before: dt.datetime) -> None:
+def _record_run(spark: SparkSession, target: str, loaded_before: dt.datetime, cutoff: str) -> None:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     storage.write_text(spark, f"{_run_log(target)}/run-{stamp}",
-                       json.dumps({"loaded_before": loaded_before.isoformat()}))
+                       json.dumps({"loaded_before": loaded_before.isoformat(), "cutoff": cutoff}))
 
 
 def refresh_forecast(history: DataFrame, target: str, loaded_before: dt.datetime, run_date="2024-03-15",
                      keys: Sequence[str] = SERIES_KEYS, after: int = START_KEY, buckets: int = 64) -> DataFrame:
     """One run of the incremental refresh over the rows loaded before ``loaded_before``.
 
-    The first run writes every series. A later run finds the series with scanned valid rows
+    The first run writes every series, and so does a run whose cutoff differs from the last one's,
+    as all series then have other forecast months. Any other run finds the series with scanned valid rows
     loaded since the last run's bound (new, late or repeated lines), forecasts only those
     and upserts them; untouched series keep their rows. The bound is recorded only after
     the table is written, so a stopped run is simply repeated.
     """
     spark = history.sparkSession
     seen = history.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
-    since = last_watermark(spark, target)
-    if since is None:
+    last, cutoff = last_refresh(spark, target), str(resolve_cutoff(run_date))
+    if last is None or last[1] != cutoff:
         out = write_bucketed(forecast_rows(seen, run_date, after), target, keys, buckets)
     else:
-        fresh = forecastable(scanned(seen, after), keys).where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+        fresh = forecastable(scanned(seen, after), keys).where(F.col("loaded_at") >= F.lit(last[0]).cast("timestamp_ntz"))
         changed = fresh.select(*keys).distinct()
-        affected = seen.join(changed, on=list(keys), how="left_semi")
+        # Daily sums first: a hot series then crosses the join with one row a day.
+        daily = (forecastable(scanned(seen, after), keys).groupBy(*keys, "date_key")
+                 .agg(F.sum(missing_as_zero("qty")).alias("qty")).withColumn("forecast_flag", F.lit("Y")))
+        affected = daily.join(changed, on=list(keys), how="left_semi")
         out = upsert_series(forecast_rows(affected, run_date, after), changed, target, keys, buckets)
-    _record_run(spark, target, loaded_before)
+    _record_run(spark, target, loaded_before, cutoff)
     return out

@@ -5,6 +5,7 @@ folder inside it and then records a commit marker under ``_commits``; nothing is
 overwritten or deleted. The current content is resolved from the commit log:
 
 * ``replace`` -- the folder of the latest replace is the whole table;
+* ``run``     -- a run of batches begins with an empty table;
 * ``batch``   -- per batch number, the folder of its latest commit (a repeated batch
   supersedes its earlier rows, so reruns never duplicate);
 * ``bucketed`` / ``upsert`` -- a full table partitioned by series bucket, then per bucket the
@@ -48,9 +49,12 @@ def commits(spark: SparkSession, target: str) -> list[dict]:
 def read_results(spark: SparkSession, target: str) -> DataFrame:
     """The current six-column content of a results table."""
     whole, batches, base, bucket_src = None, {}, None, {}
+    bucketed = RESULT_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", bucket int"
     for c in commits(spark, target):
         if c["kind"] == "replace":
             whole, batches, base, bucket_src = c["path"], {}, None, {}
+        elif c["kind"] == "run":
+            whole, batches, base, bucket_src = None, {}, None, {}
         elif c["kind"] == "batch":
             batches[c["batch"]] = c["path"]
         elif c["kind"] == "bucketed":
@@ -59,15 +63,16 @@ def read_results(spark: SparkSession, target: str) -> DataFrame:
             bucket_src.update({b: c["path"] for b in c["buckets"]})
     parts = []
     if whole is not None:
-        parts.append(spark.read.parquet(whole))
-    parts += [spark.read.parquet(p) for _, p in sorted(batches.items())]
+        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(whole))
+    if batches:
+        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(*[p for _, p in sorted(batches.items())]))
     if base is not None:
-        old = spark.read.parquet(base)
+        old = spark.read.schema(bucketed).parquet(base)
         parts.append(old.where(~F.col("bucket").isin(list(bucket_src))) if bucket_src else old)
         by_path: dict[str, list[int]] = {}
         for b, p in bucket_src.items():
             by_path.setdefault(p, []).append(b)
-        parts += [spark.read.parquet(p).where(F.col("bucket").isin(bs)) for p, bs in by_path.items()]
+        parts += [spark.read.schema(bucketed).parquet(p).where(F.col("bucket").isin(bs)) for p, bs in by_path.items()]
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     out = parts[0].select(*RESULT_COLUMNS)
@@ -126,9 +131,23 @@ def append_results_jdbc(df: DataFrame, url: str, table: str, properties: dict |
      .option("dbtable", table).option("batchsize", batch_size).options(**(properties or {})).save())
 
 
+def begin_run(spark: SparkSession, target: str, settings: dict, staged: str, batches: int) -> None:
+    """Begins a run of ``batches`` batches over the input stored at ``staged``."""
+    _commit(spark, target, {"kind": "run", "settings": settings, "staged": staged, "batches": batches})
+
+
+def last_run(spark: SparkSession, target: str) -> dict | None:
+    """The record of the latest run of batches, None where another write came after it."""
+    runs = [c for c in commits(spark, target) if c["kind"] != "batch"]
+    return runs[-1] if runs and runs[-1]["kind"] == "run" else None
+
+
 def completed_batches(spark: SparkSession, target: str) -> set[int]:
-    """Batches whose rows are committed."""
-    return {c["batch"] for c in commits(spark, target) if c["kind"] == "batch"}
+    """Batches whose rows the latest run has committed."""
+    done: set[int] = set()
+    for c in commits(spark, target):
+        done = done | {c["batch"]} if c["kind"] == "batch" else set()
+    return done
 
 
 def append_batch(df: DataFrame, target: str, batch: int) -> None:

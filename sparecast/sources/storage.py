@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,18 +10,27 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for materialised intermediates: the cluster's ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) a fresh local folder is created and
-    set as the checkpoint directory.
+    When the session names none, a new folder on Hadoop's default file system becomes the checkpoint
+    directory. On a cluster that must not be a machine's own disk, which other executors cannot read.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="sparecast-")
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{conf.get('hadoop.tmp.dir')}/sparecast-{uuid.uuid4().hex}")
+        root = folder.getFileSystem(conf).makeQualified(folder).toString()
+        check_shared(root, spark.sparkContext.master)
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def check_shared(root: str, master: str) -> None:
+    """Raises ValueError for a folder on a machine's own disk where executors run on other machines."""
+    if root.startswith("file:") and not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A path under the work area that no earlier run used."""
     return f"{work_root(spark)}/sparecast/{name}-{uuid.uuid4().hex}"

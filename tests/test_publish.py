@@ -77,3 +77,57 @@ def test_failed_write_saves_csv_and_raises(spark, history, tmp_path):
     saved = spark.read.option("header", True).csv(fallback)
     assert saved.columns == ["part_id", "location_id", "stream_id", "year", "month", "value"]
     assert saved.count() > 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_batches_of_a_later_run_date_replace_the_earlier_ones(spark, history):
+    few = history.where("part_id < '3'").cache()
+    target = storage.new_work_dir(spark, "test-second-run")
+    publish.append_forecast_batches(few, target, "2024-03-15", batch_size=100)
+    out = publish.append_forecast_batches(few, target, "2024-04-15", batch_size=100)
+    assert _same(out, publish.forecast_rows(few, "2024-04-15"))
+
+
+def test_restart_keeps_the_batches_of_its_run(spark, history, monkeypatch):
+    few = history.where("part_id < '3'").cache()
+    late = few.where(F.col("part_id") != few.agg(F.min("part_id")).first()[0])
+    target = storage.new_work_dir(spark, "test-restart")
+
+    def stop_after_first(rows, target, batch):
+        if batch:
+            raise RuntimeError("stopped")
+        append_batch(rows, target, batch)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "append_batch", stop_after_first)
+        with pytest.raises(RuntimeError):
+            publish.append_forecast_batches(late, target, batch_size=10)
+    # The smallest part number arrives before the restart; it would move all others by one place.
+    assert _same(publish.append_forecast_batches(few, target, batch_size=10), publish.forecast_rows(late))
+    assert _same(publish.append_forecast_batches(few, target, batch_size=100), publish.forecast_rows(few))
+
+
+def test_refresh_after_a_month_roll_over_forecasts_every_series(spark, history):
+    few = history.where("part_id < '3'").cache()
+    target = storage.new_work_dir(spark, "test-roll-over")
+    publish.refresh_forecast(few, target, dt.datetime(2024, 3, 25), "2024-03-15")
+    out = publish.refresh_forecast(few, target, dt.datetime(2030, 1, 1), "2024-04-15")
+    assert _same(out, publish.forecast_rows(few, "2024-04-15"))
+
+
+def test_empty_history_gives_empty_tables(spark, history):
+    none = history.where("false")
+    assert publish.append_forecast_batches(none, storage.new_work_dir(spark, "test-empty")).count() == 0
+    target = storage.new_work_dir(spark, "test-empty")
+    for _ in range(2):
+        assert publish.refresh_forecast(none, target, dt.datetime(2024, 2, 1)).count() == 0
+
+
+def test_work_folder_must_be_shared_on_a_cluster():
+    storage.check_shared("file:/tmp/work", "local[8]")
+    storage.check_shared("hdfs://name/work", "yarn")
+    with pytest.raises(ValueError):
+        storage.check_shared("file:/tmp/work", "yarn")
