@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the input tables
 (``demand_history.parquet``, ``monthly_demand.parquet``, ``launch_actuals.parquet``,
-``rival_forecasts.parquet``, ``panel_daily.parquet``) and returns a DataFrame.
+``launch_demand.parquet``, ``rival_forecasts.parquet``, ``panel_daily.parquet``) and returns a DataFrame.
 
 Parameters are the production defaults of the forecasting run: history from 2022-01-01,
 run date 2024-03-15 (live cutoff 2024-04-01, holdout cutoff 2023-10-01), 24 lags, ridge
@@ -11,18 +11,15 @@ shared work area (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.operators.cleaning import clean_rows, invalid_rows
-from sparecast.plans import accuracy, forecast, history, monthly, panel, publish, regression
+from sparecast.plans import accuracy, backtest, forecast, history, monthly, panel, publish, regression
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history, read_history
 
-log = logging.getLogger(__name__)
-
 RUN_DATE = dt.date(2024, 3, 15)
 FETCH_PARTS = ["736036300AB", "123456789L", "000000000"]
 
@@ -76,7 +73,27 @@ def forecast_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of the holdout forecast per forecast month."""
-    return forecast.holdout_forecast_error(demand(spark, data_dir), run_date=RUN_DATE)
+    return backtest.holdout_forecast_error(demand(spark, data_dir), run_date=RUN_DATE)
+
+
+def holdout_error_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error of every series, to find those that the model serves badly."""
+    return backtest.holdout_error_by_series(demand(spark, data_dir), run_date=RUN_DATE)
+
+
+def holdout_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error per demand-frequency and volume class."""
+    return backtest.holdout_error_by_segment(demand(spark, data_dir), run_date=RUN_DATE)
+
+
+def holdout_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series by month: its history, then what followed beside what was forecast."""
+    return backtest.holdout_series_points(demand(spark, data_dir), run_date=RUN_DATE)
+
+
+def forecast_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error under several numbers of lags and penalties."""
+    return backtest.forecast_settings_search(demand(spark, data_dir), run_date=RUN_DATE)
 
 
 def publish_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,11 +212,18 @@ def random_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees fitted on the training rows; returns the scored test rows and logs
-    the test mean squared error."""
-    scored, mse = regression.train_demand_regressor(monthly.monthly_feature_table(_monthly(spark, data_dir)))
-    log.info("demand regressor test MSE %s", mse)
-    return scored
+    """Boosted trees fitted on the training rows; returns the scored test rows."""
+    return regression.train_demand_regressor(monthly.monthly_feature_table(_monthly(spark, data_dir)))
+
+
+def regressor_test_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the boosted trees next to that of predicting the mean."""
+    return regression.regressor_test_error(monthly.monthly_feature_table(_monthly(spark, data_dir)))
+
+
+def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's demand of every part, with a check against the latest month."""
+    return regression.next_month_forecast(_monthly(spark, data_dir))
 
 
 def volume_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +286,20 @@ def accuracy_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_by_location(*_launch(spark, data_dir))
 
 
+def accuracy_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accuracy.accuracy_by_cohort(*_launch(spark, data_dir))
+
+
+def forecast_vs_rival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our forecast of the launched parts' demand against the rival one. The last forecast month is
+    left out, since its days are forecast only in part."""
+    own = forecast.demand_forecast(_table(spark, data_dir, "launch_demand"), run_date=RUN_DATE, holdout=True)
+    first = forecast.resolve_cutoff(RUN_DATE, holdout=True)
+    last = first + dt.timedelta(days=179)
+    whole = (last.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    return accuracy.forecast_vs_rival(own.where(F.col("kind") == "forecast"), *_launch(spark, data_dir), first, whole)
+
+
 def horizons_long(spark: SparkSession, data_dir: str) -> DataFrame:
     from sparecast.operators.reshape import to_long
     return to_long(_table(spark, data_dir, "rival_forecasts"), ["part_id", "location_id"])

@@ -85,9 +85,16 @@ def densify(points: pa.ListArray, n_days: int) -> np.ndarray:
 def ridge_autoregression(values: np.ndarray, lags: int, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Ridge fit of ``y[t] = b + sum_i c_i y[t-i]`` for every row of ``values`` at once.
 
+    Returns ``(intercept[n], coef[n, lags])`` with ``coef[:, 0]`` weighing the previous value.
+    """
+    return next(ridge_autoregressions(values, lags, [alpha]))
+
+
+def ridge_autoregressions(values: np.ndarray, lags: int, alphas: Sequence[float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``ridge_autoregression`` for each of ``alphas``, setting the systems up once.
+
     Targets are all t with ``lags`` earlier values. Inputs and target are centred, so the
     intercept is not penalised: ``(Xc'Xc + alpha I) c = Xc'yc`` and ``b = mean(y) - mean(X) c``.
-    Returns ``(intercept[n], coef[n, lags])`` with ``coef[:, 0]`` weighing the previous value.
     """
     windows = sliding_window_view(values, lags + 1, axis=1)
     x = windows[:, :, lags - 1::-1] if lags > 0 else windows[:, :, :0]
@@ -97,11 +104,10 @@ def ridge_autoregression(values: np.ndarray, lags: int, alpha: float) -> tuple[n
     xc = x - x_mean[:, None, :]
     yc = target - y_mean[:, None]
     gram = np.matmul(xc.transpose(0, 2, 1), xc)
-    gram[:, np.arange(lags), np.arange(lags)] += alpha
     rhs = np.matmul(xc.transpose(0, 2, 1), yc[:, :, None])
-    coef = np.linalg.solve(gram, rhs)[:, :, 0]
-    intercept = y_mean - np.einsum("bi,bi->b", x_mean, coef)
-    return intercept, coef
+    for alpha in alphas:
+        coef = np.linalg.solve(gram + alpha * np.eye(lags), rhs)[:, :, 0]
+        yield y_mean - np.einsum("bi,bi->b", x_mean, coef), coef
 
 
 def roll_forward(intercept: np.ndarray, coef: np.ndarray, window: np.ndarray, steps: int) -> np.ndarray:
@@ -179,6 +185,36 @@ def fit_autoreg(series: DataFrame, start: dt.date, end: dt.date, lags: int = 24,
     return series.mapInArrow(fn, schema)
 
 
+def _search_batches(batches: Iterator[pa.RecordBatch], points_col: str, n_days: int, lags: Sequence[int],
+                    alphas: Sequence[float], steps: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = [name for name in batch.schema.names if name != points_col]
+        for lo in range(0, batch.num_rows, CHUNK):
+            chunk = batch.slice(lo, CHUNK)
+            values = densify(chunk.column(points_col), n_days)
+            for n_lags in lags:
+                for alpha, (intercept, coef) in zip(alphas, ridge_autoregressions(values, n_lags, alphas)):
+                    raw = roll_forward(intercept, coef, values[:, n_days - n_lags:], steps)
+                    setting = [pa.array([n_lags] * chunk.num_rows, pa.int32()), pa.array([alpha] * chunk.num_rows, pa.float64())]
+                    yield pa.RecordBatch.from_arrays([chunk.column(name) for name in keep] + setting + [_list_array(raw)],
+                                                     names=[*keep, "lags", "penalty", "raw"])
+
+
+def forecast_under_settings(series: DataFrame, start: dt.date, end: dt.date, lags: Sequence[int], alphas: Sequence[float],
+                            steps: int, points: str = "points") -> DataFrame:
+    """``raw`` forecasts of every row of ``series_arrays`` output under each combination of ``lags``
+    and ``alphas`` (column ``penalty``), one row each; every other column except ``points`` stays.
+    The calendar must be longer than the most lags."""
+    n_days = (end - start).days
+    if n_days <= max(lags):
+        raise ValueError(f"{n_days} days are too few for {max(lags)} lags")
+    schema = T.StructType([f for f in series.schema.fields if f.name != points] + [
+        T.StructField("lags", T.IntegerType()), T.StructField("penalty", T.DoubleType()),
+        T.StructField("raw", T.ArrayType(T.DoubleType()))])
+    return series.mapInArrow(partial(_search_batches, points_col=points, n_days=n_days, lags=list(lags),
+                                     alphas=[float(a) for a in alphas], steps=int(steps)), schema)
+
+
 def _forecast_batches(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo in range(0, batch.num_rows, CHUNK):

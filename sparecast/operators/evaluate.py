@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.numeric import ERROR_EDGES, ERROR_LABELS, abs_pct_error, error_band
@@ -19,10 +19,11 @@ def score_pairs(pairs: DataFrame, actual: str = "actual", forecast: str = "forec
 
 
 def accuracy_summary(scored: DataFrame, by: Sequence[str] = ("month",), zero_actual=None,
-                     edges: Sequence[float] = ERROR_EDGES) -> DataFrame:
+                     edges: Sequence[float] = ERROR_EDGES, more: dict[str, Column] | None = None) -> DataFrame:
     """Per group: n_scored (non-null errors), mape (their mean), n_zero_actual (rows for which
     ``zero_actual`` holds; default: actual = 0) and the share of scored errors in each
-    left-closed bin over the errors falling in any bin (0 when none does)."""
+    left-closed bin over the errors falling in any bin (0 when none does). ``more`` names further
+    aggregates."""
     e = F.col("error")
     zero = (F.col("actual") == 0) if zero_actual is None else zero_actual
     binned = (e >= edges[0]) & (e < edges[-1])
@@ -31,6 +32,7 @@ def accuracy_summary(scored: DataFrame, by: Sequence[str] = ("month",), zero_act
         F.avg(e).alias("mape"),
         F.count_if(zero).alias("n_zero_actual"),
         F.count_if(binned).alias("_binned"),
+        *[c.alias(name) for name, c in (more or {}).items()],
     ]
     for lo, hi, name in zip(edges[:-1], edges[1:], SHARE_COLUMNS):
         aggs.append(F.count_if((e >= lo) & (e < hi)).alias(f"_{name}"))

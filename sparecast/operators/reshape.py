@@ -44,21 +44,22 @@ def to_wide(df: DataFrame, ds: str, keys: Sequence[str], y: str, blocks: int = 1
 
 
 def align_horizons(actual: DataFrame, forecast: DataFrame, keys: Sequence[str],
-                   cols: Sequence[str] = HORIZON_COLUMNS, offset: int = 1, month: str = "month") -> DataFrame:
+                   cols: Sequence[str] = HORIZON_COLUMNS, offset: int = 1, month: str = "month",
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Pairs forecast step h with actual step h + ``offset`` per joined pair of rows.
 
     Left join of actuals to forecasts on ``keys`` as stored: each actual row pairs with
     every forecast row of its key, an actual row without one is kept once with a NULL
     forecast and ``matched`` false. One row per pair and month k = 1 + offset ..: keys,
-    month, actual, forecast, matched.
+    month, actual, forecast, matched, and the columns ``carry`` of the actual row.
     """
     f = forecast.select(*keys, *[F.col(c).alias(f"_f{i}") for i, c in enumerate(cols)], F.lit(True).alias("_hit"))
-    a = actual.select(*keys, *[F.col(c).alias(f"_a{i}") for i, c in enumerate(cols)])
+    a = actual.select(*keys, *carry, *[F.col(c).alias(f"_a{i}") for i, c in enumerate(cols)])
     joined = a.join(f, on=list(keys), how="left")
     steps = F.array(*[
         F.struct(F.lit(k + 1).alias(month), F.col(f"_a{k}").cast("double").alias("actual"),
                  F.col(f"_f{k - offset}").cast("double").alias("forecast"))
         for k in range(offset, len(cols))
     ])
-    return joined.select(*keys, F.coalesce("_hit", F.lit(False)).alias("matched"), F.inline(steps)).select(
-        *keys, month, "actual", "forecast", "matched")
+    return joined.select(*keys, *carry, F.coalesce("_hit", F.lit(False)).alias("matched"), F.inline(steps)).select(
+        *keys, month, "actual", "forecast", "matched", *carry)

@@ -11,12 +11,14 @@ one aggregation for all months.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.numeric import replace_below
+from sparecast.functions.dates import parse_month_key
+from sparecast.functions.numeric import abs_pct_error, replace_below
 from sparecast.operators.evaluate import accuracy_summary, score_pairs
 from sparecast.operators.reshape import HORIZON_COLUMNS, align_horizons
 
@@ -45,9 +47,10 @@ def scored_pairs_imputed(actuals: DataFrame, forecasts: DataFrame, keys: Sequenc
 
 
 def scored_pairs_observed(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS,
-                          fill: float = 1.0) -> DataFrame:
-    """Pairs under the observed policy with error and band: actual present, forecast filled."""
-    pairs = align_horizons(new_parts(actuals), forecasts, keys)
+                          fill: float = 1.0, carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs under the observed policy with error and band: actual present, forecast filled.
+    The columns ``carry`` of the actual rows stay."""
+    pairs = align_horizons(new_parts(actuals), forecasts, keys, carry=carry)
     pairs = pairs.where(F.col("actual").isNotNull()).withColumn("forecast", F.coalesce("forecast", F.lit(fill)))
     return score_pairs(pairs)
 
@@ -66,8 +69,18 @@ def accuracy_observed(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[s
 
 def accuracy_by_location(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Observed-policy accuracy per warehouse and launch month."""
-    scored = scored_pairs_observed(actuals, forecasts, keys)
-    return scored.groupBy("location_id", "month").agg(
+    return _error_by(scored_pairs_observed(actuals, forecasts, keys), "location_id")
+
+
+def accuracy_by_cohort(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Observed-policy accuracy per launch month of the parts (``cohort``, as yyyy-MM) and month on
+    sale. Parts whose launch month is missing or no real month share the NULL cohort."""
+    scored = scored_pairs_observed(actuals, forecasts, keys, carry=["launch_month"])
+    return _error_by(scored.withColumn("cohort", F.date_format(parse_month_key("launch_month"), "yyyy-MM")), "cohort")
+
+
+def _error_by(scored: DataFrame, group: str) -> DataFrame:
+    return scored.groupBy(group, F.col("month").cast("int").alias("month")).agg(
         F.count("*").alias("n_pairs"),
         F.count("error").alias("n_scored"),
         F.avg("error").alias("mape"),
@@ -75,6 +88,30 @@ def accuracy_by_location(actuals: DataFrame, forecasts: DataFrame, keys: Sequenc
     )
 
 
+def forecast_vs_rival(own: DataFrame, actuals: DataFrame, forecasts: DataFrame, first: dt.date, last: dt.date,
+                      keys: Sequence[str] = KEYS) -> DataFrame:
+    """Errors of our monthly forecast and the rival one on the same new parts, per month on sale.
+
+    ``own`` holds our forecast rows (``keys``, stream, year, month, value), which are summed over
+    the streams. Scored are the observed-policy pairs of parts launched before ``first`` that fall
+    into the calendar months from ``first`` to ``last`` and for which we have a forecast."""
+    at = F.make_date("year", "month", F.lit(1))
+    own = own.groupBy(*keys, at.alias("at")).agg(F.sum("value").alias("own"))
+    launched = parse_month_key("launch_month")
+    pairs = scored_pairs_observed(actuals, forecasts, keys, carry=["launch_month"])
+    pairs = pairs.withColumn("at", F.add_months(launched, F.col("month") - 1)).where(
+        (launched < F.lit(first)) & F.col("at").between(F.lit(first), F.lit(last)))
+    own_error = abs_pct_error("actual", "own")
+    return pairs.join(own, [*keys, "at"]).groupBy(F.col("month").cast("int").alias("month")).agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(F.col("actual") == 0).alias("n_zero_actual"),
+        F.avg(F.abs(F.col("own") - F.col("actual"))).alias("own_mae"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("rival_mae"),
+        F.avg(own_error).alias("own_mape"),
+        F.avg("error").alias("rival_mape"),
+    )
+
+
 # DuckDB statements (over views ``launch_actuals`` and ``rival_forecasts``) stating what the jobs above return.
 
 HORIZONS_LONG_SQL = """
@@ -161,3 +198,22 @@ SELECT location_id, CAST(month AS INTEGER) AS month, count(*) AS n_pairs, count(
        avg(error) AS mape, count(*) FILTER (WHERE actual = 0) AS n_zero_actual
 FROM scored GROUP BY location_id, month
 """
+
+ACCURACY_BY_COHORT_SQL = """
+WITH pairs AS (
+    SELECT a.launch_month, k.month, [a.m2, a.m3, a.m4, a.m5, a.m6][k.month - 1] AS actual,
+           coalesce([f.m1, f.m2, f.m3, f.m4, f.m5][k.month - 1], 1) AS forecast
+    FROM launch_actuals a LEFT JOIN rival_forecasts f ON a.part_id = f.part_id AND a.location_id = f.location_id
+    CROSS JOIN (SELECT unnest([2, 3, 4, 5, 6]) AS month) k
+    WHERE a.lifecycle = 'new'
+),
+scored AS (
+    SELECT *, CASE WHEN launch_month BETWEEN 100001 AND 999912 AND launch_month % 100 BETWEEN 1 AND 12
+                   THEN format('{:04d}-{:02d}', launch_month // 100, launch_month % 100) END AS cohort,
+           CASE WHEN actual <> 0 THEN abs(forecast - actual) / actual END AS error
+    FROM pairs WHERE actual IS NOT NULL
+)
+SELECT cohort, month, count(*) AS n_pairs, count(error) AS n_scored, avg(error) AS mape,
+       count(*) FILTER (WHERE actual = 0) AS n_zero_actual
+FROM scored GROUP BY cohort, month
+"""

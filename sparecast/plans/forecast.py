@@ -165,48 +165,3 @@ def forecast_caps(history: DataFrame, run_date="2024-03-15", start=DEFAULT_START
         history_cap(F.col("month_totals"), sigmas, add_mean).alias("cap"),
     )
 
-
-def holdout_forecast_error(history: DataFrame, run_date="2024-03-15", start=DEFAULT_START,
-                           keys: Sequence[str] = SERIES_KEYS, lags: int = 24, alpha: float = 1.0,
-                           steps: int = 180, floor: float = 0.1, sigmas: float = 3.0) -> DataFrame:
-    """Backtest of the holdout forecast against the demand of its own forecast days.
-
-    One series aggregation covers training and forecast days: its windows are the training
-    months followed by the forecast-day part of each forecast month, so the actuals come
-    with the model inputs and no join is needed. The forecast values are the rounded
-    forecast rows of ``holdout_forecast``. One row per forecast month (horizon 1..):
-    pairs, mean squared error, MAPE over non-zero actuals and the count of zero actuals.
-    """
-    start = to_date_value(start)
-    cut = resolve_cutoff(run_date, holdout=True)
-    train_days = (cut - start).days
-    hist = month_windows(start, train_days)
-    ahead = month_windows(cut, steps)
-    windows = [(lo, n) for _, _, lo, n in hist] + [(train_days + lo, n) for _, _, lo, n in ahead]
-    series = series_in_calendar(history, start, cut + dt.timedelta(days=steps), keys, windows)
-    staged = series.select(
-        *keys,
-        F.filter("points", lambda p: p["i"] < train_days).alias("points"),
-        F.slice("month_totals", 1, len(hist)).alias("month_totals"),
-        F.slice("month_totals", len(hist) + 1, len(ahead)).alias("actual"),
-    )
-    fc = fit_autoreg(staged, start, cut, lags, alpha, steps=steps)
-    fc, months = forecast_months(fc, cut, steps, floor, sigmas)
-    pairs = [
-        F.struct(F.lit(h + 1).alias("horizon"), F.lit(y).alias("year"), F.lit(m).alias("month"),
-                 round_half_even(v, 2).alias("f"), F.col("actual")[h].alias("a"))
-        for h, (y, m, v) in enumerate(months)
-    ]
-    long = fc.select(F.inline(F.array(*pairs))).where(F.col("f").isNotNull())
-    err = F.col("f") - F.col("a")
-    return (
-        long.groupBy("horizon", "year", "month")
-        .agg(
-            F.count("*").alias("n_series"),
-            F.avg(err * err).alias("mse"),
-            F.avg(F.when(F.col("a") != 0, F.abs(err) / F.col("a"))).alias("mape"),
-            F.count_if(F.col("a") == 0).alias("n_zero_actual"),
-        )
-        .select(F.col("horizon").cast("int"), F.col("year").cast("int"), F.col("month").cast("int"),
-                "n_series", "mse", "mape", "n_zero_actual")
-    )

@@ -30,8 +30,13 @@ def monthly_feature_table(monthly: DataFrame, keys: Sequence[str] = PART, since:
                           lags: Sequence[int] = range(1, 12)) -> DataFrame:
     """Lags 1..11, trailing statistics of the six previous months and calendar fields per
     part and month. The date filter comes last, so earlier months still feed the lags."""
-    base = trimmed_monthly_series(monthly, keys).select(
-        *keys, "ds", "qty", "frequency_class", "price_class", "volume_class", "has_substitute", "assembly")
+    base = trimmed_monthly_series(monthly, keys).select(*keys, "ds", "qty", *CLASS_COLUMNS)
+    return feature_columns(base, keys, since, lags)
+
+
+def feature_columns(base: DataFrame, keys: Sequence[str] = PART, since: str = FEATURE_START,
+                    lags: Sequence[int] = range(1, 12)) -> DataFrame:
+    """The features of ``monthly_feature_table`` for rows of keys, ds, qty and classes."""
     # Rows tied on (part, month) are ordered by their values, so the features are reproducible.
     tiebreak = ["qty", *CLASS_COLUMNS]
     feats = lag_features(base, keys, "ds", "qty", lags, tiebreak=tiebreak)

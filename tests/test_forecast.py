@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.dates import forecast_cutoffs, month_windows
 from sparecast.operators.autoreg import fit_autoreg, forecast_recursive, ridge_autoregression, roll_forward
-from sparecast.plans import forecast
+from sparecast.plans import backtest, forecast
 from sparecast.sources.demand import DEMAND_SCHEMA, read_demand_history
 from tests import brute
 
@@ -126,7 +126,7 @@ def test_all_zero_series_has_zero_model(spark):
 
 def test_holdout_error_pairs_every_series(spark, sf0001):
     hist = read_demand_history(spark, f"{sf0001}/demand_history.parquet")
-    err = forecast.holdout_forecast_error(hist).orderBy("horizon").toPandas()
+    err = backtest.holdout_forecast_error(hist).orderBy("horizon").toPandas()
     n_series = forecast.forecast_caps(hist).count()
     assert list(err["horizon"]) == [1, 2, 3, 4, 5, 6]
     assert list(zip(err["year"], err["month"])) == [(2023, 10), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3)]

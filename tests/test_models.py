@@ -35,10 +35,23 @@ def test_panel_model_recovers_a_planted_signal(spark):
 
 def test_boosted_trees_beat_training_mean(spark, sf001):
     feats = monthly.monthly_feature_table(spark.read.parquet(f"{sf001}/monthly_demand.parquet"))
-    scored, mse = regression.train_demand_regressor(feats)
-    labelled = regression.random_split(feats.where(F.col("qty").isNotNull()), ["part_id", "ds"])
-    mean_train = labelled.where("split = 'train'").agg(F.avg("qty")).first()[0]
-    test = labelled.where("split = 'test'").toPandas()
-    baseline = float(((test["qty"] - mean_train) ** 2).mean())
-    assert scored.count() == len(test)
-    assert mse < baseline
+    error = regression.regressor_test_error(feats).first()
+    labelled = regression.random_split(feats.where(F.col("qty").isNotNull()), ["part_id", "ds"]).select("qty", "split").toPandas()
+    train, test = (labelled.loc[labelled["split"] == s, "qty"] for s in ("train", "test"))
+    assert (error.n_train, error.n_test) == (len(train), len(test))
+    assert error.baseline_mse == pytest.approx(((test - train.mean()) ** 2).mean())
+    assert error.mse < error.baseline_mse
+    nothing = regression.regressor_test_error(feats.where("part_id = 'none'")).first()
+    assert tuple(nothing) == (0, 0, None, None)
+
+
+def test_next_month_forecast_covers_every_part(spark, sf001):
+    data = spark.read.parquet(f"{sf001}/monthly_demand.parquet")
+    found = regression.next_month_forecast(data, max_iter=20).toPandas()
+    rows = monthly.trimmed_monthly_series(data).select("part_id", "ds", "qty").toPandas()
+    assert sorted(found["part_id"]) == sorted(rows["part_id"].unique())
+    assert found["prediction"].notna().all() and set(found["ds"].astype(str)) == {"2024-04-01"}
+    earlier = rows[rows["ds"] < "2024-03-01"]
+    assert set(found.loc[found["last_predicted"].notna(), "part_id"]) == set(earlier["part_id"])
+    both = found.dropna()
+    assert ((both["last_predicted"] - both["last_actual"]) ** 2).mean() < ((earlier["qty"].mean() - both["last_actual"]) ** 2).mean()

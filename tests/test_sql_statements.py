@@ -38,6 +38,7 @@ CASES = {
     "accuracy_imputed": (jobs.accuracy_imputed, accuracy.ACCURACY_IMPUTED_SQL),
     "accuracy_observed": (jobs.accuracy_observed, accuracy.ACCURACY_OBSERVED_SQL),
     "accuracy_by_location": (jobs.accuracy_by_location, accuracy.ACCURACY_BY_LOCATION_SQL),
+    "accuracy_by_cohort": (jobs.accuracy_by_cohort, accuracy.ACCURACY_BY_COHORT_SQL),
     "fraction_split": (jobs.fraction_split, panel.FRACTION_SPLIT_SQL),
     "minmax_scaled_panel": (jobs.minmax_scaled_panel, panel.MINMAX_SCALED_PANEL_SQL),
     "sequence_samples": (jobs.sequence_samples, panel.SEQUENCE_SAMPLES_SQL),
