@@ -10,19 +10,22 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for materialised intermediates: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none, a new folder on Hadoop's default file system becomes the checkpoint
-    directory. On a cluster that must not be a machine's own disk, which other executors cannot read.
+    When the session names none, the context's checkpoint directory serves, or else a new folder on
+    Hadoop's default file system becomes it. On a cluster that must not be a machine's own disk, which
+    other executors cannot read.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{conf.get('hadoop.tmp.dir')}/sparecast-{uuid.uuid4().hex}")
-        root = folder.getFileSystem(conf).makeQualified(folder).toString()
-        check_shared(root, spark.sparkContext.master)
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if root:
+            context.setCheckpointDir(root)
+        else:
+            conf = context._jsc.hadoopConfiguration()
+            folder = context._jvm.org.apache.hadoop.fs.Path(f"{conf.get('hadoop.tmp.dir')}/sparecast-{uuid.uuid4().hex}")
+            made = folder.getFileSystem(conf).makeQualified(folder).toString()
+            check_shared(made, context.master)
+            context.setCheckpointDir(made)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def check_shared(root: str, master: str) -> None:
