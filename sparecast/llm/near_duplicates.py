@@ -6,6 +6,9 @@ a sparse region these share a short prefix, in a dense one the order itself goes
 groups rows by a signature, and a task gets a stretch of the order, wherever it falls.
 
 Candidates are confirmed on the full sets of shingles. Documents with equal sets are one node.
+
+In a crowded region, the neighbours of a document need not be those that it resembles. There, all
+documents outside the region's largest component are compared with the whole region.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from sparecast.sources.storage import work_root
 TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
 #: Rows back in the order that each row is compared with, and the best of them that are passed on.
 REACH, BEST = 64, 4
+#: Rows on either side of a block of comparisons in a crowded region.
+BLOCK = 512
 #: An estimate may be so far below the threshold: over four times its standard deviation.
 SLACK = 0.18
 #: Tables of so many ids at most are sent to all executors (16 MB); larger ones are joined by a shuffle.
@@ -80,6 +85,12 @@ def _signed(words: int):
     return sign
 
 
+def _unlike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many of the signature values differ between sketches."""
+    x = one ^ two
+    return np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)).sum(axis=-1, dtype=np.int64)
+
+
 #: Columns of pairs, and of the rows at the ends of a stretch.
 FOUND = {"a": "Int64", "b": "Int64", "unlike": "Int64", "tree": "Int64", "label": "object", "id": "Int64",
          "n_shingles": "Int64", "sketch": "object"}
@@ -112,8 +123,7 @@ def _neighbours(most_unlike: int, threshold: float, ends: bool):
                 before = at - back
                 alike = np.minimum(size[at], size[before]) >= threshold * np.maximum(size[at], size[before])
                 at, before = at[alike], before[alike]
-                x = sketch[at] ^ sketch[before]
-                unlike = np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+                unlike = _unlike(sketch[at], sketch[before])
                 near = unlike <= most_unlike
                 found.append(np.stack([at[near], before[near], unlike[near]]))
             if found and (pairs := np.concatenate(found, axis=1)).shape[1]:
@@ -150,27 +160,33 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return pairs.select("a", "b").join(one, "a").join(two, "b").where(100 * both >= share).select("a", "b").checkpoint()
 
 
+def _full_sets(rows: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]})
+
+    return _among(rows, ids, "left_semi").mapInPandas(full_sets, "id long, shingles array<long>").checkpoint()
+
+
+def _most_unlike(threshold: float) -> int:
+    return int((1 - threshold + SLACK) * 0.75 * _HASHES)
+
+
 def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> DataFrame:
     """Confirmed links between nodes that join all that the candidates can join."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     label = F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH})")
     forest = nodes.withColumn("tree", trees).select("tree", label.alias("label"), "id", "n_shingles", "sketch")
-    most_unlike = int((1 - threshold + SLACK) * 0.75 * _HASHES)
     schema = "a long, b long, unlike long, tree int, label binary, id long, n_shingles long, sketch binary"
     order = ["tree", "label", "id"]
     found = (forest.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInPandas(_neighbours(most_unlike, threshold, ends=True), schema).checkpoint())
+             .mapInPandas(_neighbours(_most_unlike(threshold), threshold, ends=True), schema).checkpoint())
     ends = found.where("tree is not null").select("tree", "label", "id", "n_shingles", "sketch").distinct()
-    across = ends.repartition("tree").sortWithinPartitions(*order).mapInPandas(_neighbours(most_unlike, threshold, ends=False), schema)
+    across = ends.repartition("tree").sortWithinPartitions(*order).mapInPandas(_neighbours(_most_unlike(threshold), threshold, ends=False), schema)
     pairs = found.where("a is not null").unionByName(across).groupBy("a", "b").agg(F.min("unlike").alias("unlike")).checkpoint()
 
     nodes_of_pairs = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-
-    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]})
-
-    sets = _among(rows, nodes_of_pairs, "left_semi").mapInPandas(full_sets, "id long, shingles array<long>").checkpoint()
+    sets = _full_sets(rows, nodes_of_pairs, words)
     # First the likeliest partners of each node: they join most of a group, so few other pairs need a look.
     ends = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("with")), F.struct(F.col("b").alias("id"), F.col("a").alias("with"))))
     likely = (pairs.select("unlike", ends.alias("e")).groupBy("e.id", F.pmod(F.xxhash64("e.with"), F.lit(3)).alias("part"))
@@ -185,6 +201,68 @@ def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> D
     return joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(_confirmed(apart, sets, threshold))
 
 
+def _met(most_unlike: int, threshold: float):
+    """Links between the rows of a block that ask and the others, one at most for each two components."""
+    def meet(block: pd.DataFrame) -> pd.DataFrame:
+        ids, size = block["id"].to_numpy(), block["n_shingles"].to_numpy()
+        component = block["component_id"].to_numpy(copy=True)
+        sketch = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+        asks = block["asks"].to_numpy(bool)
+        asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+        near = component[asking][:, None] != component[asked]
+        one, two = size[asking][:, None], size[asked]
+        near &= np.minimum(one, two) >= threshold * np.maximum(one, two)
+        if near.any():
+            near &= _unlike(sketch[asking][:, None], sketch[asked]) <= most_unlike
+        found = []
+        if near.any():
+            known, codes = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)
+            codes = np.split(codes, np.cumsum(size)[:-1])
+            own = np.zeros(len(known), bool)
+            for row in np.flatnonzero(near.any(axis=1)):
+                at, others = asking[row], asked[near[row]]
+                others = others[component[others] != component[at]]
+                if not len(others):
+                    continue
+                own[codes[at]] = True
+                starts = np.cumsum(size[others]) - size[others]
+                both = np.add.reduceat(own[np.concatenate([codes[o] for o in others])], starts, dtype=np.int64)
+                own[codes[at]] = False
+                for other in others[100 * both >= round(threshold * 100) * (size[at] + size[others] - both)]:
+                    if component[other] != component[at]:
+                        found.append((ids[at], ids[other]))
+                        component[component == component[other]] = component[at]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+    return meet
+
+
+def _links_in_crowds(rows: DataFrame, nodes: DataFrame, joined: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The links that neighbours in the forest have missed: where a region has more rows than each of them
+    passes on, those outside its largest component meet all of its rows, in blocks of bounded size."""
+    joined = joined.select(F.col("id").alias("member"), "component_id")
+    placed = (nodes.join(joined, F.col("id") == F.col("member"), "left")
+              .select("id", F.coalesce("component_id", "id").alias("component_id"), "labels", "n_shingles", "sketch"))
+    regions = F.array(*[F.xxhash64(F.lit(tree), F.substring("labels", tree * 2 * DEPTH + 1, 2 * LEAST_DEPTH)) for tree in range(TREES)])
+    placed = placed.withColumn("region", F.explode(regions)).drop("labels")
+    crowds = (placed.groupBy("region", "component_id").agg(F.count("*").alias("n")).groupBy("region")
+              .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component_id")).alias("largest"))
+              .where((F.col("n") > BEST + 1) & (F.col("n") > F.col("largest.n")))
+              .select(F.col("region").alias("crowd"), F.col("largest.component_id").alias("largest"),
+                      F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("down")).checkpoint())
+    crowds = F.broadcast(crowds) if crowds.count() <= BROADCAST_IDS else crowds
+    placed = placed.join(crowds, F.col("region") == F.col("crowd")).checkpoint()
+    sets = _full_sets(rows, placed.select("id").distinct(), words).withColumnRenamed("id", "of")
+
+    def dealt(asks: bool) -> DataFrame:
+        fixed, free = ("down", "across") if asks else ("across", "down")
+        side = placed.where("component_id <> largest") if asks else placed
+        return side.select("region", F.pmod(F.xxhash64("id"), fixed).alias(f"{fixed}_at"), F.explode(F.sequence(F.lit(0).cast("long"), F.col(free) - 1)).alias(f"{free}_at"),
+                           "id", "component_id", "n_shingles", "sketch", F.lit(asks).alias("asks"))
+
+    both = dealt(True).unionByName(dealt(False)).join(sets, F.col("id") == F.col("of")).drop("of")
+    return both.groupBy("region", "down_at", "across_at").applyInPandas(_met(_most_unlike(threshold), threshold), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``id`` (long), ``n_shingles``, ``component_id`` (the smallest id among all
     documents it is linked with, over any number of links, itself included) and ``kept``, whether it
@@ -201,6 +279,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = signed.where("same is not null").groupBy("same").agg(
         F.min("id").alias("id"), *[F.min(c).alias(c) for c in ("n_shingles", "labels", "sketch")]).checkpoint()
     joined = components(_links(rows, nodes, words, threshold))
+    missed = _links_in_crowds(rows, nodes, joined, words, threshold)
+    joined = components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(missed))
     first = nodes.select("same", F.col("id").alias("first_id")).join(joined, F.col("first_id") == F.col("id"), "left").select(
         "same", F.coalesce("component_id", "first_id").alias("component_id"))
     return (signed.select("id", "n_shingles", "same").join(first, "same", "left")

@@ -132,6 +132,18 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_join_copies_that_only_resemble_the_original(spark):
+    rng = np.random.default_rng(8)
+    original = [f"w{i}" for i in range(200)]
+    copies = []
+    for n in range(900):
+        # Shares 180 of 220 words with the original, but with other copies only about 162 of 238.
+        changed = set(rng.choice(200, 20, replace=False).tolist())
+        copies.append(" ".join(f"new{n}-{i}" if i in changed else w for i, w in enumerate(original)))
+    rows = near_duplicates(documents(spark, [*copies, " ".join(original)]), words=1).collect()
+    assert len(rows) == 901 and {r.component_id for r in rows} == {0}
+
+
 def test_mix_meets_targets_and_is_repeatable(spark):
     texts = [*ODD, *[words(i, 5 + i % 50) for i in range(300)]]
     sources = [(None, "a", "b", "tiny")[i % 3 if i != 20 else 3] for i in range(len(texts))]
