@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.llm.text import as_text, id_and_text, plain_words
+from sparecast.llm.text import as_text, free_name, id_and_text, plain_words
+from sparecast.sources.storage import work_root
 
 WINDOW = 10
 MAX_BLOCK_WORDS = 500_000
@@ -137,19 +138,8 @@ def _automata(benchmark: DataFrame, item_col: str, text_col: str, window: int, m
         yield spark.sparkContext.broadcast(PassageAutomaton(((r.item or "", r.text) for r in part.toLocalIterator()), window))
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
-                   max_block_words: int = MAX_BLOCK_WORDS) -> DataFrame:
-    """One row per document id: ``id``, ``n_words``, ``spans`` (first word, word after the last) and
-    ``items``, the ids of test items of which a window of ``window`` words stands in the document;
-    an item of fewer words counts as one window.
-
-    Test items are a query set: they are taken in blocks of bounded size, each of which meets all
-    documents. Null texts have no words; items without words match nothing; an item without an id
-    is reported under the empty string; an empty benchmark gives no hits. With several blocks,
-    rows that repeat a document id come back as one.
-    """
-    rows = id_and_text(docs, id_col, text_col)
+def _hits(rows: DataFrame, automata: list) -> DataFrame:
+    """What all automata together find in rows of ``id`` and ``text``; with several, ids must be unique."""
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, spans array<array<long>>, items array<string>"
 
     def scan_with(automaton):
@@ -163,7 +153,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                 yield pd.DataFrame(out, columns=["n_words", "spans", "items"]).assign(id=batch["id"].values)[["id", "n_words", "spans", "items"]]
         return scan
 
-    parts = [rows.mapInPandas(scan_with(a), schema) for a in _automata(benchmark, item_col, item_text_col, window, max_block_words)]
+    parts = [rows.mapInPandas(scan_with(a), schema) for a in automata]
     if len(parts) == 1:
         return parts[0]
     found = parts[0]
@@ -180,9 +170,40 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
+                   max_block_words: int = MAX_BLOCK_WORDS) -> DataFrame:
+    """One row per document: ``id``, ``n_words``, ``spans`` (first word, word after the last) and
+    ``items``, the ids of test items of which a window of ``window`` words stands in the document;
+    an item of fewer words counts as one window.
+
+    Test items are a query set: they are taken in blocks of bounded size, each of which meets all
+    documents. Null texts have no words; items without words match nothing; an item without an id
+    is reported under the empty string; an empty benchmark gives no hits. Rows with a null or
+    repeated document id stay rows of their own.
+    """
+    rows = id_and_text(docs, id_col, text_col)
+    automata = list(_automata(benchmark, item_col, item_text_col, window, max_block_words))
+    if len(automata) == 1:
+        return _hits(rows, automata)
+    work_root(docs.sparkSession)
+    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    hits = _hits(rows.select(F.col("row").alias("id"), "text"), automata).withColumnRenamed("id", "of")
+    return rows.join(hits, F.col("row") == F.col("of")).select("id", "n_words", "spans", "items")
+
+
 _ORIGINAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
+def _without(text: str, spans: Iterable) -> str:
+    places = [m.span() for m in _ORIGINAL_WORD.finditer(text)]
+    kept, at = [], 0
+    for a, b in spans:
+        kept.append(text[at:places[a][0]])
+        at = places[b - 1][1]
+    return "".join([*kept, text[at:]])
+
+
 def _cut(text: str | None, automaton: PassageAutomaton, max_coverage: float) -> tuple[bool, str | None]:
     total = cut = 0
     while True:
@@ -192,12 +213,7 @@ def _cut(text: str | None, automaton: PassageAutomaton, max_coverage: float) ->
         if not spans:
             return cut <= max_coverage * total, text
         cut += sum(b - a for a, b in spans)
-        places = [m.span() for m in _ORIGINAL_WORD.finditer(as_text(text))]
-        kept, at = [], 0
-        for a, b in spans:
-            kept.append(text[at:places[a][0]])
-            at = places[b - 1][1]
-        text = "".join([*kept, text[at:]])
+        text = _without(as_text(text), spans)
 
 
 def _cleaner(automaton, max_coverage: float):
@@ -208,6 +224,38 @@ def _cleaner(automaton, max_coverage: float):
     return cleaned.asNondeterministic()
 
 
+def _removed_by_all(docs: DataFrame, automata: list, text_col: str, max_coverage: float) -> DataFrame:
+    """Like :func:`_cleaner`, for several automata: each round cuts what all of them have found."""
+    @F.pandas_udf("string")
+    def texts_without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    work_root(docs.sparkSession)
+    names, row = docs.columns, free_name(docs, "row")
+    docs = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    left, rounds = docs.select(F.col(row).alias("id"), F.col(text_col).cast("string").alias("text")), []
+    n_cut = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    while True:
+        hits = _hits(left, automata).where(F.size("spans") > 0).withColumnRenamed("id", "of")
+        left = (left.join(hits, F.col("id") == F.col("of"))
+                .select("id", "n_words", n_cut.alias("n_cut"), texts_without("text", "spans").alias("text")).checkpoint())
+        if left.isEmpty():
+            break
+        rounds.append(left.withColumn("round", F.lit(len(rounds))))
+        left = left.select("id", "text")
+    if not rounds:
+        return docs.select(*names)
+    cut = rounds[0]
+    for later in rounds[1:]:
+        cut = cut.unionByName(later)
+    # The first round has counted the words of the whole text.
+    cut = cut.groupBy("id").agg((F.sum("n_cut") <= max_coverage * F.max("n_words")).alias("keep"), F.max_by("text", "round").alias("text"))
+    done = free_name(docs, "_cleaned")
+    cut = cut.select(F.struct("id", "keep", "text").alias(done))
+    return (docs.join(cut, F.col(row) == F.col(done)["id"], "left").where(F.col(done).isNull() | F.col(done)["keep"])
+            .withColumn(text_col, F.when(F.col(done).isNull(), F.col(text_col)).otherwise(F.col(done)["text"])).select(*names))
+
+
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                     item_text_col: str = "text", window: int = WINDOW, max_coverage: float = 0.5,
                     max_block_words: int = MAX_BLOCK_WORDS) -> DataFrame:
@@ -217,11 +265,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     Texts without a passage, null texts included, stay as they are, and so do all other columns.
     Cutting is repeated until no passage is left, as the words around a cut may form a new one.
     """
-    for automaton in _automata(benchmark, item_col, item_text_col, window, max_block_words):
-        names = docs.columns
-        done = "_cleaned"
-        while done in names:
-            done += "_"
-        docs = (docs.withColumn(done, _cleaner(automaton, max_coverage)(F.col(text_col))).where(F.col(done)["keep"])
-                .withColumn(text_col, F.col(done)["text"]).select(*names))
-    return docs
+    automata = list(_automata(benchmark, item_col, item_text_col, window, max_block_words))
+    if len(automata) > 1:
+        return _removed_by_all(docs, automata, text_col, max_coverage)
+    names, done = docs.columns, free_name(docs, "_cleaned")
+    return (docs.withColumn(done, _cleaner(automata[0], max_coverage)(F.col(text_col))).where(F.col(done)["keep"])
+            .withColumn(text_col, F.col(done)["text"]).select(*names))

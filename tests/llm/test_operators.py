@@ -73,6 +73,19 @@ def test_benchmark_passages_are_reported_alike_in_blocks_and_removed(spark):
     assert len(left) == 10
 
 
+def test_benchmark_in_blocks_judges_and_cuts_documents_as_a_whole(spark):
+    one, two = words(11, 15), words(12, 15)
+    items = spark.createDataFrame([(1, one), (2, two)], "item_id long, text string")
+    first, rest = " ".join(one.split()[:7]), " ".join(one.split()[7:])
+    other = " ".join(f"x{i}" for i in range(40))
+    texts = [f"{one} {other[:30]} {two}", f"{first} {two} {rest} {other}", other, None]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 2, 7))
+    for most in (1000, 4):
+        left = remove_passages(docs, items, max_block_words=most)
+        assert left.columns == docs.columns and sorted(str(r.text).strip() for r in left.collect()) == ["None", other, other]
+        assert sorted(len(r["items"]) for r in benchmark_hits(docs, items, max_block_words=most).collect()) == [0, 0, 1, 2]
+
+
 def test_fingerprints_merge_and_estimate_containment():
     a, b = words(1, 3000, 10_000), words(2, 300, 10_000)
     whole, part = fingerprint.sketch(a + b), fingerprint.sketch(b)
