@@ -38,8 +38,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """As many words as there are, with the sources in the proportions of their weights."""
-    mixed = mix_sources(docs, word_count(F.col("text")), jobs.source_weights(docs), max_repeats=jobs.MIX_REPEATS)
+    """MIX_SHARE times as many words as there are, with the sources in the proportions of their weights."""
+    mixed = mix_sources(docs, word_count(F.col("text")), jobs.source_weights(docs), jobs.MIX_SHARE, jobs.MIX_REPEATS)
     return _with_length(repeated(mixed))
 
 

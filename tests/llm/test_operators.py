@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.llm import chat, fingerprint, toxicity
+import corpus_pipeline
+from sparecast.llm import chat, fingerprint, jobs, toxicity
 from sparecast.llm.components import components
 from sparecast.llm.decontaminate import PassageAutomaton, benchmark_hits, remove_passages
 from sparecast.llm.licenses import license_notices
@@ -176,6 +177,12 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     assert mix_sources(documents(spark, []), word_count(F.col("text")), weights).count() == 0
 
 
+def test_pipeline_mixes_as_many_words_as_the_mix_alone(spark):
+    docs = documents(spark, [words(i, 50) for i in range(40)], ["a", "b"] * 20)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == pytest.approx(jobs.MIX_SHARE * 40 * 50, abs=2)
+
+
 def test_token_records_hold_what_the_tokenizer_gives(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
