@@ -1,6 +1,6 @@
 """Finds candidate secrets in texts and sorts out false positives with a random forest.
 
-Candidates are long runs of characters with a digit. The forest looks at their length, at the
+Candidates are long runs of characters with a digit, and whatever is assigned to a password, key or token. The forest looks at their length, at the
 changes between kinds of characters, at how much of them dictionary words cover, at the path and at
 the neighbouring words, and learns from findings that people have labelled. Everything is done with
 DataFrame functions and Spark's own forest, inside the JVM.
@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}+"
 #: Characters before and after a candidate that are kept for the neighbouring words.
 CONTEXT = 40
 
@@ -24,6 +23,11 @@ DICTIONARY = ("access", "account", "admin", "build", "change", "client", "config
               "file", "image", "index", "insert", "name", "page", "password", "placeholder", "release", "replace", "sample",
               "secret", "server", "test", "token", "user", "value", "version", "your")
 SECRET_WORDS = "api|auth|bearer|credential|key|pass|passwd|password|private|pwd|secret|token"
+#: What a name with a secret word is set to, of any kind and from 4 characters on, or a long run with a digit. A
+#: name ends at its "="; only padding at the end of a run belongs to it. The short look back spares most places the long one.
+CANDIDATE = (r"""(?<=[=:>]\s{0,3}["'`]?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[_-][A-Za-z0-9_-]{0,20})?["'`]?\s{0,3}[=:>]{1,2}\s{0,3}["'`]?)"""
+             r"""(?![=:>])[^\s"'`]{3,}[^\s"'`,;.)]"""
+             r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}(?![A-Za-z0-9_+/=-])")
 OTHER_WORDS = "card|checksum|commit|digest|guid|hash|id|md5|order|phone|revision|sha|sha1|sha256|uuid"
 TEST_PATHS = "demo|doc|docs|example|examples|fixture|fixtures|mock|sample|spec|test|tests"
 

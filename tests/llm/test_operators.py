@@ -250,6 +250,14 @@ def test_secret_filter_uses_context(spark):
     assert scores.keys() == {0, 1} and scores[0] > 0.8 and scores[1] < 0.2
 
 
+def test_assigned_secrets_are_candidates_with_their_names_as_context(spark):
+    code = hashlib.sha1(b"made up").hexdigest()
+    # All passwords and keys are made up for this test.
+    texts = ['password = "tr0ub4dor3x"', f"API_KEY={code} x", "db_password: correcthorse, y", f"see {code}== z", "a plain text = nothing", *ODD]
+    found = {r.id: (r.before, r.finding) for r in candidates(documents(spark, texts)).collect()}
+    assert found == {0: ('password = "', "tr0ub4dor3x"), 1: ("API_KEY=", code), 2: ("db_password: ", "correcthorse"), 3: ("see ", f"{code}==")}
+
+
 def test_quality_separates_junk(spark):
     texts = [words(i, 60) if i % 3 else "### $$$ " * 40 for i in range(240)] + ODD
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)], "doc_id long, quality int")
