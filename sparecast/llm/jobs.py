@@ -16,6 +16,8 @@ from sparecast.llm.mixing import mix_sources, word_count
 from sparecast.llm.near_duplicates import near_duplicates
 from sparecast.llm.quality import cotrained_quality
 from sparecast.llm.records import read_token_records, write_token_records
+from sparecast.llm.repeated_passages import repeated_passages
+from sparecast.llm.whitening import whitened
 from sparecast.sources.storage import new_work_dir
 
 #: Licences whose exact notices are counted apart from the altered ones.
@@ -107,3 +109,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
     scored = cotrained_quality(table(spark, data_dir, "documents"), labels)
     return scored.withColumnRenamed("id", "doc_id").withColumn("kept", F.col("score") >= GOOD_FROM)
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that also stand elsewhere."""
+    found = repeated_passages(table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select(F.col("id").alias("doc_id"), "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its first eight components, scaled to unit variance; a row for each of them."""
+    rows = whitened(table(spark, data_dir, "embeddings"))
+    return rows.select(F.col("id").alias("vec_id"), "n", F.col("deviation").cast("long").alias("deviation"), "explained", "identity_error",
+                       F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
