@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.operators.cleaning import clean_rows, invalid_rows
-from sparecast.plans import accuracy, backtest, forecast, history, monthly, panel, publish, regression
+from sparecast.plans import accuracy, backtest, forecast, history, monthly, panel, publish, regression, stored_models
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history, read_history
 
 RUN_DATE = dt.date(2024, 3, 15)
+#: Cutoff of the stored models that a later run forecasts from.
+MODELS_FROM = dt.date(2024, 1, 1)
 FETCH_PARTS = ["736036300AB", "123456789L", "000000000"]
 
 
@@ -66,6 +68,23 @@ def daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_forecasts(demand(spark, data_dir), run_date=RUN_DATE)
 
 
+def stored_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and stores the models of a quarter ago, then forecasts from the stored table and today's demand."""
+    lines = demand(spark, data_dir)
+    models = stored_models.store_models(lines, storage.new_work_dir(spark, "models"), MODELS_FROM)
+    return stored_models.forecast_from_models(lines, models, RUN_DATE)
+
+
+def refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much accuracy models lose from month to month if they are not fitted anew."""
+    return stored_models.refit_backtest(demand(spark, data_dir), RUN_DATE)
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forecast of each series has changed since last month's run."""
+    return stored_models.forecast_revisions(demand(spark, data_dir), RUN_DATE)
+
+
 def forecast_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series cap: three sample standard deviations of the monthly history totals."""
     return forecast.forecast_caps(demand(spark, data_dir), run_date=RUN_DATE)

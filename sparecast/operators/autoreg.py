@@ -215,6 +215,39 @@ def forecast_under_settings(series: DataFrame, start: dt.date, end: dt.date, lag
                                      alphas=[float(a) for a in alphas], steps=int(steps)), schema)
 
 
+def _month_batches(batches: Iterator[pa.RecordBatch], points_col: str, months: Sequence[tuple[int, int]], lags: int, alpha: float,
+                   floor: float) -> Iterator[pa.RecordBatch]:
+    n_days = months[-1][0]
+    for batch in batches:
+        keep = [name for name in batch.schema.names if name != points_col]
+        for lo in range(0, batch.num_rows, CHUNK):
+            chunk = batch.slice(lo, CHUNK)
+            values = densify(chunk.column(points_col), n_days + months[-1][1])
+            stored, sums = None, np.empty((2, chunk.num_rows, len(months)))
+            for at, (cut, days) in enumerate(months):
+                refit = ridge_autoregression(values[:, :cut], lags, alpha)
+                stored = stored or refit
+                for which, model in enumerate((stored, refit)):
+                    raw = roll_forward(*model, values[:, cut - lags:cut], days)
+                    sums[which, :, at] = np.where(raw < floor, 0.0, raw).sum(axis=1)
+            yield pa.RecordBatch.from_arrays([chunk.column(name) for name in keep] + [_list_array(s) for s in sums],
+                                             names=[*keep, "stored", "refit"])
+
+
+def forecast_month_by_month(series: DataFrame, months: Sequence[tuple[int, int]], lags: int = 24, alpha: float = 1.0, floor: float = 0.1,
+                            points: str = "points") -> DataFrame:
+    """Sums of the daily forecasts of each of ``months``, given as (first day, number of days) on the calendar
+    of ``series_arrays`` output: ``stored`` by the model fitted before the first of them, ``refit`` by
+    one fitted before each. Both start from the days just before the month. Daily forecasts below
+    ``floor`` count as 0. Every other column except ``points`` stays."""
+    if months[0][0] <= lags:
+        raise ValueError(f"{months[0][0]} days are too few for {lags} lags")
+    schema = T.StructType([f for f in series.schema.fields if f.name != points]
+                          + [T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("stored", "refit")])
+    return series.mapInArrow(partial(_month_batches, points_col=points, months=list(months), lags=int(lags), alpha=float(alpha),
+                                     floor=float(floor)), schema)
+
+
 def _forecast_batches(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo in range(0, batch.num_rows, CHUNK):

@@ -88,6 +88,15 @@ def forecast_months(fc: DataFrame, cutoff: dt.date, steps: int, floor: float = 0
                 for i, (y, m, _, _) in enumerate(months)]
 
 
+def forecast_arrays(fc: DataFrame, cutoff: dt.date, steps: int, digits: int = 2, **settings) -> DataFrame:
+    """Adds ``months``, the forecast months of each series as structs of year, month and rounded value.
+    ``settings`` are those of ``forecast_months``."""
+    fc, months = forecast_months(fc, cutoff, steps, **settings)
+    return fc.withColumn("months", F.array(*[
+        F.struct(F.lit(y).cast("int").alias("year"), F.lit(m).cast("int").alias("month"), round_half_even(v, digits).alias("value"))
+        for y, m, v in months]))
+
+
 def _month_row(year: int, month: int, value: Column, kind: str, digits: int | None) -> Column:
     v = round_half_even(value, digits) if digits is not None else value
     return F.struct(F.lit(year).cast("int").alias("year"), F.lit(month).cast("int").alias("month"),
