@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.operators.cleaning import clean_rows, invalid_rows
-from sparecast.plans import accuracy, backtest, forecast, history, monthly, panel, publish, regression, stored_models
+from sparecast.plans import accuracy, backtest, forecast, history, launches, monthly, panel, publish, regression, stored_models
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history, read_history
 
 RUN_DATE = dt.date(2024, 3, 15)
+#: Last month of which all demand lines are there.
+LAST_MONTH = dt.date(2024, 3, 1)
 #: Cutoff of the stored models that a later run forecasts from.
 MODELS_FROM = dt.date(2024, 1, 1)
 FETCH_PARTS = ["736036300AB", "123456789L", "000000000"]
@@ -283,6 +285,11 @@ def _launch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _table(spark, data_dir, "launch_actuals"), _table(spark, data_dir, "rival_forecasts")
 
 
+def recovered_launch_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated launch months beside what the demand lines add up to, which fills the missing ones."""
+    return launches.recovered_actuals(_table(spark, data_dir, "launch_actuals"), _table(spark, data_dir, "launch_demand"), LAST_MONTH)
+
+
 def accuracy_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.accuracy_imputed(*_launch(spark, data_dir))
 

@@ -55,16 +55,23 @@ def scored_pairs_observed(actuals: DataFrame, forecasts: DataFrame, keys: Sequen
     return score_pairs(pairs)
 
 
+def _every_month(summary: DataFrame) -> DataFrame:
+    """A row for each month that can be scored (2 to 6), also where no pair was."""
+    months = summary.sparkSession.range(2, 7, numPartitions=1).select(F.col("id").cast("int").alias("month"))
+    counted = [c for c in SUMMARY_COLUMNS if c not in ("month", "mape")]
+    return months.join(summary, "month", "left").select(*SUMMARY_COLUMNS).fillna(0, subset=counted)
+
+
 def accuracy_imputed(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """MAPE and error-band shares per launch month; zero actuals counted only when matched."""
     scored = scored_pairs_imputed(actuals, forecasts, keys)
     zero = F.col("matched") & (F.col("actual") == 0)
-    return accuracy_summary(scored, ["month"], zero_actual=zero).select(*SUMMARY_COLUMNS)
+    return _every_month(accuracy_summary(scored, ["month"], zero_actual=zero))
 
 
 def accuracy_observed(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """MAPE and error-band shares per launch month over observed actuals."""
-    return accuracy_summary(scored_pairs_observed(actuals, forecasts, keys), ["month"]).select(*SUMMARY_COLUMNS)
+    return _every_month(accuracy_summary(scored_pairs_observed(actuals, forecasts, keys), ["month"]))
 
 
 def accuracy_by_location(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -185,7 +192,7 @@ def _summary_sql(scored_sql: str, zero_condition: str) -> str:
 SELECT CAST(month AS INTEGER) AS month, count(error) AS n_scored, avg(error) AS mape,
        count(*) FILTER (WHERE {zero_condition}) AS n_zero_actual,
        {shares}
-FROM scored GROUP BY month
+FROM (SELECT unnest([2, 3, 4, 5, 6]) AS month) LEFT JOIN scored USING (month) GROUP BY month
 """
 
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["demand_history", "monthly_demand", "launch_actuals", "rival_forecasts", "panel_daily"]
+TABLES = ["demand_history", "monthly_demand", "launch_actuals", "rival_forecasts", "panel_daily", "launch_demand"]
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

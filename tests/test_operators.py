@@ -172,3 +172,12 @@ def test_random_split_is_stable_and_near_share(spark):
     n = df.count()
     share = one.where("split = 'test'").count() / n
     assert abs(share - 0.2) <= 3 * math.sqrt(0.16 / n) + 1 / n
+
+
+def test_accuracy_has_a_row_for_months_without_any_actual(spark):
+    months = ", ".join(f"m{i} double" for i in range(1, 7))
+    a = spark.createDataFrame([("P1", "W1", "new", 1.0, 2.0, None, None, None, None)], f"part_id string, location_id string, lifecycle string, {months}")
+    f = spark.createDataFrame([("P1", "W1", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)], f"part_id string, location_id string, {months}")
+    found = accuracy.accuracy_observed(a, f).sort("month").collect()
+    assert [(r.month, r.n_scored, r.mape, r.share_50_100) for r in found] == [(2, 1, 0.5, 1.0), *[(k, 0, None, 0.0) for k in range(3, 7)]]
+    assert [tuple(r)[:3] for r in accuracy.accuracy_imputed(a.limit(0), f).sort("month").collect()] == [(k, 0, None) for k in range(2, 7)]

@@ -3,7 +3,7 @@
 import pytest
 
 from sparecast import jobs
-from sparecast.plans import accuracy, history, monthly, panel
+from sparecast.plans import accuracy, history, launches, monthly, panel
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "accuracy_observed": (jobs.accuracy_observed, accuracy.ACCURACY_OBSERVED_SQL),
     "accuracy_by_location": (jobs.accuracy_by_location, accuracy.ACCURACY_BY_LOCATION_SQL),
     "accuracy_by_cohort": (jobs.accuracy_by_cohort, accuracy.ACCURACY_BY_COHORT_SQL),
+    "recovered_launch_actuals": (jobs.recovered_launch_actuals, launches.RECOVERED_ACTUALS_SQL),
     "fraction_split": (jobs.fraction_split, panel.FRACTION_SPLIT_SQL),
     "minmax_scaled_panel": (jobs.minmax_scaled_panel, panel.MINMAX_SCALED_PANEL_SQL),
     "sequence_samples": (jobs.sequence_samples, panel.SEQUENCE_SAMPLES_SQL),
