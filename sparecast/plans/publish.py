@@ -7,7 +7,7 @@ pushed into the scan), forecast with ``demand_forecast`` and store the six resul
 from __future__ import annotations
 
 import datetime as dt
-import json
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,12 @@ from sparecast.plans.forecast import demand_forecast, resolve_cutoff
 from sparecast.sources import storage
 from sparecast.sources.demand import SERIES_KEYS, history_filter
 from sparecast.sources.results import (
-    append_batch, begin_run, completed_batches, last_run, read_results, replace_results, upsert_series, write_bucketed,
+    append_batches, bucket_states, overwrite_partitions, read_batches, read_results, replace_results, series_bucket, upsert_series,
 )
 
 START_KEY = 20220101
-#: Stored input of a run of batches.
-STAGED = "part_id string, location_id string, stream_id string, date_key int, qty double, forecast_flag string, batch int"
+#: Stored input of runs of batches.
+STAGED = "part_id string, location_id string, stream_id string, date_key int, qty double, forecast_flag string, run string, batch int"
 
 
 def scanned(history: DataFrame, after: int = START_KEY, parts: Sequence[str] | None = None) -> DataFrame:
@@ -44,7 +44,15 @@ def publish_forecast(history: DataFrame, target: str, run_date="2024-03-15", fal
     """Full refresh: computes every row, then replaces the results table at ``target``.
     If the write fails the rows are saved as UTF-8 CSV at ``fallback_path`` and the error
     is raised. Returns the table as written."""
-    return replace_results(forecast_rows(history, run_date, after), target, fallback_path)
+    return replace_results(forecast_rows(history, run_date, after), target, fallback_path, cutoff=resolve_cutoff(run_date))
+
+
+def daily_lines(history: DataFrame, after: int = START_KEY, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The scanned valid lines added up per series and day: at most one row for each, however many lines a hot
+    part has, and the same forecast as from the lines themselves."""
+    valid = forecastable(scanned(history, after), keys)
+    return (valid.groupBy(*keys, "date_key").agg(F.sum(missing_as_zero("qty")).alias("qty"))
+            .withColumn("forecast_flag", F.lit("Y")))
 
 
 def part_batches(history: DataFrame, batch_size: int = 200) -> DataFrame:
@@ -56,77 +64,61 @@ def part_batches(history: DataFrame, batch_size: int = 200) -> DataFrame:
 
 
 def append_forecast_batches(history: DataFrame, target: str, run_date="2024-03-15", batch_size: int = 200,
-                            after: int = START_KEY) -> DataFrame:
-    """Forecasts the parts batch after batch and appends each batch's rows to ``target``.
-
-    A run first reduces the scanned valid lines to daily sums (one map-side combined shuffle,
-    at most one row per series and day however many lines a hot part has) and stores them
-    partitioned by batch; summed lines give the same forecast as the lines themselves. Then it
-    empties the table and commits one batch after the other. If it stops, the next call with the
-    same settings goes on with the stored input, so parts that arrived meanwhile move no part to
-    another batch; they are forecast by the next run. A call after a finished run begins a new one.
+                            after: int = START_KEY, at_once: int = 1000) -> DataFrame:
+    """Forecasts the parts batch after batch and appends each batch's rows to ``target``; returns the table.
+
+    A run first stores its daily lines, partitioned by batch, in a folder ``_input`` of the table, which
+    readers skip. Then Spark jobs forecast ``at_once`` batches each, and every batch becomes a partition of
+    the table. If the run stops, the next call with the same settings goes on with the batches that
+    have no partition yet and with the stored input, so parts that arrived meanwhile move no part to another
+    batch; they are forecast by the next run. A call after a finished run begins a new one, whose rows
+    replace those of the last for readers.
     """
     spark = history.sparkSession
-    settings = {"cutoff": str(resolve_cutoff(run_date)), "batch_size": batch_size, "after": after}
-    run, own = last_run(spark, target), None
-    if run is None or run["settings"] != settings or len(completed_batches(spark, target)) >= run["batches"]:
-        own = storage.new_work_dir(spark, "batches-input")
-        batches = part_batches(history, batch_size)
-        valid = forecastable(scanned(history, after), SERIES_KEYS)
-        daily = valid.groupBy(*SERIES_KEYS, "date_key").agg(F.sum(missing_as_zero("qty")).alias("qty"))
-        daily.withColumn("forecast_flag", F.lit("Y")).join(batches, on="part_id", how="inner").write.partitionBy("batch").parquet(own)
-        last = batches.agg(F.max("batch")).first()[0]
-        begin_run(spark, target, settings, own, 0 if last is None else last + 1)
-        run = last_run(spark, target)
-    staged = spark.read.schema(STAGED).parquet(run["staged"])
-    for b in sorted(set(range(run["batches"])) - completed_batches(spark, target)):
-        append_batch(forecast_rows(staged.where(F.col("batch") == b).drop("batch"), run_date, after), target, b)
-    if own:
-        storage.remove_own(spark, own)
-    return read_results(spark, target)
-
-
-def _run_log(target: str) -> str:
-    return f"{target}/_runs"
-
-
-def last_refresh(spark: SparkSession, target: str) -> tuple[dt.datetime, str | None] | None:
-    """``loaded_at`` bound and cutoff of the last completed run recorded in the table's run log."""
-    names = sorted(n for n in storage.list_names(spark, _run_log(target)) if n.startswith("run-") and not n.endswith(".tmp"))
-    if not names:
-        return None
-    run = json.loads(storage.read_text(spark, f"{_run_log(target)}/{names[-1]}"))
-    return dt.datetime.fromisoformat(run["loaded_before"]), run.get("cutoff")
-
-
-def _record_run(spark: SparkSession, target: str, loaded_before: dt.datetime, cutoff: str) -> None:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    storage.write_text(spark, f"{_run_log(target)}/run-{stamp}",
-                       json.dumps({"loaded_before": loaded_before.isoformat(), "cutoff": cutoff}))
+    settings = f"{resolve_cutoff(run_date)}-{batch_size}-{after}"
+    lines = f"{target.rstrip('/')}/_input"
+    run, pending = _open_batches(spark, lines, target)
+    if not pending or not run.endswith(settings):
+        run = f"{time.time_ns():020d}-{settings}"
+        daily = daily_lines(history, after).join(part_batches(history, batch_size), "part_id")
+        overwrite_partitions(daily.withColumn("run", F.lit(run)), lines, ["run", "batch"])
+        run, pending = _open_batches(spark, lines, target)
+    staged = spark.read.schema(STAGED).parquet(lines).where(F.col("run") == F.lit(run))
+    for at in range(0, len(pending), at_once):
+        some = staged.where(F.col("batch").isin(pending[at:at + at_once]))
+        rows = demand_forecast(scanned(some, after), run_date=run_date, keys=[*SERIES_KEYS, "batch"])
+        append_batches(rows.withColumn("run", F.lit(run)), target)
+    return read_batches(spark, target, run).drop("batch")
+
+
+def _open_batches(spark: SparkSession, lines: str, target: str) -> tuple[str, list[int]]:
+    """The last run with stored input and its batches without a partition in the table."""
+    runs = [n for n in storage.list_names(spark, lines) if n.startswith("run=")]
+    if not runs:
+        return "", []
+    numbers = [{int(n.removeprefix("batch=")) for n in storage.list_names(spark, f"{folder}/{max(runs)}") if n.startswith("batch=")}
+               for folder in (lines, target)]
+    return max(runs).removeprefix("run="), sorted(numbers[0] - numbers[1])
 
 
 def refresh_forecast(history: DataFrame, target: str, loaded_before: dt.datetime, run_date="2024-03-15",
-                     keys: Sequence[str] = SERIES_KEYS, after: int = START_KEY, buckets: int = 64) -> DataFrame:
-    """One run of the incremental refresh over the rows loaded before ``loaded_before``.
-
-    The first run writes every series, and so does a run whose cutoff differs from the last one's,
-    as all series then have other forecast months. Any other run finds the series with scanned valid rows
-    loaded since the last run's bound (new, late or repeated lines), forecasts only those
-    and upserts them; untouched series keep their rows. The bound is recorded only after
-    the table is written, so a stopped run is simply repeated.
+                     keys: Sequence[str] = SERIES_KEYS, after: int = START_KEY) -> DataFrame:
+    """One run of the incremental refresh over the lines loaded before ``loaded_before``; returns the table.
+
+    The first run writes every series. Each bucket of series remembers the bound and the cutoff that it was
+    written with. A later run forecasts the series with scanned valid lines (new, late or repeated ones)
+    loaded since their bucket's bound, and every series of a bucket with another cutoff, as its forecast
+    months are others. Series without such lines keep their rows. A run that stopped is repeated:
+    buckets that it had finished then have nothing new.
     """
-    spark = history.sparkSession
+    cutoff = resolve_cutoff(run_date)
     seen = history.where(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz"))
-    last, cutoff = last_refresh(spark, target), str(resolve_cutoff(run_date))
-    if last is None or last[1] != cutoff:
-        out = write_bucketed(forecast_rows(seen, run_date, after), target, keys, buckets)
-    else:
-        fresh = forecastable(scanned(seen, after), keys).where(F.col("loaded_at") >= F.lit(last[0]).cast("timestamp_ntz"))
-        changed = fresh.select(*keys).distinct()
-        # Daily sums first: a hot series then crosses the join with one row a day.
-        daily = (forecastable(scanned(seen, after), keys).groupBy(*keys, "date_key")
-                 .agg(F.sum(missing_as_zero("qty")).alias("qty")).withColumn("forecast_flag", F.lit("Y")))
-        affected = daily.join(changed, on=list(keys), how="left_semi")
-        out = upsert_series(forecast_rows(affected, run_date, after), changed, target, keys, buckets)
-    _record_run(spark, target, loaded_before, cutoff)
-    return out
+    states = bucket_states(history.sparkSession, target)
+    n = states.count()
+    if not n:
+        return replace_results(forecast_rows(seen, run_date, after), target, keys=keys, cutoff=cutoff, loaded_before=loaded_before)
+    lines = forecastable(scanned(seen, after), keys).select(*keys, "loaded_at").groupBy(*keys).agg(F.max("loaded_at").alias("last_loaded"))
+    news = F.col("loaded_before").isNull() | (F.col("last_loaded") >= F.col("loaded_before")) | ~F.col("cutoff").eqNullSafe(F.lit(cutoff))
+    changed = lines.withColumn("bucket", series_bucket(n, keys)).join(states, "bucket").where(news).select(*keys)
+    affected = daily_lines(seen, after, keys).join(changed, list(keys), "left_semi")
+    return upsert_series(forecast_rows(affected, run_date, after), changed, target, keys, cutoff, loaded_before)

@@ -1,26 +1,21 @@
-"""The forecast results table: full replace, per-batch append and per-series upsert.
+"""The forecast results table: Parquet, partitioned, and replaced partition by partition.
 
-A results table is a folder the library owns. Every write puts its rows into a new data
-folder inside it and then records a commit marker under ``_commits``; nothing is ever
-overwritten or deleted. The current content is resolved from the commit log:
+Every write first stores its rows in the work area, so they are computed once and complete before the
+table is touched. Then Spark overwrites just the partitions that the rows belong to. Writing the same
+rows again leaves one copy, so a run that stopped is simply repeated.
 
-* ``replace`` -- the folder of the latest replace is the whole table;
-* ``run``     -- a run of batches begins with an empty table;
-* ``batch``   -- per batch number, the folder of its latest commit (a repeated batch
-  supersedes its earlier rows, so reruns never duplicate);
-* ``bucketed`` / ``upsert`` -- a full table partitioned by series bucket, then per bucket the
-  folder of the latest commit that rewrote it.
+* A table of series has a partition for each ``bucket`` of series. Each bucket also holds one row without
+  a series: it keeps the cutoff and the ``loaded_before`` bound of the run that wrote the bucket, and
+  makes sure that a bucket is replaced even where the new run has no series for it.
+* A table of batches has a partition for each ``run`` and ``batch`` of parts.
 
-A write that stops before its marker leaves an uncommitted folder that no reader sees, so a
-rerun leaves exactly one current copy. Database targets use JDBC with batched inserts.
+Database targets use JDBC with batched inserts.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,99 +24,117 @@ from sparecast.sources import storage
 from sparecast.sources.csv import write_csv
 from sparecast.sources.demand import RESULT_COLUMNS, RESULT_SCHEMA, SERIES_KEYS
 
+#: A new table gets as many buckets as make about so many rows each (30,000 series of 33 months).
+BUCKET_ROWS = 1_000_000
 
-def _new_data_dir(target: str) -> str:
-    return f"{target.rstrip('/')}/data/{uuid.uuid4().hex}"
+_RESULTS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RESULT_SCHEMA)
+SERIES_TABLE = f"{_RESULTS}, cutoff date, loaded_before timestamp_ntz, bucket int"
+BATCH_TABLE = f"{_RESULTS}, run string, batch int"
 
 
-def _commit(spark: SparkSession, target: str, record: dict) -> None:
-    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    storage.write_text(spark, f"{target.rstrip('/')}/_commits/{name}", json.dumps(record))
+def series_bucket(buckets: int, keys: Sequence[str] = SERIES_KEYS):
+    """Bucket of a series: a stable hash of its keys."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def commits(spark: SparkSession, target: str) -> list[dict]:
-    """The commit records of a table in commit order."""
-    folder = f"{target.rstrip('/')}/_commits"
-    names = sorted(n for n in storage.list_names(spark, folder) if not n.endswith(".tmp"))
-    return [json.loads(storage.read_text(spark, f"{folder}/{n}")) for n in names]
+def stage(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Stores ``rows`` in a new folder of the work area; returns the stored rows and the folder."""
+    path = storage.new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
 
 
-def read_results(spark: SparkSession, target: str) -> DataFrame:
-    """The current six-column content of a results table."""
-    whole, batches, base, bucket_src = None, {}, None, {}
-    bucketed = RESULT_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", bucket int"
-    for c in commits(spark, target):
-        if c["kind"] == "replace":
-            whole, batches, base, bucket_src = c["path"], {}, None, {}
-        elif c["kind"] == "run":
-            whole, batches, base, bucket_src = None, {}, None, {}
-        elif c["kind"] == "batch":
-            batches[c["batch"]] = c["path"]
-        elif c["kind"] == "bucketed":
-            whole, batches, base, bucket_src = None, {}, c["path"], {}
-        elif c["kind"] == "upsert":
-            bucket_src.update({b: c["path"] for b in c["buckets"]})
-    parts = []
-    if whole is not None:
-        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(whole))
-    if batches:
-        parts.append(spark.read.schema(RESULT_SCHEMA).parquet(*[p for _, p in sorted(batches.items())]))
-    if base is not None:
-        old = spark.read.schema(bucketed).parquet(base)
-        parts.append(old.where(~F.col("bucket").isin(list(bucket_src))) if bucket_src else old)
-        by_path: dict[str, list[int]] = {}
-        for b, p in bucket_src.items():
-            by_path.setdefault(p, []).append(b)
-        parts += [spark.read.schema(bucketed).parquet(p).where(F.col("bucket").isin(bs)) for p, bs in by_path.items()]
-    if not parts:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    out = parts[0].select(*RESULT_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*RESULT_COLUMNS))
-    return out
-
-
-def write_with_fallback(rows: DataFrame, write, fallback_path: str | None) -> None:
-    """Runs ``write(rows)``; if it fails, saves the rows as UTF-8 CSV at ``fallback_path``
-    and re-raises."""
+def write_stored(staged: DataFrame, write: Callable[[DataFrame], None], fallback_path: str | None) -> None:
+    """Runs ``write`` on stored rows. If it fails, the rows are exported as UTF-8 CSV to
+    ``fallback_path`` and the error is raised; nothing is computed again."""
     try:
-        write(rows)
-    except Exception:
+        write(staged)
+    except Exception as failed:
         if fallback_path is not None:
-            write_csv(rows, fallback_path, encoding="utf-8", mode="error")
+            try:
+                write_csv(staged.where("part_id is not null").select(*RESULT_COLUMNS), fallback_path, encoding="utf-8", mode="error")
+            except Exception as also:
+                failed.add_note(f"the rows could not be saved at {fallback_path} either: {also}")
         raise
 
 
-def replace_results(df: DataFrame, target: str, fallback_path: str | None = None) -> DataFrame:
-    """Replaces the whole content of the table at ``target`` with ``df`` (six columns). All
-    rows are written before the commit makes them current."""
+def overwrite_partitions(rows: DataFrame, target: str, by: Sequence[str]) -> None:
+    """Replaces the partitions of ``target`` that ``rows`` belong to; others stay as they are."""
+    rows.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(target)
+
+
+def _stored(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    if not storage.exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_results(spark: SparkSession, target: str) -> DataFrame:
+    """The six result columns of a table of series."""
+    return _stored(spark, target, SERIES_TABLE).where("part_id is not null").select(*RESULT_COLUMNS)
+
+
+def bucket_states(spark: SparkSession, target: str) -> DataFrame:
+    """``bucket``, ``cutoff`` and ``loaded_before`` of the run that last wrote each bucket of a table; no rows
+    where there is no table yet."""
+    return _stored(spark, target, SERIES_TABLE).where("part_id is null").select("bucket", "cutoff", "loaded_before")
+
+
+def _with_states(rows: DataFrame, buckets: DataFrame, n: int, keys: Sequence[str], cutoff: dt.date | None, loaded_before: dt.datetime | None) -> DataFrame:
+    at = {"cutoff": F.lit(cutoff).cast("date"), "loaded_before": F.lit(loaded_before).cast("timestamp_ntz")}
+    rows = rows.select(*RESULT_COLUMNS).withColumns({**at, "bucket": series_bucket(n, keys)})
+    return rows.unionByName(buckets.select("bucket").withColumns(at), allowMissingColumns=True)
+
+
+def replace_results(df: DataFrame, target: str, fallback_path: str | None = None, keys: Sequence[str] = SERIES_KEYS, cutoff: dt.date | None = None,
+                    loaded_before: dt.datetime | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Replaces the whole content of the table at ``target`` with ``df`` (six columns) and returns it. A
+    table keeps the number of buckets it began with."""
     spark = df.sparkSession
-    data = _new_data_dir(target)
-    write_with_fallback(df.select(*RESULT_COLUMNS), lambda r: r.write.parquet(data), fallback_path)
-    _commit(spark, target, {"kind": "replace", "path": data})
+    staged, path = stage(df.select(*RESULT_COLUMNS), "results")
+
+    def write(rows: DataFrame) -> None:
+        n = bucket_states(spark, target).count() or -(-rows.count() // bucket_rows) or 1
+        buckets = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
+        overwrite_partitions(_with_states(rows, buckets, n, keys, cutoff, loaded_before), target, ["bucket"])
+
+    write_stored(staged, write, fallback_path)
+    storage.remove_own(spark, path)
     return read_results(spark, target)
 
 
-def _materialise(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
-    path = storage.new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path), path
+def upsert_series(new_rows: DataFrame, changed: DataFrame, target: str, keys: Sequence[str] = SERIES_KEYS, cutoff: dt.date | None = None,
+                  loaded_before: dt.datetime | None = None) -> DataFrame:
+    """Replaces all rows of the ``changed`` series (one row per series key) by ``new_rows`` and returns the table.
+
+    Only buckets that hold a changed series are written again, with their other series as they were.
+    """
+    spark = new_rows.sparkSession
+    n = bucket_states(spark, target).count()
+    changed = changed.select(*keys).distinct().withColumn("bucket", series_bucket(n, keys))
+    hit = changed.select("bucket").distinct()
+    table = _stored(spark, target, SERIES_TABLE).where("part_id is not null")
+    kept = table.join(hit, "bucket", "left_semi").join(changed.select(*keys), list(keys), "left_anti")
+    rows = kept.select(*RESULT_COLUMNS).unionByName(new_rows.select(*RESULT_COLUMNS))
+    # Stored first: a table can't be read and overwritten at once.
+    staged, path = stage(_with_states(rows, hit, n, keys, cutoff, loaded_before), "upsert")
+    overwrite_partitions(staged, target, ["bucket"])
+    storage.remove_own(spark, path)
+    return read_results(spark, target)
 
 
 def replace_results_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
                          batch_size: int = 10_000, fallback_path: str | None = None) -> None:
     """Empties the database table and loads ``df`` into it with batched inserts. The rows are
-    materialised first, so the table is only truncated once all rows exist."""
-    spark = df.sparkSession
-    rows, staging = _materialise(df.select(*RESULT_COLUMNS), "replace-jdbc")
+    stored first, so the table is only truncated once all rows exist."""
+    staged, path = stage(df.select(*RESULT_COLUMNS), "replace-jdbc")
 
     def write(r: DataFrame) -> None:
         (r.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
          .option("truncate", True).option("batchsize", batch_size).options(**(properties or {})).save())
 
-    write_with_fallback(rows, write, fallback_path)
-    storage.remove_own(spark, staging)
+    write_stored(staged, write, fallback_path)
+    storage.remove_own(df.sparkSession, path)
 
 
 def append_results_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -131,65 +144,15 @@ def append_results_jdbc(df: DataFrame, url: str, table: str, properties: dict |
      .option("dbtable", table).option("batchsize", batch_size).options(**(properties or {})).save())
 
 
-def begin_run(spark: SparkSession, target: str, settings: dict, staged: str, batches: int) -> None:
-    """Begins a run of ``batches`` batches over the input stored at ``staged``."""
-    _commit(spark, target, {"kind": "run", "settings": settings, "staged": staged, "batches": batches})
-
-
-def last_run(spark: SparkSession, target: str) -> dict | None:
-    """The record of the latest run of batches, None where another write came after it."""
-    runs = [c for c in commits(spark, target) if c["kind"] != "batch"]
-    return runs[-1] if runs and runs[-1]["kind"] == "run" else None
-
+def append_batches(df: DataFrame, target: str) -> None:
+    """Adds the rows of one or more batches (six columns, ``run`` and ``batch``) to a table of batches. A batch
+    that the run has written before is replaced."""
+    overwrite_partitions(df.select(*RESULT_COLUMNS, "run", "batch"), target, ["run", "batch"])
 
-def completed_batches(spark: SparkSession, target: str) -> set[int]:
-    """Batches whose rows the latest run has committed."""
-    done: set[int] = set()
-    for c in commits(spark, target):
-        done = done | {c["batch"]} if c["kind"] == "batch" else set()
-    return done
-
-
-def append_batch(df: DataFrame, target: str, batch: int) -> None:
-    """Writes one batch's rows and commits them as batch ``batch``; a later commit of the
-    same batch supersedes its earlier rows."""
-    data = _new_data_dir(target)
-    df.select(*RESULT_COLUMNS).write.parquet(data)
-    _commit(df.sparkSession, target, {"kind": "batch", "batch": int(batch), "path": data})
-
-
-def series_bucket(keys: Sequence[str] = SERIES_KEYS, buckets: int = 64):
-    """Partition of a series in an upsert table (a stable hash of its keys)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
-
-def write_bucketed(df: DataFrame, target: str, keys: Sequence[str] = SERIES_KEYS, buckets: int = 64) -> DataFrame:
-    """Full content of an upsert table: rows partitioned by series bucket."""
-    spark = df.sparkSession
-    data = _new_data_dir(target)
-    df.select(*RESULT_COLUMNS).withColumn("bucket", series_bucket(keys, buckets)).write.partitionBy("bucket").parquet(data)
-    _commit(spark, target, {"kind": "bucketed", "path": data, "buckets_total": buckets})
-    return read_results(spark, target)
-
-
-def upsert_series(new_rows: DataFrame, changed: DataFrame, target: str, keys: Sequence[str] = SERIES_KEYS,
-                  buckets: int = 64) -> DataFrame:
-    """Replaces all rows of the ``changed`` series (one row per series key) by ``new_rows``.
-
-    Only the buckets holding a changed series get new content: their unchanged series are
-    carried over, the changed ones replaced; other buckets keep their folders. Rewriting a
-    bucket is idempotent, so a restart after a stop gives the same table. The affected bucket
-    numbers (at most ``buckets``) are the only values brought to the Spark driver.
-    """
-    spark = new_rows.sparkSession
-    changed = changed.select(*keys).distinct()
-    hit = sorted(r[0] for r in changed.select(series_bucket(keys, buckets).alias("b")).distinct().collect())
-    if not hit:
-        return read_results(spark, target)
-    current = read_results(spark, target).withColumn("bucket", series_bucket(keys, buckets))
-    kept = current.where(F.col("bucket").isin(hit)).join(changed, on=list(keys), how="left_anti")
-    fresh = new_rows.select(*RESULT_COLUMNS).withColumn("bucket", series_bucket(keys, buckets))
-    data = _new_data_dir(target)
-    kept.select(*RESULT_COLUMNS, "bucket").unionByName(fresh).write.partitionBy("bucket").parquet(data)
-    _commit(spark, target, {"kind": "upsert", "path": data, "buckets": hit})
-    return read_results(spark, target)
+def read_batches(spark: SparkSession, target: str, run: str | None = None) -> DataFrame:
+    """The six result columns and ``batch`` of a run, by default the last one by name."""
+    table = _stored(spark, target, BATCH_TABLE)
+    if run is None:
+        run = table.agg(F.max("run")).first()[0]
+    return table.where(F.col("run") == F.lit(run)).select(*RESULT_COLUMNS, "batch")

@@ -58,39 +58,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a new small text file atomically: to a temporary name, then renamed into place.
-    Marker files are never overwritten; each event gets its own name."""
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, p):
-        fs.delete(tmp, False)
-        raise FileExistsError(path)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     if not exists(spark, path):
         return []
     fs, p = _fs(spark, path)
     return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)

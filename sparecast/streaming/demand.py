@@ -14,8 +14,6 @@ where the last committed micro-batch ended:
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +67,9 @@ def start_daily_totals(stream: DataFrame, totals_path: str, quarantine_path: str
     totals = valid.groupBy(*keys, "ds").agg(F.sum(missing_as_zero("qty")).alias("qty"))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # Each attempt writes a new folder and then a marker; a replayed batch id adds an
-        # attempt that readers use instead of the earlier one, so nothing is overwritten.
-        attempt = uuid.uuid4().hex
-        path = f"{totals_path}/data/{attempt}"
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
-        storage.write_text(batch.sparkSession, f"{totals_path}/_commits/{batch_id:012d}-{attempt}",
-                           json.dumps({"batch_id": batch_id, "path": path}))
+        # A partition for each micro-batch: one that is replayed after a stop replaces its own.
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(totals_path))
 
     q1 = _trigger(
         totals.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/totals")
@@ -87,19 +81,12 @@ def start_daily_totals(stream: DataFrame, totals_path: str, quarantine_path: str
 
 
 def read_daily_totals(spark: SparkSession, totals_path: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Current daily totals: per series and day, the total written by the newest batch (one
-    committed attempt per batch id)."""
-    folder = f"{totals_path}/_commits"
-    latest: dict[int, str] = {}
-    for name in sorted(n for n in storage.list_names(spark, folder) if not n.endswith(".tmp")):
-        record = json.loads(storage.read_text(spark, f"{folder}/{name}"))
-        latest[record["batch_id"]] = record["path"]
-    if not latest:
-        schema = "part_id string, location_id string, stream_id string, ds date, qty double"
-        return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(*latest.values())
-    latest = F.max_by(F.col("qty"), F.col("batch_id"))
-    return updates.groupBy(*keys, "ds").agg(latest.alias("qty"))
+    """Current daily totals: per series and day, the total written by the newest batch."""
+    schema = ", ".join(f"{k} string" for k in keys) + ", ds date, qty double, batch_id long"
+    if not storage.exists(spark, totals_path):
+        return spark.createDataFrame([], schema).drop("batch_id")
+    updates = spark.read.schema(schema).parquet(totals_path)
+    return updates.groupBy(*keys, "ds").agg(F.max_by("qty", "batch_id").alias("qty"))
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparecast.plans import publish
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history
-from sparecast.sources.results import append_batch, commits, completed_batches, read_results
+from sparecast.sources.results import append_batches, bucket_states, read_batches, replace_results
 
 
 @pytest.fixture(scope="module")
@@ -44,13 +44,15 @@ def test_batches_equal_full_refresh_and_reruns_do_not_duplicate(spark, history,
     target = storage.new_work_dir(spark, "test-batches")
     out = publish.append_forecast_batches(history, target, batch_size=50)
     assert out.exceptAll(published).count() == 0 and published.exceptAll(out).count() == 0
-    done = completed_batches(spark, target)
+    rows = read_batches(spark, target)
+    done = {r.batch for r in rows.select("batch").distinct().collect()}
     assert done == set(range(len(done))) and len(done) >= 2
     # A batch written again supersedes its own rows.
-    first = next(c for c in commits(spark, target) if c["kind"] == "batch" and c["batch"] == 0)
-    append_batch(spark.read.parquet(first["path"]), target, 0)
-    assert read_results(spark, target).count() == published.count()
-    # A restart skips committed batches.
+    run = max(n for n in storage.list_names(spark, target) if n.startswith("run=")).removeprefix("run=")
+    first = spark.createDataFrame(rows.where("batch = 0").toPandas(), rows.schema)
+    append_batches(first.withColumn("run", F.lit(run)), target)
+    assert read_batches(spark, target).count() == published.count()
+    # A call after a finished run makes a whole new one.
     again = publish.append_forecast_batches(history, target, batch_size=50)
     assert again.count() == published.count()
 
@@ -79,6 +81,19 @@ def test_failed_write_saves_csv_and_raises(spark, history, tmp_path):
     assert saved.count() > 0
 
 
+def test_failed_write_computes_nothing_again(spark, tmp_path):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        yield from batches
+
+    rows = spark.createDataFrame([("P1", "W1", "10", 2024, 4, 1.5)], "part_id string, location_id string, stream_id string, year int, month int, value double")
+    with pytest.raises(Exception):
+        replace_results(rows.coalesce(1).mapInPandas(counted, rows.schema), "nosuchscheme://nowhere/results", str(tmp_path / "saved"))
+    assert runs.value == 1 and spark.read.option("header", True).csv(str(tmp_path / "saved")).count() == 1
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -96,15 +111,15 @@ def test_restart_keeps_the_batches_of_its_run(spark, history, monkeypatch):
     late = few.where(F.col("part_id") != few.agg(F.min("part_id")).first()[0])
     target = storage.new_work_dir(spark, "test-restart")
 
-    def stop_after_first(rows, target, batch):
-        if batch:
+    def stop_after_first(rows, target):
+        if any(n.startswith("run=") for n in storage.list_names(spark, target)):
             raise RuntimeError("stopped")
-        append_batch(rows, target, batch)
+        append_batches(rows, target)
 
     with monkeypatch.context() as patched:
-        patched.setattr(publish, "append_batch", stop_after_first)
+        patched.setattr(publish, "append_batches", stop_after_first)
         with pytest.raises(RuntimeError):
-            publish.append_forecast_batches(late, target, batch_size=10)
+            publish.append_forecast_batches(late, target, batch_size=10, at_once=1)
     # The smallest part number arrives before the restart; it would move all others by one place.
     assert _same(publish.append_forecast_batches(few, target, batch_size=10), publish.forecast_rows(late))
     assert _same(publish.append_forecast_batches(few, target, batch_size=100), publish.forecast_rows(few))
@@ -118,6 +133,28 @@ def test_refresh_after_a_month_roll_over_forecasts_every_series(spark, history):
     assert _same(out, publish.forecast_rows(few, "2024-04-15"))
 
 
+def test_refresh_writes_only_buckets_with_changed_series(spark, history):
+    few = history.where("part_id < '3'").cache()
+    target = storage.new_work_dir(spark, "test-buckets")
+    new = few.where("forecast_flag = 'Y' and date_key between 20230101 and 20231231 and location_id is not null and stream_id is not null").limit(1)
+    new = spark.createDataFrame(new.toPandas().assign(qty=5e4, loaded_at=dt.datetime(2024, 2, 2)), few.schema)
+    old = few.where("loaded_at < '2024-02-01'")
+    replace_results(publish.forecast_rows(old), target, cutoff=dt.date(2024, 4, 1), loaded_before=dt.datetime(2024, 2, 1), bucket_rows=200)
+    assert bucket_states(spark, target).count() > 4
+    out = publish.refresh_forecast(old.unionByName(new), target, dt.datetime(2024, 2, 3))
+    assert _same(out, publish.forecast_rows(old.unionByName(new)))
+    states = [r.loaded_before for r in bucket_states(spark, target).collect()]
+    assert states.count(dt.datetime(2024, 2, 3)) == 1 and states.count(dt.datetime(2024, 2, 1)) == len(states) - 1
+
+
+def test_a_series_that_is_gone_leaves_the_table(spark, history):
+    few = history.where("part_id < '3'").cache()
+    target = storage.new_work_dir(spark, "test-gone")
+    replace_results(publish.forecast_rows(few), target, bucket_rows=100)
+    one = publish.forecast_rows(few).where(F.col("part_id") == few.agg(F.min("part_id")).first()[0])
+    assert _same(replace_results(one, target), one)
+
+
 def test_empty_history_gives_empty_tables(spark, history):
     none = history.where("false")
     assert publish.append_forecast_batches(none, storage.new_work_dir(spark, "test-empty")).count() == 0
