@@ -1,9 +1,8 @@
-"""Multivariate next-vector model per entity: fit on sliding samples, roll forward.
+"""Next-vector models of multivariate series: scaled, fitted, tested and rolled forward in one pass.
 
-The model maps the last ``length`` vectors of an entity (flattened) to its next vector with a
-multi-output ridge regression. Fitting is a grouped ``applyInPandas`` over one entity's
-training samples (bounded by its history length); the roll-forward runs over Arrow batches of
-entities with batched matrix products; both return ordinary DataFrames.
+A series comes as one row with its days in order, bounded by its history length, so everything that
+needs the whole series happens on that row: min-max scaling, the split in time order, the
+samples, one multi-output ridge regression from the last vectors to the next, and the forecast.
 """
 
 from __future__ import annotations
@@ -12,23 +11,17 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 
-def _stack(x_col: pd.Series) -> np.ndarray:
-    """(samples, length, features) array from a column of nested lists; NULL becomes NaN."""
-    rows = [np.array([[np.nan if v is None else v for v in vec] for vec in sample], dtype=np.float64)
-            for sample in x_col]
-    return np.stack(rows) if rows else np.zeros((0, 0, 0))
-
-
-def _vectors(y_col: pd.Series) -> np.ndarray:
-    return np.array([[np.nan if v is None else v for v in vec] for vec in y_col], dtype=np.float64)
+def ordered_series(df: DataFrame, keys: Sequence[str], ds: str, features: Sequence[str]) -> DataFrame:
+    """One row per series: ``days``, its distinct days in order with their ``features`` as a vector ``v``."""
+    day = F.struct(F.col(ds).alias("ds"), F.array(*[F.col(f).cast("double") for f in features]).alias("v"))
+    return df.groupBy(*keys).agg(F.array_sort(F.collect_set(day)).alias("days"))
 
 
 def fit_ridge_matrix(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
@@ -40,142 +33,78 @@ def fit_ridge_matrix(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.nda
     return w, ym - xm @ w
 
 
-def _fit_group(pdf: pd.DataFrame, keys: Sequence[str], alpha: float) -> pd.DataFrame:
-    x = _stack(pdf["x"])
-    y = _vectors(pdf["y"])
-    n, length, feats = x.shape
-    fill = np.nanmean(y, axis=0)
-    fill = np.where(np.isnan(fill), 0.0, fill)
-    x = np.where(np.isnan(x), fill[None, None, :], x).reshape(n, length * feats)
-    y = np.where(np.isnan(y), fill[None, :], y)
-    w, b = fit_ridge_matrix(x, y, alpha)
-    out = {k: [pdf[k].iloc[0]] for k in keys}
-    out.update(length=[length], n_features=[feats], n_train=[n],
-               weights=[w.ravel().tolist()], bias=[b.tolist()], fill=[fill.tolist()])
-    return pd.DataFrame(out)
+def _mean(values: np.ndarray, otherwise: np.ndarray | float = 0.0) -> np.ndarray:
+    """Mean of each column over its known values."""
+    known = ~np.isnan(values)
+    n = known.sum(axis=0)
+    return np.where(n > 0, np.where(known, values, 0.0).sum(axis=0) / np.maximum(n, 1), otherwise)
+
 
+def _samples(scaled: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of ``length`` vectors, flattened, and the vector after each."""
+    if len(scaled) <= length:
+        return np.empty((0, length * scaled.shape[1])), np.empty((0, scaled.shape[1]))
+    windows = sliding_window_view(scaled, length + 1, axis=0).transpose(0, 2, 1)
+    return windows[:, :length].reshape(len(windows), -1), windows[:, length]
 
-def fit_next_vector(samples: DataFrame, keys: Sequence[str], alpha: float = 1.0) -> DataFrame:
-    """One model per entity from its samples (``x`` = array of vectors, ``y`` = next vector).
 
-    Missing values are filled with the entity's mean target vector. Output: keys, length,
-    n_features, n_train, weights (row-major (length x features) x features), bias, fill.
+def next_vectors(values: np.ndarray, length: int, steps: int, train: float, alpha: float) -> tuple[np.ndarray, tuple | None]:
+    """Forecasts of one series (days x features, NaN where missing) in its own units, and its test: mean squared
+    error of one-step scaled forecasts, that of the mean training vector, and the number of samples.
+
+    Without a training sample, the forecast is the mean of the training days, or of all days where
+    there is none, and there is no test; nor is there one without a known test value.
     """
-    key_fields = [samples.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [
-        T.StructField("length", T.IntegerType()), T.StructField("n_features", T.IntegerType()),
-        T.StructField("n_train", T.IntegerType()),
-        T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("bias", T.ArrayType(T.DoubleType())),
-        T.StructField("fill", T.ArrayType(T.DoubleType())),
-    ])
-    fn = partial(_fit_group, keys=list(keys), alpha=float(alpha))
-    return samples.select(*keys, "x", "y").groupBy(*keys).applyInPandas(fn, schema)
-
-
-def last_windows(df: DataFrame, keys: Sequence[str], ds: str, features: Sequence[str], length: int = 10) -> DataFrame:
-    """Per entity: its last ``length`` vectors in ``ds`` order (``window``) and last ``ds``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(ds).desc())
-    vec = F.array(*[F.col(f).cast("double") for f in features])
-    recent = df.select(*keys, ds, vec.alias("_v"), F.row_number().over(w).alias("_r")).where(F.col("_r") <= length)
-    agg = recent.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(ds).alias("d"), F.col("_v").alias("v")))).alias("_w"),
-        F.max(ds).alias("last_ds"))
-    return agg.select(*keys, F.transform("_w", lambda s: s["v"]).alias("window"), "last_ds")
-
-
-def _predict(weights: np.ndarray, bias: np.ndarray, window: np.ndarray) -> np.ndarray:
-    """Batched one-step prediction: window (b, length, f), weights (b, length*f, f)."""
-    b = window.shape[0]
-    return np.einsum("bp,bpf->bf", window.reshape(b, -1), weights) + bias
-
-
-def _model_arrays(batch: pa.RecordBatch):
-    n = batch.num_rows
-    length = batch.column("length").to_numpy(zero_copy_only=False).astype(int)
-    feats = batch.column("n_features").to_numpy(zero_copy_only=False).astype(int)
-    if n == 0:
-        return n, 0, 0, None, None, None
-    l0, f0 = int(length[0]), int(feats[0])
-    w = np.asarray(batch.column("weights").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(n, l0 * f0, f0)
-    bias = np.asarray(batch.column("bias").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(n, f0)
-    fill = np.asarray(batch.column("fill").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(n, f0)
-    return n, l0, f0, w, bias, fill
-
-
-def _window_array(col: pa.ListArray, n: int, length: int, feats: int, fill: np.ndarray) -> np.ndarray:
-    flat = col.flatten().flatten()
-    vals = np.asarray(flat.to_numpy(zero_copy_only=False), dtype=np.float64).reshape(n, length, feats)
-    return np.where(np.isnan(vals), fill[:, None, :], vals)
-
-
-def _roll_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str], steps: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n, length, feats, w, bias, fill = _model_arrays(batch)
-        if n == 0:
-            continue
-        window = _window_array(batch.column("window"), n, length, feats, fill)
-        preds = np.empty((n, steps, feats))
-        for s in range(steps):
-            nxt = _predict(w, bias, window)
-            preds[:, s] = nxt
-            window = np.concatenate([window[:, 1:], nxt[:, None, :]], axis=1)
-        idx = np.repeat(np.arange(n), steps)
-        cols = [batch.column(k).take(pa.array(idx)) for k in keys]
-        cols.append(pa.array(np.tile(np.arange(1, steps + 1, dtype=np.int32), n)))
-        offsets = pa.array(np.arange(0, (n * steps + 1) * feats, feats, dtype=np.int32))
-        cols.append(pa.ListArray.from_arrays(offsets, pa.array(preds.ravel())))
-        yield pa.RecordBatch.from_arrays(cols, names=list(keys) + ["step", "values"])
-
-
-def constant_where_unfitted(models: DataFrame, means: DataFrame, keys: Sequence[str], length: int = 10) -> DataFrame:
-    """One model for every entity of ``means`` (keys, mean_y): its own, or where it had no training
-    sample, one that always predicts its mean vector."""
-    n = F.size("mean_y")
-    mean = F.transform("mean_y", lambda v: F.coalesce(v, F.lit(0.0)))
-    constant = {"length": F.lit(length), "n_features": n, "n_train": F.lit(0), "bias": mean, "fill": mean,
-                "weights": F.array_repeat(F.lit(0.0), (F.lit(length) * n * n).cast("int"))}
-    return means.join(models, on=list(keys), how="left").select(*keys, *[
-        F.coalesce(F.col(c), constant[c]).alias(c) for c in models.columns if c not in keys])
-
-
-def roll_forward_vectors(models: DataFrame, windows: DataFrame, keys: Sequence[str], steps: int = 30) -> DataFrame:
-    """``steps`` recursive predictions per entity from its last window; each prediction
-    joins the window as its newest vector. Vectors that a short window lacks count as missing
-    values. Output: keys, step, values."""
-    joined = models.join(windows.select(*keys, "window"), on=list(keys), how="inner")
-    missing = F.array_repeat(F.array_repeat(F.lit(None).cast("double"), F.col("n_features")), F.col("length") - F.size("window"))
-    joined = joined.withColumn("window", F.concat(missing, "window"))
-    schema = T.StructType([models.schema[k] for k in keys] + [
-        T.StructField("step", T.IntegerType()), T.StructField("values", T.ArrayType(T.DoubleType()))])
-    return joined.mapInArrow(partial(_roll_batches, keys=list(keys), steps=int(steps)), schema)
-
-
-def _error_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    known = ~np.isnan(values)
+    some = known.any(axis=0)
+    low = np.where(some, np.where(known, values, np.inf).min(axis=0), 0.0)
+    spread = np.where(some, np.where(known, values, -np.inf).max(axis=0), 0.0) - low
+    spread[spread == 0] = 1.0
+    scaled = (values - low) / spread
+    cut = int(np.floor(train * len(values)))
+    x, y = _samples(scaled[:cut], length)
+    test = None
+    if len(x):
+        fill = _mean(y)
+        weights, bias = fit_ridge_matrix(np.where(np.isnan(x), np.tile(fill, length), x), np.where(np.isnan(y), fill, y), alpha)
+        x, y = _samples(scaled[cut:], length)
+        n = (~np.isnan(y)).sum()
+        if n:
+            predicted = np.where(np.isnan(x), np.tile(fill, length), x) @ weights + bias
+            test = (float(np.nansum((predicted - y) ** 2) / n), float(np.nansum((fill - y) ** 2) / n), len(x))
+    else:
+        fill = _mean(scaled[:cut], _mean(scaled))
+        weights, bias = np.zeros((length * len(fill), len(fill))), fill
+    window = np.vstack([np.full((length, len(fill)), np.nan), scaled])[-length:]
+    window = np.where(np.isnan(window), fill, window)
+    out = np.empty((steps, len(fill)))
+    for step in range(steps):
+        out[step] = window.ravel() @ weights + bias
+        window = np.vstack([window[1:], out[step]])
+    return out * spread + low, test
+
+
+def _model_batches(batches: Iterator[pa.RecordBatch], keys: Sequence[str], length: int, steps: int, train: float, alpha: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n, length, feats, w, bias, fill = _model_arrays(batch)
-        if n == 0:
+        if not batch.num_rows:
             continue
-        window = _window_array(batch.column("x"), n, length, feats, fill)
-        y = np.asarray(batch.column("y").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(n, feats)
-        pred = _predict(w, bias, window)
-        base = np.asarray(batch.column("mean_y").flatten().to_numpy(zero_copy_only=False), np.float64).reshape(n, feats)
-        se = np.nansum((pred - y) ** 2, axis=1)
-        se_base = np.nansum((base - y) ** 2, axis=1)
-        cnt = np.sum(~np.isnan(y), axis=1).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(k) for k in keys] + [pa.array(se), pa.array(se_base), pa.array(cnt)],
-                                         names=list(keys) + ["se", "se_mean", "n_values"])
-
-
-def one_step_error(models: DataFrame, test_samples: DataFrame, train_means: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per entity: one-step mean squared error of the model on test samples, next to that of
-    predicting the mean training vector (``train_means``: keys, mean_y)."""
-    joined = test_samples.select(*keys, "x", "y").join(models, on=list(keys)).join(train_means, on=list(keys))
-    schema = T.StructType([models.schema[k] for k in keys] + [
-        T.StructField("se", T.DoubleType()), T.StructField("se_mean", T.DoubleType()),
-        T.StructField("n_values", T.LongType())])
-    errs = joined.mapInArrow(partial(_error_batches, keys=list(keys)), schema)
-    return errs.groupBy(*keys).agg(
-        (F.sum("se") / F.sum("n_values")).alias("mse"),
-        (F.sum("se_mean") / F.sum("n_values")).alias("mse_mean"),
-        F.count("*").alias("n_test"),
-    )
+        days = batch.column("days")
+        flat = days.flatten()
+        ends = np.cumsum(days.value_lengths().to_numpy(zero_copy_only=False))
+        vectors = flat.field("v").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
+        models = [next_vectors(v, length, steps, train, alpha) for v in np.split(vectors, ends[:-1])]
+        test = [t or (None, None, 0) for _, t in models]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(k) for k in keys], flat.field("ds").take(pa.array(ends - 1)), pa.array([f.tolist() for f, _ in models], pa.list_(pa.list_(pa.float64()))),
+             *[pa.array([t[i] for t in test], kind) for i, kind in enumerate((pa.float64(), pa.float64(), pa.int64()))]],
+            names=[*keys, "last_ds", "forecast", "mse", "mse_mean", "n_test"])
+
+
+def next_vector_models(series: DataFrame, keys: Sequence[str], length: int = 10, steps: int = 30, train: float = 0.8, alpha: float = 1.0) -> DataFrame:
+    """Fits a model for every row of ``ordered_series``, on the first ``train`` of its days: ``last_ds``, ``forecast``
+    (a vector for each of ``steps`` days after it), ``mse``, ``mse_mean`` and ``n_test`` (see ``next_vectors``)."""
+    day = series.schema["days"].dataType.elementType["ds"].dataType
+    schema = T.StructType([series.schema[k] for k in keys] + [
+        T.StructField("last_ds", day), T.StructField("forecast", T.ArrayType(T.ArrayType(T.DoubleType()))),
+        T.StructField("mse", T.DoubleType()), T.StructField("mse_mean", T.DoubleType()), T.StructField("n_test", T.LongType())])
+    return series.mapInArrow(partial(_model_batches, keys=list(keys), length=int(length), steps=int(steps), train=float(train), alpha=float(alpha)), schema)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.operators.multivariate import (
-    constant_where_unfitted, fit_next_vector, last_windows, one_step_error, roll_forward_vectors,
-)
-from sparecast.operators.scaling import minmax_inverse, minmax_scale
+from sparecast.operators.multivariate import next_vector_models, ordered_series
+from sparecast.operators.scaling import minmax_scale
 from sparecast.operators.windows import sequence_windows, split_by_fraction
 
 PANEL = ["panel_id"]
@@ -44,37 +42,24 @@ def sequence_samples(panel: DataFrame, length: int = 10, train: float = 0.8) ->
         "panel_id", "split", "sample", "target_ds", "x", "y")
 
 
-def _model_inputs(panel: DataFrame, length: int, train: float):
-    scaled, stats = scaled_panel(panel)
-    split = split_by_fraction(scaled, PANEL, "ds", train)
-    samples = sequence_windows(split, ["panel_id", "split"], "ds", MEASURES, length)
-    models = fit_next_vector(samples.where(F.col("split") == "train"), PANEL)
-    return scaled, stats, split, samples, models
+def _models(panel: DataFrame, length: int, steps: int, train: float) -> DataFrame:
+    """One scan and one shuffle: a panel's days become one row, and the rest happens on that row."""
+    return next_vector_models(ordered_series(panel, PANEL, "ds", MEASURES), PANEL, length, steps, train)
 
 
 def multivariate_forecast(panel: DataFrame, length: int = 10, steps: int = 30, train: float = 0.8) -> DataFrame:
     """Per panel, ``steps`` daily forecasts of the five measures in original units from the
     true last window (test days included). A panel too short for a training sample gets the mean
     of its training days, or of all its days where none is for training."""
-    scaled, stats, split, _, models = _model_inputs(panel, length, train)
-    means = split.groupBy("panel_id").agg(F.array(*[
-        F.coalesce(F.avg(F.when(F.col("split") == "train", F.col(m))), F.avg(m)) for m in MEASURES]).alias("mean_y"))
-    models = constant_where_unfitted(models, means, PANEL, length)
-    windows = last_windows(scaled, PANEL, "ds", MEASURES, length)
-    preds = roll_forward_vectors(models, windows, PANEL, steps)
-    wide = preds.join(windows.select("panel_id", "last_ds"), on="panel_id").select(
-        "panel_id", "step", F.date_add("last_ds", F.col("step")).alias("ds"),
-        *[F.col("values")[i].alias(m) for i, m in enumerate(MEASURES)])
-    return minmax_inverse(wide, stats, MEASURES, PANEL).select("panel_id", "step", "ds", *MEASURES)
+    days = _models(panel, length, steps, train).select("panel_id", "last_ds", F.posexplode("forecast").alias("at", "values"))
+    return days.select("panel_id", (F.col("at") + 1).alias("step"), F.date_add("last_ds", F.col("at") + 1).alias("ds"),
+                       *[F.col("values")[i].alias(m) for i, m in enumerate(MEASURES)])
 
 
 def multivariate_test_error(panel: DataFrame, length: int = 10, train: float = 0.8) -> DataFrame:
-    """Per panel: one-step scaled MSE on test samples, and that of the mean training vector."""
-    _, _, _, samples, models = _model_inputs(panel, length, train)
-    train_rows = samples.where(F.col("split") == "train")
-    means = train_rows.groupBy("panel_id").agg(
-        F.array(*[F.avg(F.col("y")[i]) for i in range(len(MEASURES))]).alias("mean_y"))
-    return one_step_error(models, samples.where(F.col("split") == "test"), means, PANEL)
+    """Per panel: one-step scaled MSE on test samples, and that of the mean training vector. Panels too short
+    for a test have no row."""
+    return _models(panel, length, 1, train).where("n_test > 0").select("panel_id", "mse", "mse_mean", "n_test")
 
 
 # DuckDB statements (over a view ``panel_daily``) stating what the jobs above return.
