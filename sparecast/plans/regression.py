@@ -21,6 +21,8 @@ CATEGORICAL = ["part_id", "frequency_class", "price_class", "volume_class", "has
 SMALL_CATEGORIES = [c for c in CATEGORICAL if c != "part_id"] + ["assembly"]
 #: Training rows are dealt into so many folds, and get the mean of their part over the other folds.
 FOLDS = 5
+#: Boosting runs several small jobs for every tree, so training rows stay in memory, in partitions of so many.
+PARTITION_ROWS = 50_000
 # Stands in for a missing numeric feature: trees rejects NaN, and this sorts below any demand.
 MISSING = -1.0e9
 
@@ -79,19 +81,23 @@ def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_i
 
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), "part_id", "ds"), F.lit(FOLDS)).cast("int")
     train = filled(train.where(F.col(label).isNotNull())).withColumn("fold", fold).checkpoint()
-    seen = train.agg(F.avg(label).alias("mean"), *[F.count_distinct(c).alias(c) for c in SMALL_CATEGORIES]).first()
+    seen = train.agg(F.avg(label).alias("mean"), F.count("*").alias("rows"), *[F.count_distinct(c).alias(c) for c in SMALL_CATEGORIES]).first()
     if seen["mean"] is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
     means = group_means(train, "part_id", label).checkpoint()
     indexes = [f"{c}_index" for c in SMALL_CATEGORIES]
     # Trees need a bin for every category, and one for those not seen in training.
     bins = max(32, max(seen[c] for c in SMALL_CATEGORIES) + 2)
-    model = Pipeline(stages=[
+    known = with_group_mean(train, means, "part_id", seen["mean"]).checkpoint()
+    vectors = Pipeline(stages=[
         StringIndexer(inputCols=SMALL_CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=[*numeric, *indexes, "part_id_mean"], outputCol="features", handleInvalid="keep"),
-        GBTRegressor(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=depth, stepSize=step, seed=seed, maxBins=bins),
-    ]).fit(with_group_mean(train, means, "part_id", seen["mean"]).checkpoint())
-    scored = model.transform(with_group_mean(filled(rows).withColumn("fold", F.lit(None).cast("int")), means, "part_id", seen["mean"]))
+    ]).fit(known)
+    ready = vectors.transform(known).select("features", label).repartition(-(-seen["rows"] // PARTITION_ROWS)).persist()
+    trees = GBTRegressor(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=depth, stepSize=step, seed=seed, maxBins=bins).fit(ready)
+    ready.unpersist()
+    scored = trees.transform(vectors.transform(
+        with_group_mean(filled(rows).withColumn("fold", F.lit(None).cast("int")), means, "part_id", seen["mean"])))
     return scored.drop("fold", "part_id_mean", "features", *indexes)
 
 
