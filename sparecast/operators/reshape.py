@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.operators.autoreg import densify
+
 HORIZON_COLUMNS = ["m1", "m2", "m3", "m4", "m5", "m6"]
 
 
@@ -30,17 +36,29 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str] = HORIZON_COL
     return df.select(*ids, F.inline(cells)).where(F.col(value).isNotNull())
 
 
-def to_wide(df: DataFrame, ds: str, keys: Sequence[str], y: str, blocks: int = 1) -> DataFrame:
-    """A grid of ``ds`` by series, cut into ``blocks`` blocks of series: one row per ``ds`` and block.
+def _grid(table: pa.Table, keys: Sequence[str], points: str, start: dt.date, n_days: int) -> pa.Table:
+    table = table.sort_by([(k, "ascending") for k in keys]).combine_chunks()
+    series = pa.StructArray.from_arrays([table[k].combine_chunks() for k in keys], names=list(keys))
+    values = densify(table[points].combine_chunks(), n_days)
+    ends = pa.array(np.arange(n_days + 1, dtype=np.int32) * len(table))
+    return pa.table({
+        "ds": pa.array([start + dt.timedelta(days=d) for d in range(n_days)], pa.date32()), "block": pa.array([table["block"][0].as_py()] * n_days, pa.int32()),
+        "series": pa.ListArray.from_arrays(ends, pa.concat_arrays([series] * n_days)), "values": pa.ListArray.from_arrays(ends, pa.array(values.T.ravel()))})
+
+
+def to_wide(series: DataFrame, keys: Sequence[str], start: dt.date, end: dt.date, blocks: int = 1, points: str = "points") -> DataFrame:
+    """A grid of the days in ``[start, end)`` by series, cut into ``blocks`` blocks of series: one row per day and block.
 
-    ``series`` holds the keys of the block's series in ascending order and ``values`` their ``y`` in
-    the same order. A series is always in the same block, by a hash of its keys, so where every
-    series has a row for every ``ds``, all rows of a block have the same series.
+    ``series`` has one row per series with its ``points`` on that calendar (see ``series_arrays``); only these
+    rows are shuffled, and each block is turned over in one task. In the grid, ``series`` holds the keys of the
+    block's series in ascending order and ``values`` their values in the same order, 0 where a
+    day has none. A series is always in the same block, by a hash of its keys.
     """
+    types = ", ".join(f"{k}: {series.schema[k].dataType.simpleString()}" for k in keys)
     block = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(blocks)).cast("int")
-    cell = F.struct(F.struct(*keys).alias("series"), F.col(y).alias("value"))
-    grid = df.groupBy(ds, block.alias("block")).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
-    return grid.select(ds, "block", F.col("cells.series").alias("series"), F.col("cells.value").alias("values"))
+    turn = partial(_grid, keys=list(keys), points=points, start=start, n_days=(end - start).days)
+    return series.select(block.alias("block"), *keys, points).groupBy("block").applyInArrow(
+        lambda table: turn(table), f"ds date, block int, series array<struct<{types}>>, values array<double>")
 
 
 def align_horizons(actual: DataFrame, forecast: DataFrame, keys: Sequence[str],

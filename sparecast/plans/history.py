@@ -16,6 +16,7 @@ from sparecast.operators.calendar import fill_gaps, regularize
 from sparecast.operators.cleaning import forecastable
 from sparecast.operators.reshape import to_wide
 from sparecast.operators.windows import clip_to_baseline
+from sparecast.plans.forecast import series_in_calendar
 from sparecast.sources.demand import DEMAND_COLUMNS, SERIES_KEYS
 
 
@@ -48,7 +49,8 @@ def wide_daily_panel(history: DataFrame, start=dt.date(2022, 1, 1), end=dt.date(
     """Dense daily demand as a date-by-series grid, in blocks of about ``block_size`` series: one row
     per day and block with the block's series and their quantities (see ``to_wide``)."""
     n_series = forecastable(history, keys).select(*keys).distinct().count()
-    return to_wide(dense_daily_demand(history, start, end, keys), "ds", keys, "qty", max(1, -(-n_series // block_size)))
+    after = end + dt.timedelta(days=1)
+    return to_wide(series_in_calendar(history, start, after, keys), keys, start, after, max(1, -(-n_series // block_size)))
 
 
 def split_summary(history: DataFrame, cutoff=dt.date(2023, 10, 1), keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
