@@ -79,7 +79,7 @@ def sort_series(df: DataFrame, keys: Sequence[str], ds: str) -> DataFrame:
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-n, evaluated per partition then merged)."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+    return sort_series(df, order[:-1], order[-1]).limit(n)
 
 
 def series_extract(df: DataFrame, keys: Sequence[str], ds: str, y: str, where: Column | None = None,

@@ -1,4 +1,4 @@
-"""Forecast evaluation: pair scoring, MAPE by horizon, error distributions and MSE."""
+"""Forecast evaluation: pair scoring, and per group the MAPE and the distribution of errors."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.numeric import ERROR_EDGES, ERROR_LABELS, abs_pct_error, error_band
+from sparecast.functions.numeric import ERROR_EDGES, abs_pct_error, error_band
 
 SHARE_COLUMNS = ["share_0_10", "share_10_30", "share_30_50", "share_50_100", "share_over_100"]
 
@@ -42,22 +42,3 @@ def accuracy_summary(scored: DataFrame, by: Sequence[str] = ("month",), zero_act
         for name in SHARE_COLUMNS
     }
     return out.withColumns(shares).drop("_binned", *[f"_{n}" for n in SHARE_COLUMNS])
-
-
-def mape_by_horizon(scored: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
-    """Mean of the non-null errors per horizon."""
-    return scored.groupBy(*by).agg(F.avg("error").alias("mape"))
-
-
-def error_distribution(scored: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
-    """Long form of the bin shares: one row per group and band label."""
-    summary = accuracy_summary(scored, by)
-    cells = F.array(*[F.struct(F.lit(label).alias("band"), F.col(name).alias("share"))
-                      for label, name in zip(ERROR_LABELS, SHARE_COLUMNS)])
-    return summary.select(*by, F.inline(cells))
-
-
-def mean_squared_error(df: DataFrame, actual: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
-    """Mean of (actual - forecast) squared over rows with both present."""
-    d = F.col(actual) - F.col(forecast)
-    return df.groupBy(*by).agg(F.avg(d * d).alias("mse"), F.count(d).alias("n"))

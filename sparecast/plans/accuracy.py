@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions.dates import parse_month_key
 from sparecast.functions.numeric import abs_pct_error, replace_below
+from sparecast.operators.basic import filter_equals
 from sparecast.operators.evaluate import accuracy_summary, score_pairs
 from sparecast.operators.reshape import HORIZON_COLUMNS, align_horizons
 
@@ -29,7 +30,7 @@ SUMMARY_COLUMNS = ["month", "n_scored", "mape", "n_zero_actual", "share_0_10", "
 
 def new_parts(actuals: DataFrame, lifecycle: str = "lifecycle", value: str = "new") -> DataFrame:
     """Launch rows whose lifecycle is exactly ``value``."""
-    return actuals.where(F.col(lifecycle) == value)
+    return filter_equals(actuals, lifecycle, value)
 
 
 def aligned_horizons(actuals: DataFrame, forecasts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

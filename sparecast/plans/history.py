@@ -11,7 +11,8 @@ from pyspark.sql.window import Window
 
 from sparecast.functions.numeric import missing_as_zero
 from sparecast.operators.aggregate import daily_demand as sum_daily
-from sparecast.operators.aggregate import monthly_rollup, split_summary as summarise_split
+from sparecast.operators.aggregate import count_rows, distinct_values, monthly_rollup, split_summary as summarise_split
+from sparecast.operators.basic import filter_since, preview
 from sparecast.operators.calendar import fill_gaps, regularize
 from sparecast.operators.cleaning import forecastable
 from sparecast.operators.reshape import to_wide
@@ -71,12 +72,12 @@ def baseline_clipped_daily(history: DataFrame, anchor=dt.date(2024, 3, 1), end=d
 
 def history_row_count(history: DataFrame, after: int = 20220101) -> DataFrame:
     """Rows whose integer date_key is greater than ``after`` (invalid dates included)."""
-    return history.where(F.col("date_key") > after).agg(F.count("*").alias("n_rows"))
+    return count_rows(filter_since(history, "date_key", after, inclusive=False))
 
 
 def forecast_part_list(history: DataFrame) -> DataFrame:
     """Distinct part numbers as stored."""
-    return history.select("part_id").distinct()
+    return distinct_values(history, "part_id")
 
 
 def series_profile(history: DataFrame, keys: Sequence[str] = SERIES_KEYS, late_days: int = 7) -> DataFrame:
@@ -100,8 +101,7 @@ def history_preview(history: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` demand lines in series and date order with their rank (a top-n)."""
     first = ["part_id", "location_id", "stream_id", "date_key", "loaded_at", "qty"]
     order = first + [c for c in DEMAND_COLUMNS if c not in first]
-    top = history.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])))
+    ranked = preview(history, order, n).withColumn("rank", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])))
     return ranked.select(F.col("rank").cast("int"), *DEMAND_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.dates import calendar_features
-from sparecast.operators.aggregate import describe_by, segment_members
+from sparecast.operators.aggregate import count_series, describe_by, segment_members
 from sparecast.operators.windows import lag_features, positions, trailing_stats, trim_leading_zeros
 
 PART = ["part_id"]
@@ -74,7 +74,7 @@ def monthly_segment_members(monthly: DataFrame) -> DataFrame:
 
 def monthly_part_count(monthly: DataFrame) -> DataFrame:
     """Exact number of distinct parts with monthly rows."""
-    return monthly_rows(monthly).select("part_id").distinct().agg(F.count("*").alias("n_parts"))
+    return count_series(monthly_rows(monthly), "part_id")
 
 
 def series_length_profile(monthly: DataFrame) -> DataFrame:

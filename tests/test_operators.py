@@ -181,3 +181,18 @@ def test_accuracy_has_a_row_for_months_without_any_actual(spark):
     found = accuracy.accuracy_observed(a, f).sort("month").collect()
     assert [(r.month, r.n_scored, r.mape, r.share_50_100) for r in found] == [(2, 1, 0.5, 1.0), *[(k, 0, None, 0.0) for k in range(3, 7)]]
     assert [tuple(r)[:3] for r in accuracy.accuracy_imputed(a.limit(0), f).sort("month").collect()] == [(k, 0, None) for k in range(2, 7)]
+
+
+def test_series_labels_split_into_their_keys_again(spark):
+    from sparecast.operators.reshape import series_key, split_series_key
+    keys = ["part_id", "location_id", "stream_id"]
+    df = spark.createDataFrame([("000123", "A01", "10"), ("77B", "B02", "20")], keys)
+    labels = df.select(series_key(keys).alias("label"))
+    assert sorted(r.label for r in labels.collect()) == ["000123_A01_10", "77B_B02_20"]
+    assert labels.select(*split_series_key("label", keys)).exceptAll(df).count() == 0
+
+
+def test_series_sort_by_time_with_missing_ones_last(spark):
+    from sparecast.operators.basic import sort_series
+    df = spark.createDataFrame([("b", 1), (None, 1), ("a", None), ("a", 2), ("a", 1)], "k string, t int")
+    assert [tuple(r) for r in sort_series(df, ["k"], "t").collect()] == [("a", 1), ("a", 2), ("a", None), ("b", 1), (None, 1)]
