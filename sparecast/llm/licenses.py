@@ -67,7 +67,8 @@ def find_notices(text: str, notices: Sequence[Notice] = NOTICES) -> list[dict]:
                 start = at - offset
                 if start not in tried:
                     tried.add(start)
-                    hit = notice.pattern.search(text, max(0, start - k), min(len(text), start + size + k))
+                    # One character more, so that the pattern sees whether the last word goes on.
+                    hit = notice.pattern.search(text, max(0, start - k), min(len(text), start + size + k + 1))
                     if hit and notice.key in hit.group().split(" "):
                         edits = sum(hit.fuzzy_counts)
                         found[notice.label, hit.start()] = (edits, 1 - edits / size, hit.group())

@@ -15,9 +15,11 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -30,16 +32,18 @@ from pyspark.sql.window import Window
 from sparecast.llm.text import as_text, id_and_text
 
 #: A process keeps the ids of so many distinct chunks of text, each of at most so many bytes.
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_000_000
 CACHED_BYTES = 64
 TEXTS_AT_ONCE = 200
 #: So many rows travel to a Python process at a time while token ids are written. Spark's default of
 #: 10,000 takes hundreds of MB, outside the heap and in Python, where texts are long.
 ROWS_AT_ONCE = 1000
+#: Hadoop's names for stores of objects, and the ones that Arrow knows them by.
+OBJECT_STORES = {"s3a": "s3", "s3n": "s3"}
 #: Split from the end of a chunk.
 PUNCTUATION = b".,;:!?#$%&*"
 
-INDEX = "shard int, file string, id long, offset long, n_bytes long, n_tokens long"
+INDEX = "shard int, file string, id long, offset long, n_bytes long, n_tokens long, token_bytes int"
 
 
 def masked_crc(data: bytes) -> int:
@@ -68,16 +72,24 @@ def read_record(stream) -> bytes | None:
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, as tasks reach it, and the path within it."""
-    if path.startswith("file:"):
-        path = "/" + path.removeprefix("file:").lstrip("/")
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        path = "/" + rest.lstrip("/")
+    elif scheme in OBJECT_STORES:
+        path = f"{OBJECT_STORES[scheme]}:{rest}"
     return fs.FileSystem.from_uri(path)
 
 
-def _before_punctuation(chunk: bytes) -> bytes:
-    """The chunk without the punctuation that follows its last letter or digit; the whole chunk if
-    other signs stand between, as tokenizers take a run of signs together."""
-    word = chunk.rstrip(PUNCTUATION)
-    return word if word and word.decode()[-1].isalnum() else chunk
+class _Letters(dict):
+    """How a tokenizer writes each letter before it looks for tokens."""
+
+    def __init__(self, splitter):
+        super().__init__()
+        self.splitter = splitter
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = written = "".join(part for part, _ in self.splitter.pre_tokenize_str(letter))
+        return written
 
 
 class ChunkEncoder:
@@ -85,7 +97,8 @@ class ChunkEncoder:
 
     Right for tokenizers that drop white space and split between words and punctuation, such as BPE
     with word ends: chunks then never influence each other. Each process encodes a frequent chunk
-    once, and punctuation at the end of a chunk apart from the rest.
+    once, and punctuation at the end of a chunk apart from the rest, unless other signs stand
+    between, as tokenizers take a run of signs together.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -96,20 +109,26 @@ class ChunkEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
-        # Then a word of lower-case ASCII letters can go straight to the model.
-        self.words_stay = self.ignores_case and splitter is not None and splitter.pre_tokenize_str("az") == [("az", (0, 2))]
         self.model = self.tokenizer.model
+        self.letters = _Letters(splitter)
+        # Then a word of lower-case letters can go straight to the model.
+        self.words_stay = self.ignores_case and splitter is not None and all(
+            splitter.pre_tokenize_str(w) == [("".join(map(self.letters.__getitem__, w)), (0, len(w)))] for w in ("az", "a\xe9\xf1z"))
         self.cache: dict[bytes, bytes] = {b"": b""}
 
-    def _learn(self, chunks: list[bytes]) -> None:
-        plain = [c for c in chunks if self.words_stay and c.isalpha() and c.islower()]
-        for c in plain:
-            self.cache[c] = np.array([t.id for t in self.model.tokenize(c.decode())], self.dtype).tobytes()
-        rest = list(set(chunks).difference(plain))
+    def _learn(self, chunks: set[bytes]) -> None:
+        kind = "H" if self.dtype.itemsize == 2 else "I"
+        rest, write = [], self.letters.__getitem__
+        for c in chunks:
+            word = c.decode()
+            if self.words_stay and word.isalpha() and word.islower() and is_normalized("NFKC", word):
+                self.cache[c] = array(kind, [t.id for t in self.model.tokenize("".join(map(write, word)))]).tobytes()
+            else:
+                rest.append((c, word))
         for at in range(0, len(rest), 10_000):
             part = rest[at:at + 10_000]
-            for c, e in zip(part, self.tokenizer.encode_batch_fast([c.decode() for c in part], add_special_tokens=False)):
-                self.cache[c] = np.array(e.ids, self.dtype).tobytes()
+            for (c, _), e in zip(part, self.tokenizer.encode_batch_fast([word for _, word in part], add_special_tokens=False)):
+                self.cache[c] = array(kind, e.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``."""
@@ -118,16 +137,24 @@ class ChunkEncoder:
         chunks = [(t.lower() if self.ignores_case and b"<" not in t else t).split() for t in raw]
         if len(self.cache) > CACHED_CHUNKS:
             self.cache = {b"": b""}
-        fresh = {c for doc in chunks for c in set(doc).difference(self.cache)}
-        parts = [(c, _before_punctuation(c)) for c in fresh]
-        self._learn(list({p for c, word in parts for p in (word, c[len(word):])}.difference(self.cache)))
-        for c, word in parts:
-            self.cache[c] = self.cache[word] + self.cache[c[len(word):]]
-        out = [b"".join(map(self.cache.__getitem__, doc)) for doc in chunks]
-        for c, word in parts:
+        cache = self.cache
+        fresh = set().union(*chunks).difference(cache)
+        whole, parts = set(), []
+        for c in fresh:
+            word = c.rstrip(PUNCTUATION)
+            if len(word) < len(c) and word and word.decode()[-1].isalnum():
+                parts.append((c, word, c[len(word):]))
+            else:
+                whole.add(c)
+        self._learn(whole.union(p for _, *both in parts for p in both if p not in cache))
+        for c, word, signs in parts:
+            cache[c] = cache[word] + cache[signs]
+        out = [b"".join(map(cache.__getitem__, doc)) for doc in chunks]
+        for c in fresh:
             if len(c) > CACHED_BYTES:
-                self.cache.pop(c, None)
-                self.cache.pop(word, None)
+                cache.pop(c, None)
+                cache.pop(c.rstrip(PUNCTUATION), None)
+        cache[b""] = b""
         return out
 
 
@@ -154,7 +181,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
     ``path`` is a new folder that all executors reach. The index, also stored as Parquet under
     ``path/index``, has a row per record: shard (files in order of ids), file, id, byte offset,
-    bytes and tokens, so a reader can fetch records in any order. ``end_id`` closes each document.
+    bytes, tokens and bytes of each token, so a reader can fetch records in any order. ``end_id`` closes each document.
     Null texts count as empty; repeated ids give a record each; ids must not be null.
     """
     spark = docs.sparkSession
@@ -181,9 +208,9 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                 for ident, ids in zip(first["id"], encoded):
                     record = framed(struct.pack("<q", ident) + ids + end)
                     out.write(record)
-                    rows.append((shard, name, ident, at, len(record), (len(ids) + len(end)) // encoder.dtype.itemsize))
+                    rows.append((shard, name, ident, at, len(record), (len(ids) + len(end)) // encoder.dtype.itemsize, encoder.dtype.itemsize))
                     at += len(record)
-                yield pd.DataFrame(rows, columns=["shard", "file", "id", "offset", "n_bytes", "n_tokens"])
+                yield pd.DataFrame(rows, columns=["shard", "file", "id", "offset", "n_bytes", "n_tokens", "token_bytes"])
                 first = next(batches, None)
 
     rows = id_and_text(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
@@ -193,25 +220,25 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
-def read_token_records(spark: SparkSession, path: str, token_bytes: int = 2) -> DataFrame:
+def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     """What the files under ``path`` hold, a row per record: ``id``, ``start`` (tokens of all records
     before it), ``n_tokens`` and ``ids_crc32``, the CRC-32 of its ids as 4-byte integers."""
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
-    files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n"), F.count("*").alias("records"))
+    files = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n"), F.count("*").alias("records"), F.first("token_bytes").alias("width"))
     # One row per file: few enough for a single task.
-    files = files.select("file", "records", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("start"))
+    files = files.select("file", "records", "width", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = file_system(path)
         for batch in batches:
-            for name, records, start in zip(batch["file"], batch["records"], batch["start"]):
+            for name, records, width, start in zip(batch["file"], batch["records"], batch["width"], batch["start"]):
                 rows = []
                 with store.open_input_stream(f"{folder}/{name}", buffer_size=1 << 20) as stream:
                     for _ in range(records):
                         data = read_record(stream)
                         if data is None:
                             raise ValueError(f"{name} has fewer records than its index")
-                        ids = np.frombuffer(data, f"<u{token_bytes}", offset=8)
+                        ids = np.frombuffer(data, f"<u{width}", offset=8)
                         rows.append((struct.unpack_from("<q", data)[0], start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                         start += len(ids)
                         if len(rows) == 10_000:

@@ -14,7 +14,7 @@ import corpus_pipeline
 from sparecast.llm import chat, fingerprint, jobs, toxicity
 from sparecast.llm.components import components
 from sparecast.llm.decontaminate import PassageAutomaton, benchmark_hits, remove_passages
-from sparecast.llm.licenses import license_notices
+from sparecast.llm.licenses import NOTICES, find_notices, license_notices
 from sparecast.llm.mixing import mix_sources, repeated, word_count
 from sparecast.llm.near_duplicates import near_duplicates, without_near_duplicates
 from sparecast.llm.quality import cotrained_quality
@@ -45,6 +45,17 @@ def test_license_notices_finds_exact_and_altered_ones(spark):
     assert [r.n_words for r in rows[3:6]] == [0, 0, 0] and len(rows) == 11
 
 
+def test_license_places_equal_a_plain_search_for_words():
+    phrases = {n.label: n.phrase.split() for n in NOTICES}
+    pieces = ["cc by nc", "cc by ncsa", "xcc by nc", "under the mit license", "under the mit licensexyz", "mit license", "apache license version 2",
+              "apache license version 20", "cc by", "nc", "cc", "the", "x", "2"]
+    random = np.random.default_rng(4)
+    for _ in range(2000):
+        text = " ".join(random.choice(pieces, random.integers(0, 9))).split()
+        places = [(label, i) for label, p in phrases.items() for i in range(len(text)) if text[i:i + len(p)] == p]
+        assert [(n["label"], n["first_word"]) for n in find_notices(" ".join(text)) if not n["edits"]] == sorted(places), text
+
+
 @pytest.mark.parametrize("window", [3, 10])
 def test_automaton_equals_search_for_every_window(window):
     items = {str(i): words(i, n, 6) for i, n in enumerate([30, 12, 2, 1, 0, 30])} | {"9": None}
