@@ -22,6 +22,13 @@ def _pointed(links: DataFrame, wider: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has a single link, and none to a node that has a link itself."""
+    ends = F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")), F.struct(F.col("b").alias("node"), F.lit(0).alias("out"))))
+    nodes = links.select(ends.alias("e")).groupBy("e.node").agg(F.sum("e.out").alias("out"), F.min("e.out").alias("least"))
+    return nodes.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("least") == 0))).agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id that it is linked with over any number of steps, for
     every id in the columns ``a`` and ``b`` of ``links``, but for those smallest ids themselves.
@@ -33,9 +40,6 @@ def components(links: DataFrame) -> DataFrame:
     work_root(links.sparkSession)
     now = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
            .where("a <> b").distinct().checkpoint())
-    state = None
-    while True:
+    while not _are_stars(now):
         now = _pointed(_pointed(now, wider=True), wider=False).checkpoint()
-        last, state = state, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    return now.select(F.col("a").alias("id"), F.col("b").alias("component_id"))

@@ -172,8 +172,8 @@ def _most_unlike(threshold: float) -> int:
     return int((1 - threshold + SLACK) * 0.75 * _HASHES)
 
 
-def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Confirmed links between nodes that join all that the candidates can join."""
+def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Components of nodes by the likeliest links, and the confirmed links between these components."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     label = F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH})")
     forest = nodes.withColumn("tree", trees).select("tree", label.alias("label"), "id", "n_shingles", "sketch")
@@ -198,7 +198,7 @@ def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> D
         of = joined.select(F.col("id").alias(end), F.col("component_id").alias(f"{end}_in"))
         pairs = pairs.join(of, end, "left").withColumn(f"{end}_in", F.coalesce(f"{end}_in", end))
     apart = pairs.where("a_in <> b_in").join(likely, ["a", "b"], "left_anti")
-    return joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(_confirmed(apart, sets, threshold))
+    return joined, _confirmed(apart, sets, threshold)
 
 
 def _met(most_unlike: int, threshold: float):
@@ -278,9 +278,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = rows.mapInPandas(_signed(words), "id long, n_shingles long, same binary, labels binary, sketch binary").checkpoint()
     nodes = signed.where("same is not null").groupBy("same").agg(
         F.min("id").alias("id"), *[F.min(c).alias(c) for c in ("n_shingles", "labels", "sketch")]).checkpoint()
-    joined = components(_links(rows, nodes, words, threshold))
+    joined, more = _links(rows, nodes, words, threshold)
     missed = _links_in_crowds(rows, nodes, joined, words, threshold)
-    joined = components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(missed))
+    joined = components(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more).unionByName(missed))
     first = nodes.select("same", F.col("id").alias("first_id")).join(joined, F.col("first_id") == F.col("id"), "left").select(
         "same", F.coalesce("component_id", "first_id").alias("component_id"))
     return (signed.select("id", "n_shingles", "same").join(first, "same", "left")

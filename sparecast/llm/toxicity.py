@@ -158,8 +158,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     index = ToxicityModel({stem: () for stem, _ in places}, 0.0)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def active(words: Counter) -> list[int]:
-            return [places[s, level] for s, n in index.found(words).items() for level in LEVELS if n >= level and (s, level) in places]
+        def active(words: Counter) -> bytes:
+            found = [places[s, level] for s, n in index.found(words).items() for level in LEVELS if n >= level and (s, level) in places]
+            return np.array(found, np.uint32).tobytes()
 
         for batch in batches:
             out = []
@@ -169,16 +170,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                 out.append((toxic, active(Counter(words)), swapped))
             yield pd.DataFrame(out, columns=["toxic", "features", "swapped"])
 
-    table = sample.mapInPandas(rows, "toxic int, features array<int>, swapped array<int>").collect()
+    # Places of features travel as bytes: Python lists of them would take several times the memory here.
+    table = sample.mapInPandas(rows, "toxic int, features binary, swapped binary").toArrow()
     x = np.zeros((len(table), len(places)), np.float32)
-    for i, r in enumerate(table):
-        x[i, r.features] = 1
-    swapped = [i for i, r in enumerate(table) if r.swapped]
+    for own, found in zip(x, table["features"]):
+        own[np.frombuffer(found.as_py(), np.uint32)] = 1
+    swapped = [i for i, s in enumerate(table["swapped"]) if s.as_py()]
     pairs = np.zeros((len(swapped), len(places)), np.float32)
-    for j, i in enumerate(swapped):
-        pairs[j, table[i].swapped] = 1
+    for pair, i in zip(pairs, swapped):
+        pair[np.frombuffer(table["swapped"][i].as_py(), np.uint32)] = 1
     pairs -= x[swapped]
-    w, bias = _fit(x, np.array([r.toxic for r in table], np.float32), pairs, fairness, l2, steps)
+    w, bias = _fit(x, table["toxic"].to_numpy().astype(np.float32), pairs, fairness, l2, steps)
     return ToxicityModel({stem: tuple(float(w[places[stem, level]]) if (stem, level) in places else 0.0 for level in LEVELS)
                           for stem, _ in places}, bias)
 
