@@ -19,9 +19,6 @@ from sparecast.sources.storage import work_root
 #: by a shuffle.
 BROADCAST_SOURCES = 100_000
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-
-
 def word_count(text: Column) -> Column:
     """Runs of anything but ASCII white space."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
@@ -116,13 +113,9 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, total_share:
                                          (p["whole"] * n + more).cast("long").alias("taken"))).drop(planned)
 
 
-def repeated(mixed: DataFrame, text_col: str = "text", into: str = "mix") -> DataFrame:
-    """The mix itself: each document as often as ``into`` says. Of a partly taken one, the first words,
-    between single blanks, make one more document. Sizes must be counts of words without white space."""
-    size, taken = F.col(into)["size"], F.col(into)["taken"]
-    copies = F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))
-    left = F.transform(copies, lambda i: taken - (i - 1) * size < size)
-    part = F.array_join(F.slice(F.split(F.regexp_replace(text_col, f"^{WHITE_SPACE}", ""), WHITE_SPACE), 1, F.pmod(taken, size).cast("int")), " ")
-    cut = free_name(mixed, "cut")
-    return (mixed.where(taken > 0).withColumn(cut, F.explode(left))
-            .withColumn(text_col, F.when(F.col(cut), part).otherwise(F.col(text_col))).drop(cut, into))
+def repeated(mixed: DataFrame, into: str = "mix") -> DataFrame:
+    """The mix itself: each document as often as ``into`` says, always whole. The one of each source that is
+    taken in part is rounded, so a source comes within half a document of its target."""
+    times = F.round(F.col(into)["taken"] / F.col(into)["size"]).cast("int")
+    copy = free_name(mixed, "copy")
+    return mixed.where(F.col(into)["taken"] > 0).withColumn(copy, F.explode(F.array_repeat(F.lit(0), times))).drop(copy, into)

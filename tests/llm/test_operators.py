@@ -183,15 +183,19 @@ def test_mix_meets_targets_and_is_repeatable(spark):
     for own in by.values():
         assert sum(m.taken for m in own) == pytest.approx(own[0].target, abs=1) and all(m.taken <= 2 * m.size for m in own)
     assert sorted(map(str, rows)) == sorted(map(str, mixed.collect()))
-    out = repeated(mixed).groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("n")).collect()
-    assert {r.source: r.n for r in out} == {s: sum(m.taken for m in own) for s, own in by.items()}
+    out = repeated(mixed)
+    assert {r.text for r in out.collect()} <= set(texts)  # always whole
+    words_of = {r.source: r.n for r in out.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("n")).collect()}
+    for source, own in by.items():
+        part = max((m.size for m in own if m.size and m.taken % m.size), default=0)
+        assert abs(words_of[source] - own[0].target) <= part / 2 + 1
     assert mix_sources(documents(spark, []), word_count(F.col("text")), weights).count() == 0
 
 
 def test_pipeline_mixes_as_many_words_as_the_mix_alone(spark):
     docs = documents(spark, [words(i, 50) for i in range(40)], ["a", "b"] * 20)
     mixed = corpus_pipeline.mix(spark, docs, "")
-    assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == pytest.approx(jobs.MIX_SHARE * 40 * 50, abs=2)
+    assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == pytest.approx(jobs.MIX_SHARE * 40 * 50, abs=50)  # half a document for each source
 
 
 def test_token_records_hold_what_the_tokenizer_gives(spark):
