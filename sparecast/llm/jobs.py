@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document from its text and its metadata, and whether to keep it."""
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = cotrained_quality(table(spark, data_dir, "documents"), labels)
+    scored = cotrained_quality(table(spark, data_dir, "documents"), labels, metadata=("source", "lang", "n_chars"))
     return scored.withColumnRenamed("id", "doc_id").withColumn("kept", F.col("score") >= GOOD_FROM)
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 #: Characters before and after a candidate that are kept for the neighbouring words.
 CONTEXT = 40
 
-#: Words that fill identifiers and placeholders, but not random secrets.
-DICTIONARY = ("access", "account", "admin", "build", "change", "client", "config", "default", "demo", "dummy", "example",
+#: Words that fill placeholders, but not random secrets. The words of the documents themselves come on top.
+PLACEHOLDERS = ("access", "account", "admin", "build", "change", "client", "config", "default", "demo", "dummy", "example",
               "file", "image", "index", "insert", "name", "page", "password", "placeholder", "release", "replace", "sample",
               "secret", "server", "test", "token", "user", "value", "version", "your")
 SECRET_WORDS = "api|auth|bearer|credential|key|pass|passwd|password|private|pwd|secret|token"
@@ -31,6 +31,9 @@ CANDIDATE = (r"""(?<=[=:>]\s{0,3}["'`]?)(?<=(?i:""" + SECRET_WORDS + r""")s?(?:[
 OTHER_WORDS = "card|checksum|commit|digest|guid|hash|id|md5|order|phone|revision|sha|sha1|sha256|uuid"
 TEST_PATHS = "demo|doc|docs|example|examples|fixture|fixtures|mock|sample|spec|test|tests"
 
+#: So many of the commonest words are taken from the documents, with so many letters at least.
+COMMON_WORDS, LETTERS = 500, 4
+
 FEATURES = ("size", "changes", "digits", "capitals", "distinct", "hexadecimal", "in_dictionary", "test_path", "secret_word",
             "other_word", "assigned", "quoted")
 
@@ -48,11 +51,20 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.select("id", "path", F.explode(found).alias("f")).select("id", "path", "f.*")
 
 
+def common_words(docs: DataFrame, text_col: str = "text", most: int = COMMON_WORDS) -> tuple[str, ...]:
+    """PLACEHOLDERS and the ``most`` words found in the most documents: words of ASCII letters, in lower case.
+    Counted over all documents; only these few words reach the driver."""
+    words = F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), "[^a-z]+"))
+    found = docs.select(F.explode(words).alias("word")).where(F.char_length("word").between(LETTERS, 20)).groupBy("word").count()
+    top = found.orderBy(F.desc("count"), "word").limit(most).collect()
+    return tuple(sorted({*PLACEHOLDERS, *(r["word"] for r in top)}))
+
+
 def _share(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.greatest(F.char_length(text), F.lit(1))
 
 
-def described(findings: DataFrame, dictionary: tuple[str, ...] = DICTIONARY) -> DataFrame:
+def described(findings: DataFrame, dictionary: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
     """Adds the columns FEATURES to findings with path, before, finding and after; nulls count as empty."""
     finding, path, before, after = (F.coalesce(F.col(c), F.lit("")) for c in ("finding", "path", "before", "after"))
     longest_first = "|".join(sorted(dictionary, key=len, reverse=True))
@@ -76,17 +88,33 @@ def described(findings: DataFrame, dictionary: tuple[str, ...] = DICTIONARY) ->
         "quoted": flag(before.rlike("[\"'`]$") & after.rlike("^[\"'`]"))})
 
 
-def fit_secret_filter(labelled: DataFrame, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel:
+def fit_secret_filter(labelled: DataFrame, dictionary: tuple[str, ...] = PLACEHOLDERS, trees: int = 40, depth: int = 8, seed: int = 17) -> PipelineModel:
     """A forest for findings like those of :func:`candidates` with ``label``, 1 for a secret and 0 for a
-    false positive. Rows with another label are left out; at least one row must be left."""
-    rows = described(labelled.withColumn("label", F.col("label").cast("double")).where("label in (0, 1)"))
+    false positive. Rows with another label are left out; at least one row must be left. Repeated rows count
+    each time, and nulls in the other columns count as empty."""
+    rows = described(labelled.withColumn("label", F.col("label").cast("double")).where("label in (0, 1)"), dictionary)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featuresCol="features", labelCol="label",
                                     probabilityCol="probability", featureSubsetStrategy="sqrt")
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows)
 
 
-def score_findings(findings: DataFrame, model: PipelineModel) -> DataFrame:
-    """id, nth, finding and ``score``, the share of the forest's votes for a secret."""
-    votes = vector_to_array("probability")
-    scored = model.transform(described(findings.select("id", "nth", "path", "finding", "before", "after")))
-    return scored.select("id", "nth", "finding", F.coalesce(F.get(votes, F.lit(1)), F.lit(0.0)).alias("score"))
+def _voted(findings: DataFrame, model: PipelineModel, dictionary: tuple[str, ...]) -> DataFrame:
+    votes = F.get(vector_to_array("probability"), F.lit(1))
+    return model.transform(described(findings, dictionary)).withColumn("score", F.coalesce(votes, F.lit(0.0)))
+
+
+def score_findings(findings: DataFrame, model: PipelineModel, dictionary: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
+    """id, nth, finding and ``score``, the share of the forest's votes for a secret, of each finding. Repeated
+    findings get equal scores, nulls count as empty, and without findings there are no rows."""
+    return _voted(findings.select("id", "nth", "path", "finding", "before", "after"), model, dictionary).select("id", "nth", "finding", "score")
+
+
+def held_out_error(labelled: DataFrame, threshold: float = 0.5, dictionary: tuple[str, ...] = PLACEHOLDERS, **settings) -> dict[str, float | None]:
+    """``precision`` and ``recall`` of a filter that reports scores from ``threshold`` on: fitted on four fifths of
+    the labelled findings and tested on the rest, by a hash of the finding, so that no string is in both.
+    None where nothing was reported, or where the rest has no secret."""
+    rest = F.pmod(F.xxhash64("finding"), F.lit(5)) == 0
+    scored = _voted(labelled.where(rest), fit_secret_filter(labelled.where(~rest), dictionary, **settings), dictionary)
+    secret, reported = F.col("label") == 1, F.col("score") >= threshold
+    hits, real, all_reported = scored.agg(F.count_if(secret & reported), F.count_if(secret), F.count_if(reported)).first()
+    return {"precision": hits / all_reported if all_reported else None, "recall": hits / real if real else None}

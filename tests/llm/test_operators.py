@@ -17,9 +17,9 @@ from sparecast.llm.decontaminate import PassageAutomaton, benchmark_hits, remove
 from sparecast.llm.licenses import NOTICES, find_notices, license_notices
 from sparecast.llm.mixing import mix_sources, repeated, word_count
 from sparecast.llm.near_duplicates import near_duplicates, without_near_duplicates
-from sparecast.llm.quality import cotrained_quality
+from sparecast.llm.quality import cotrained_quality, surest
 from sparecast.llm.records import read_record, read_token_records, write_token_records
-from sparecast.llm.secret_filter import candidates, fit_secret_filter, score_findings
+from sparecast.llm.secret_filter import candidates, common_words, fit_secret_filter, held_out_error, score_findings
 from sparecast.sources.storage import new_work_dir
 
 #: Has columns that clash with names used inside the operators.
@@ -263,6 +263,14 @@ def test_secret_filter_uses_context(spark):
     found = candidates(documents(spark, [f'x token = "{code}" y', f"see commit {code} by me", *ODD]))
     scores = {r.id: r.score for r in score_findings(found, model).collect()}
     assert scores.keys() == {0, 1} and scores[0] > 0.8 and scores[1] < 0.2
+    assert score_findings(candidates(documents(spark, ODD[:4])), model).collect() == []
+    assert held_out_error(labelled) == {"precision": 1.0, "recall": 1.0}
+    assert held_out_error(labelled.withColumn("label", F.lit(0))) == {"precision": None, "recall": None}
+
+
+def test_common_words_come_from_all_documents(spark):
+    found = common_words(documents(spark, ["Gearbox valve", "valve, GEARBOX", "gearbox piston", "oil oil", None, ""]), most=2)
+    assert {"gearbox", "valve", "example"} <= set(found) and not {"piston", "oil"} & set(found)
 
 
 def test_assigned_secrets_are_candidates_with_their_names_as_context(spark):
@@ -278,3 +286,21 @@ def test_quality_separates_junk(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(150)], "doc_id long, quality int")
     scored = {r.id: r.score for r in cotrained_quality(documents(spark, texts), labels, metadata=("source",)).collect()}
     assert len(scored) == len(texts) and all((scored[i] > 0.5) == (i % 3 > 0) for i in range(150, 240))
+
+
+def test_both_quality_models_pass_on_both_classes(spark):
+    rng = np.random.default_rng(2)
+    for z in (rng.normal(1.39, 0.3, 2000), np.repeat([1.0, 1.8], 1000)):
+        scored = spark.createDataFrame([(i, float(v)) for i, v in enumerate(z)], "id long, z double")
+        counts = {r.label: r["count"] for r in surest(scored, "z", 0.8, 0.2).groupBy("label").count().collect()}
+        assert counts[1.0] == pytest.approx(320, abs=10) and counts[0.0] == pytest.approx(80, abs=10)
+    knows_nothing = spark.range(2000).withColumn("z", F.lit(float(np.log(4))))
+    assert surest(knows_nothing, "z", 0.8).count() == 0
+
+
+def test_quality_without_labels_or_documents(spark):
+    labels = spark.createDataFrame([(0, 1), (1, 5)], "doc_id long, quality int")
+    docs = documents(spark, ["a b", None])
+    assert cotrained_quality(docs, labels.limit(0), metadata=("source",)).select("score").distinct().collect() == [(0.5,)]
+    assert all(r.score > 0.9 for r in cotrained_quality(docs, labels, metadata=("source",)).collect())
+    assert cotrained_quality(docs.limit(0), labels, metadata=("source",)).collect() == []
