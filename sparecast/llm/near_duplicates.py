@@ -8,12 +8,14 @@ groups rows by a signature, and a task gets a stretch of the order, wherever it
 Candidates are confirmed on the full sets of shingles. Documents with equal sets are one node.
 
 In a crowded region, the neighbours of a document need not be those that it resembles. There, all
-documents outside the region's largest component are compared with the whole region.
+documents outside the region's largest component are compared with the whole region. A region too
+large for this is first split by the next hashes of its labels, as deep as it takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,10 @@ from sparecast.sources.storage import work_root
 TREES, DEPTH, LEAST_DEPTH = 16, 8, 3
 #: Rows back in the order that each row is compared with, and the best of them that are passed on.
 REACH, BEST = 64, 4
-#: Rows on either side of a block of comparisons in a crowded region.
-BLOCK = 512
+#: Rows on either side of a block of comparisons in a crowded region, and the blocks of a region from which on it is split.
+BLOCK, MOST_BLOCKS = 512, 16
+#: Shingles whose members are counted at a time, in a matrix of 16 MB for a full block.
+WIDTH = 4096
 #: An estimate may be so far below the threshold: over four times its standard deviation.
 SLACK = 0.18
 #: Tables of so many ids at most are sent to all executors (16 MB); larger ones are joined by a shuffle.
@@ -201,34 +205,58 @@ def _links(rows: DataFrame, nodes: DataFrame, words: int, threshold: float) -> t
     return joined, _confirmed(apart, sets, threshold)
 
 
+def _near(block: pd.DataFrame, most_unlike: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the rows of a block that ask and of the others, and which of them may be linked, by their sketches."""
+    size, component = block["n_shingles"].to_numpy(), block["component_id"].to_numpy()
+    sketch = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+    asks = block["asks"].to_numpy(bool)
+    asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+    near = component[asking][:, None] != component[asked]
+    one, two = size[asking][:, None], size[asked]
+    near &= np.minimum(one, two) >= threshold * np.maximum(one, two)
+    if near.any():
+        near &= _unlike(sketch[asking][:, None], sketch[asked]) <= most_unlike
+    return asking, asked, near
+
+
+def _with_partners(most_unlike: int, threshold: float):
+    """The rows of a block that may be linked with one on its other side."""
+    def keep(block: pd.DataFrame) -> pd.DataFrame:
+        asking, asked, near = _near(block, most_unlike, threshold)
+        return block.iloc[np.concatenate([asking[near.any(axis=1)], asked[near.any(axis=0)]])]
+    return keep
+
+
+def _in_common(block: pd.DataFrame, asking: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """How many shingles each asking row has in common with each asked one."""
+    size = block["n_shingles"].to_numpy()
+    codes, times = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True, return_counts=True)[1:]
+    rows, shared = np.repeat(np.arange(len(block)), size), times[codes] > 1
+    rows, codes = rows[shared], (np.cumsum(times > 1) - 1)[codes[shared]]
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    both = np.zeros((len(asking), len(asked)), np.float32)
+    for first in range(0, codes[-1] + 1 if len(codes) else 0, WIDTH):
+        lo, hi = np.searchsorted(codes, [first, first + WIDTH])
+        has = np.zeros((len(block), WIDTH), np.float32)
+        has[rows[lo:hi], codes[lo:hi] - first] = 1
+        both += has[asking] @ has[asked].T
+    return both.astype(np.int64)
+
+
 def _met(most_unlike: int, threshold: float):
     """Links between the rows of a block that ask and the others, one at most for each two components."""
     def meet(block: pd.DataFrame) -> pd.DataFrame:
         ids, size = block["id"].to_numpy(), block["n_shingles"].to_numpy()
         component = block["component_id"].to_numpy(copy=True)
-        sketch = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
-        asks = block["asks"].to_numpy(bool)
-        asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
-        near = component[asking][:, None] != component[asked]
-        one, two = size[asking][:, None], size[asked]
-        near &= np.minimum(one, two) >= threshold * np.maximum(one, two)
-        if near.any():
-            near &= _unlike(sketch[asking][:, None], sketch[asked]) <= most_unlike
+        asking, asked, near = _near(block, most_unlike, threshold)
         found = []
         if near.any():
-            known, codes = np.unique(np.concatenate(block["shingles"].to_list()), return_inverse=True)
-            codes = np.split(codes, np.cumsum(size)[:-1])
-            own = np.zeros(len(known), bool)
+            both = _in_common(block, asking, asked)
+            near &= 100 * both >= round(threshold * 100) * (size[asking][:, None] + size[asked] - both)
             for row in np.flatnonzero(near.any(axis=1)):
                 at, others = asking[row], asked[near[row]]
-                others = others[component[others] != component[at]]
-                if not len(others):
-                    continue
-                own[codes[at]] = True
-                starts = np.cumsum(size[others]) - size[others]
-                both = np.add.reduceat(own[np.concatenate([codes[o] for o in others])], starts, dtype=np.int64)
-                own[codes[at]] = False
-                for other in others[100 * both >= round(threshold * 100) * (size[at] + size[others] - both)]:
+                for other in others[component[others] != component[at]]:
                     if component[other] != component[at]:
                         found.append((ids[at], ids[other]))
                         component[component == component[other]] = component[at]
@@ -236,22 +264,36 @@ def _met(most_unlike: int, threshold: float):
     return meet
 
 
+def _in_crowds(placed: DataFrame) -> DataFrame:
+    """Rows (``tree``, ``label``, ``id``, ``component_id``) of each region with more rows than each of them passes
+    on, with the region's ``largest`` component and its number of blocks: ``down`` for those outside that
+    component, ``across`` for all. Regions of too many blocks are taken apart by one more hash at a time."""
+    found = []
+    for depth in range(LEAST_DEPTH, DEPTH + 1):
+        placed = placed.withColumn("region", F.xxhash64("tree", F.substring("label", 1, 2 * depth)))
+        crowds = (placed.groupBy("region", "component_id").agg(F.count("*").alias("n")).groupBy("region")
+                  .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component_id")).alias("largest"))
+                  .where((F.col("n") > BEST + 1) & (F.col("n") > F.col("largest.n")))
+                  .select(F.col("region").alias("crowd"), F.col("largest.component_id").alias("largest"),
+                          F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("down"))
+                  .withColumn("split", (F.col("across") * F.col("down") > MOST_BLOCKS) & F.lit(depth < DEPTH)).checkpoint())
+        n, n_split = crowds.agg(F.count("*"), F.count_if("split")).first()
+        rows = placed.join(F.broadcast(crowds) if n <= BROADCAST_IDS else crowds, F.col("region") == F.col("crowd")).checkpoint()
+        found.append(rows.where(~F.col("split")))
+        if not n_split:
+            break
+        placed = rows.where("split").select(*placed.columns)
+    return reduce(DataFrame.unionByName, found)
+
+
 def _links_in_crowds(rows: DataFrame, nodes: DataFrame, joined: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The links that neighbours in the forest have missed: where a region has more rows than each of them
-    passes on, those outside its largest component meet all of its rows, in blocks of bounded size."""
+    """The links that neighbours in the forest have missed: in a crowded region, the rows outside its largest
+    component meet all of its rows, in blocks of bounded size. Blocks get the sketches of all their rows, and
+    the full sets of those only that may have a link there."""
     joined = joined.select(F.col("id").alias("member"), "component_id")
-    placed = (nodes.join(joined, F.col("id") == F.col("member"), "left")
-              .select("id", F.coalesce("component_id", "id").alias("component_id"), "labels", "n_shingles", "sketch"))
-    regions = F.array(*[F.xxhash64(F.lit(tree), F.substring("labels", tree * 2 * DEPTH + 1, 2 * LEAST_DEPTH)) for tree in range(TREES)])
-    placed = placed.withColumn("region", F.explode(regions)).drop("labels")
-    crowds = (placed.groupBy("region", "component_id").agg(F.count("*").alias("n")).groupBy("region")
-              .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component_id")).alias("largest"))
-              .where((F.col("n") > BEST + 1) & (F.col("n") > F.col("largest.n")))
-              .select(F.col("region").alias("crowd"), F.col("largest.component_id").alias("largest"),
-                      F.ceil(F.col("n") / BLOCK).alias("across"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("down")).checkpoint())
-    crowds = F.broadcast(crowds) if crowds.count() <= BROADCAST_IDS else crowds
-    placed = placed.join(crowds, F.col("region") == F.col("crowd")).checkpoint()
-    sets = _full_sets(rows, placed.select("id").distinct(), words).withColumnRenamed("id", "of")
+    labels = F.posexplode(F.array(*[F.substring("labels", tree * 2 * DEPTH + 1, 2 * DEPTH) for tree in range(TREES)])).alias("tree", "label")
+    placed = _in_crowds(nodes.join(joined, F.col("id") == F.col("member"), "left")
+                        .select("id", F.coalesce("component_id", "id").alias("component_id"), "n_shingles", "sketch", labels))
 
     def dealt(asks: bool) -> DataFrame:
         fixed, free = ("down", "across") if asks else ("across", "down")
@@ -259,8 +301,13 @@ def _links_in_crowds(rows: DataFrame, nodes: DataFrame, joined: DataFrame, words
         return side.select("region", F.pmod(F.xxhash64("id"), fixed).alias(f"{fixed}_at"), F.explode(F.sequence(F.lit(0).cast("long"), F.col(free) - 1)).alias(f"{free}_at"),
                            "id", "component_id", "n_shingles", "sketch", F.lit(asks).alias("asks"))
 
-    both = dealt(True).unionByName(dealt(False)).join(sets, F.col("id") == F.col("of")).drop("of")
-    return both.groupBy("region", "down_at", "across_at").applyInPandas(_met(_most_unlike(threshold), threshold), "a long, b long")
+    block, limits = ["region", "down_at", "across_at"], (_most_unlike(threshold), threshold)
+    # A number of its own keeps Spark from merging these tasks: their work grows faster than their few bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = dealt(True).unionByName(dealt(False)).repartition(tasks, *block)
+    likely = both.groupBy(*block).applyInPandas(_with_partners(*limits), both.schema).checkpoint()
+    sets = _full_sets(rows, likely.select("id").distinct(), words).withColumnRenamed("id", "of")
+    return likely.join(sets, F.col("id") == F.col("of")).drop("of").repartition(tasks, *block).groupBy(*block).applyInPandas(_met(*limits), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -16,6 +16,7 @@ from sparecast.llm.components import components
 from sparecast.llm.decontaminate import PassageAutomaton, benchmark_hits, remove_passages
 from sparecast.llm.licenses import NOTICES, find_notices, license_notices
 from sparecast.llm.mixing import mix_sources, repeated, word_count
+from sparecast.llm import near_duplicates as near_duplicates_module
 from sparecast.llm.near_duplicates import near_duplicates, without_near_duplicates
 from sparecast.llm.quality import cotrained_quality, surest
 from sparecast.llm.records import read_record, read_token_records, write_token_records
@@ -169,6 +170,22 @@ def test_near_duplicates_join_copies_that_only_resemble_the_original(spark):
     assert len(rows) == 901 and {r.component_id for r in rows} == {0}
 
 
+def test_near_duplicates_in_regions_split_by_more_hashes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 24)
+    monkeypatch.setattr(near_duplicates_module, "MOST_BLOCKS", 4)
+    rng = np.random.default_rng(4)
+    template = np.arange(200)
+    # Made-up pages of one template: some alike in 0.8 of their words, most in less.
+    pages = [np.where(rng.random(200) < rng.uniform(0.82, 0.95), template, rng.integers(200, 4000, 200)) for _ in range(400)]
+    sets = [set(p.tolist()) for p in pages]
+    alike = {(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    rows = {r.id: r.component_id for r in near_duplicates(documents(spark, [" ".join(map(str, p)) for p in pages]), words=1).collect()}
+    met = sum(rows[i] == rows[j] for i, j in alike)
+    assert len(alike) > 500 and met >= 0.97 * len(alike)
+    linked = {i for pair in alike for i in pair}
+    assert all(rows[i] == i for i in range(400) if i not in linked)
+
+
 def test_mix_meets_targets_and_is_repeatable(spark):
     texts = [*ODD, *[words(i, 5 + i % 50) for i in range(300)]]
     sources = [(None, "a", "b", "tiny")[i % 3 if i != 20 else 3] for i in range(len(texts))]
