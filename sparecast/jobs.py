@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.operators.cleaning import clean_rows, invalid_rows
-from sparecast.plans import accuracy, backtest, forecast, history, launches, monthly, panel, publish, regression, stored_models
+from sparecast.plans import accuracy, backtest, forecast, history, launches, model_choice, monthly, panel, publish, regression, stored_models
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history, read_history
 
@@ -87,6 +87,11 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_models.forecast_revisions(demand(spark, data_dir), RUN_DATE)
 
 
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series forecast by its own model or by one shared by all, whichever did better in the backtest."""
+    return model_choice.best_model_forecast(demand(spark, data_dir), RUN_DATE)
+
+
 def forecast_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series cap: three sample standard deviations of the monthly history totals."""
     return forecast.forecast_caps(demand(spark, data_dir), run_date=RUN_DATE)
