@@ -156,7 +156,8 @@ def ingest_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = demand(spark, data_dir)
     clean_path = storage.new_work_dir(spark, "demand-clean")
     quarantine_path = storage.new_work_dir(spark, "demand-quarantine")
-    (clean_rows(raw).withColumn("month", F.date_format("ds", "yyyy-MM"))
+    # Dealt out by month, no task sorts more than a bounded part of the lines, however large the files read are.
+    (clean_rows(raw).withColumn("month", F.date_format("ds", "yyyy-MM")).hint("rebalance", 200, "month")
      .write.partitionBy("month").parquet(clean_path))
     invalid_rows(raw).write.parquet(quarantine_path)
     from sparecast.operators.cleaning import CLEAN_COLUMNS

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sparecast import jobs
 from sparecast.operators.cleaning import invalid_rows
 from sparecast.plans.history import daily_demand
 from sparecast.sources import storage
@@ -59,3 +60,13 @@ def test_ingest_writes_each_row_once(spark):
     out = read_clean(spark, clean)
     assert out.count() == 3 and out.where(F.col("qty").isNull()).count() == 1
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_clean_table_is_dealt_out_by_month(spark, tmp_path):
+    # Every file read holds every month; none of its readers sorts and writes them all.
+    keys = [20240101, 20240201, 20240301, 20240230]
+    rows = _rows(keys, [1.0, 2.0, 3.0, 4.0], dt.datetime(2024, 4, 1)) * 4
+    for _ in range(4):
+        spark.createDataFrame(rows, DEMAND_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/demand_history.parquet")
+    clean = jobs.ingest_demand_history(spark, str(tmp_path))
+    assert clean.count() == 3 * 4 * 4 and len(clean.inputFiles()) == 3
