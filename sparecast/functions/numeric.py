@@ -65,6 +65,7 @@ def array_mean_std(arr: Column) -> tuple[Column, Column]:
     """Mean and sample standard deviation (two-pass) of a non-null double array."""
     n = F.size(arr).cast("double")
     mean = array_sum(arr) / n
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    # As the variable of an outer function the mean is computed once, not again for every element.
+    ss = F.transform(F.array(mean), lambda m: F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m)))[0]
     std = F.when(n >= 2, F.sqrt(ss / (n - 1)))
     return mean, std

@@ -23,15 +23,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparecast.functions.dates import month_windows
 
-# Series solved together per NumPy call; bounds the centred lag tensor to about
-# CHUNK x days x lags doubles (about 40 MB at 256 series, 800 days and 24 lags).
+# Series solved together per NumPy call: few enough that their days stay in the processor's cache
+# (about 1.6 MB at 256 series and 800 days).
 CHUNK = 256
 # Daily forecasts stay within +- this value, so a diverging model keeps its direction and month
 # sums of its forecasts stay finite.
@@ -96,18 +95,35 @@ def ridge_autoregressions(values: np.ndarray, lags: int, alphas: Sequence[float]
     Targets are all t with ``lags`` earlier values. Inputs and target are centred, so the
     intercept is not penalised: ``(Xc'Xc + alpha I) c = Xc'yc`` and ``b = mean(y) - mean(X) c``.
     """
-    windows = sliding_window_view(values, lags + 1, axis=1)
-    x = windows[:, :, lags - 1::-1] if lags > 0 else windows[:, :, :0]
-    target = windows[:, :, lags]
-    x_mean = x.mean(axis=1)
-    y_mean = target.mean(axis=1)
-    xc = x - x_mean[:, None, :]
-    yc = target - y_mean[:, None]
-    gram = np.matmul(xc.transpose(0, 2, 1), xc)
-    rhs = np.matmul(xc.transpose(0, 2, 1), yc[:, :, None])
+    moments, means = lag_moments(values, lags)
     for alpha in alphas:
-        coef = np.linalg.solve(gram + alpha * np.eye(lags), rhs)[:, :, 0]
-        yield y_mean - np.einsum("bi,bi->b", x_mean, coef), coef
+        coef = np.linalg.solve(moments[:, 1:, 1:] + alpha * np.eye(lags), moments[:, 1:, :1])[:, :, 0]
+        yield means[:, 0] - np.einsum("bi,bi->b", means[:, 1:], coef), coef
+
+
+def lag_moments(values: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centred products ``(n, lags + 1, lags + 1)`` and means ``(n, lags + 1)`` of every row's values 0 to
+    ``lags`` days back, over all days with ``lags`` earlier ones.
+
+    Two lags and the next two cover the same products but for one at each end, so only the products
+    with the day itself are summed up over all days.
+    """
+    n, days = values.shape
+    level = values.mean(axis=1)
+    # Around 0, large levels with a small spread lose no digits.
+    v = values - level[:, None]
+    count = days - lags
+    products = np.empty((n, lags + 1, lags + 1))
+    for lag in range(lags + 1):
+        products[:, 0, lag] = np.einsum("bt,bt->b", v[:, lags:], v[:, lags - lag:days - lag])
+    products[:, :, 0] = products[:, 0, :]
+    # Days that a further lag adds at the start and leaves out at the end.
+    first, last = v[:, :lags][:, ::-1], v[:, days - lags:][:, ::-1]
+    sums = np.cumsum(np.concatenate([v[:, lags:].sum(axis=1, keepdims=True), first - last], axis=1), axis=1)
+    means = sums / count
+    for lag in range(lags):
+        products[:, lag + 1, 1:] = products[:, lag, :-1] + first[:, lag, None] * first - last[:, lag, None] * last
+    return products - count * means[:, :, None] * means[:, None, :], means + level[:, None]
 
 
 def roll_forward(intercept: np.ndarray, coef: np.ndarray, window: np.ndarray, steps: int) -> np.ndarray:

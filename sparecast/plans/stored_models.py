@@ -57,7 +57,7 @@ def forecast_from_models(history: DataFrame, models: DataFrame, run_date="2024-0
     ready = known.withColumns({"fitted": F.col("coef").isNotNull(), "intercept": F.coalesce("intercept", F.lit(0.0)),
                                "coef": F.coalesce("coef", F.array_repeat(F.lit(0.0), lags))})
     fc = forecast_arrays(forecast_recursive(ready, steps), cut, steps, **settings)
-    return fc.select(*keys, "fitted", F.inline("months")).withColumn("value", F.when(F.col("fitted"), F.col("value"))).drop("fitted")
+    return fc.select(*keys, "fitted", F.inline_outer("months")).withColumn("value", F.when(F.col("fitted"), F.col("value"))).drop("fitted")
 
 
 def refit_backtest(history: DataFrame, run_date="2024-03-15", months: int = 12, start=DEFAULT_START, keys: Sequence[str] = SERIES_KEYS,
@@ -72,11 +72,13 @@ def refit_backtest(history: DataFrame, run_date="2024-03-15", months: int = 12,
     start, end = to_date_value(start), resolve_cutoff(run_date)
     windows = month_windows(start, (end - start).days)
     tested = range(len(windows) - months, len(windows))
-    series = series_in_calendar(history, start, end, keys).drop(*keys)
+    # The caps pass through the fit as a column, so both forecasts of a month share one.
+    caps = F.array(*[history_cap(F.slice("month_totals", 1, month), sigmas) for month in tested])
+    series = series_in_calendar(history, start, end, keys).drop(*keys).withColumn("caps", caps)
     fc = forecast_month_by_month(series, [windows[i][2:] for i in tested], lags, alpha, floor)
 
     def miss(which: str, at: int, month: int):
-        value, cap = F.col(which)[at], history_cap(F.slice("month_totals", 1, month), sigmas)
+        value, cap = F.col(which)[at], F.col("caps")[at]
         return round_half_even(F.when(value > cap, cap).otherwise(value), digits) - F.col("month_totals")[month]
 
     rows = F.array(*[F.struct(F.lit(dt.date(*windows[month][:2], 1)).alias("ds"), *[miss(which, at, month).alias(which) for which in ("stored", "refit")])

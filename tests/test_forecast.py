@@ -1,6 +1,7 @@
 """The per-series autoregression and the forecast run against direct NumPy computations."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.functions.dates import forecast_cutoffs, month_windows
+from sparecast.operators import autoreg
 from sparecast.operators.autoreg import fit_autoreg, forecast_recursive, ridge_autoregression, roll_forward
 from sparecast.plans import backtest, forecast
 from sparecast.sources.demand import DEMAND_SCHEMA, read_demand_history
@@ -38,6 +40,27 @@ def test_ridge_matches_augmented_least_squares():
         assert coef[i] == pytest.approx(c, rel=1e-7, abs=1e-9)
 
 
+@pytest.mark.parametrize("lags", [0, 1, 24, 48])
+def test_lag_moments_equal_those_of_the_windows(lags):
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random((5, 300)) < 0.2, rng.integers(1, 500, (5, 300)), 0).astype(float)
+    values[1], values[2] = 0.0, values[2] + 1e6
+    products, means = autoreg.lag_moments(values, lags)
+    for row, found, mean in zip(values, products, means):
+        windows = np.stack([row[lags - lag:len(row) - lag] for lag in range(lags + 1)])
+        assert np.allclose(mean, windows.mean(axis=1), rtol=1e-12)
+        assert np.allclose(found, np.cov(windows, bias=True) * windows.shape[1], rtol=1e-9, atol=1e-4)
+
+
+def test_fit_holds_no_window_of_every_day():
+    values = np.random.default_rng(4).random((64, 800))
+    tracemalloc.start()
+    autoreg.ridge_autoregression(values, 48, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * values.nbytes / 2
+
+
 def test_cutoffs_roll_over_december():
     assert forecast_cutoffs("2023-08-15") == (dt.date(2023, 9, 1), dt.date(2023, 3, 1))
     assert forecast_cutoffs("2023-12-15") == (dt.date(2024, 1, 1), dt.date(2023, 7, 1))
