@@ -43,7 +43,10 @@ def _training_series(history: DataFrame, start: dt.date, cut: dt.date, steps: in
 
 
 def _with_pairs(fc: DataFrame, cut: dt.date, steps: int) -> DataFrame:
-    """Adds ``pairs``: horizon, year, month, forecast (rounded, as published) and actual of each month."""
+    """Adds ``pairs``: horizon, year, month, forecast (rounded, as published) and actual of each month.
+
+    Read them with ``inline_outer``: no row lacks pairs, and for ``inline`` Spark first looks for such
+    rows with a filter that works out every forecast several times over."""
     fc, months = forecast_months(fc, cut, steps)
     return fc.withColumn("pairs", F.array(*[
         F.struct(F.lit(h + 1).alias("horizon"), F.lit(y).alias("year"), F.lit(m).alias("month"),
@@ -69,14 +72,14 @@ def _errors() -> dict[str, Column]:
 def holdout_forecast_error(history: DataFrame, run_date="2024-03-15", **settings) -> DataFrame:
     """One row per forecast month (horizon 1..): pairs, mean squared error, MAPE over non-zero
     actuals and the count of zero actuals. ``settings`` are those of ``holdout_pairs``."""
-    pairs = holdout_pairs(history, run_date, **settings).select(F.inline("pairs")).where("forecast is not null")
+    pairs = holdout_pairs(history, run_date, **settings).select(F.inline_outer("pairs")).where("forecast is not null")
     return pairs.groupBy("horizon", "year", "month").agg(
         F.count("*").alias("n_series"), *[c.alias(name) for name, c in _errors().items()])
 
 
 def holdout_error_by_series(history: DataFrame, run_date="2024-03-15", keys: Sequence[str] = SERIES_KEYS, **settings) -> DataFrame:
     """The backtest error of every series, over all its forecast months."""
-    pairs = holdout_pairs(history, run_date, keys=keys, **settings).select(*keys, F.inline("pairs"))
+    pairs = holdout_pairs(history, run_date, keys=keys, **settings).select(*keys, F.inline_outer("pairs"))
     return pairs.groupBy(*keys).agg(F.sum("forecast").alias("total_forecast"), F.sum("actual").alias("total_actual"),
                                     *[c.alias(name) for name, c in _errors().items()])
 
@@ -91,7 +94,7 @@ def holdout_error_by_segment(history: DataFrame, run_date="2024-03-15", classes:
                              keys: Sequence[str] = SERIES_KEYS, **settings) -> DataFrame:
     """The backtest error of each combination of series classes, with the shares of small and large errors."""
     pairs = holdout_pairs(history, run_date, keys=keys, **settings).join(series_classes(history, classes, keys), list(keys))
-    scored = score_pairs(pairs.select(*classes, F.inline("pairs"))).withColumn("squared", (F.col("forecast") - F.col("actual")) ** 2)
+    scored = score_pairs(pairs.select(*classes, F.inline_outer("pairs"))).withColumn("squared", (F.col("forecast") - F.col("actual")) ** 2)
     more = {"n_series": F.count_if(F.col("horizon") == 1), "mse": F.avg("squared")}
     return accuracy_summary(scored, classes, more=more).select(*classes, "n_series", "mse", "n_zero_actual", "mape", *SHARE_COLUMNS)
 
@@ -119,5 +122,5 @@ def forecast_settings_search(history: DataFrame, run_date="2024-03-15", start=DE
     series = _training_series(history, start, cut, steps, keys).drop(*keys)
     pairs = _with_pairs(forecast_under_settings(series, start, cut, lags, penalties, steps), cut, steps)
     miss = F.col("forecast") - F.col("actual")
-    return pairs.select("lags", "penalty", F.inline("pairs")).groupBy("lags", "penalty").agg(
+    return pairs.select("lags", "penalty", F.inline_outer("pairs")).groupBy("lags", "penalty").agg(
         F.count("*").alias("n_pairs"), F.avg(miss * miss).alias("mse"), F.avg(F.abs(miss)).alias("mae"))

@@ -58,6 +58,11 @@ def test_settings_search_holds_the_default_settings(history, by_month):
     assert found.loc[(7, 100.0), "mse"] == pytest.approx(other["mse"].mean())
 
 
+def test_settings_search_works_out_forecasts_once(history):
+    plan = backtest.forecast_settings_search(history)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transform(raw") == 1
+
+
 def test_own_and_rival_forecast_share_their_pairs(spark):
     # Invented launches: only P1 in October counts; P2 has no forecast of ours, P3 no real launch month.
     months = ", ".join(f"m{i} double" for i in range(1, 7))
