@@ -21,8 +21,10 @@ CATEGORICAL = ["part_id", "frequency_class", "price_class", "volume_class", "has
 SMALL_CATEGORIES = [c for c in CATEGORICAL if c != "part_id"] + ["assembly"]
 #: Training rows are dealt into so many folds, and get the mean of their part over the other folds.
 FOLDS = 5
-#: Boosting runs several small jobs for every tree, so training rows stay in memory, in partitions of so many.
+#: Boosting runs several small jobs for every tree, so training rows stay in memory. Fewer rows than this are not worth a task.
 PARTITION_ROWS = 50_000
+#: A partition of training rows has no more than so many, to stay small beside the memory of an executor.
+MOST_ROWS = 1_000_000
 # Stands in for a missing numeric feature: trees rejects NaN, and this sorts below any demand.
 MISSING = -1.0e9
 
@@ -66,6 +68,14 @@ def with_group_mean(rows: DataFrame, means: DataFrame, key: str, overall: float)
     return rows.join(means, key, "left").withColumn(f"{key}_mean", mean).drop("_sums", "_counts")
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """Partitions for ``rows`` training rows: one per core, or as many for each core as bound their size.
+
+    Every level of every tree shuffles statistics from each partition to as many others, which costs
+    the square of their number."""
+    return max(1, min(-(-rows // PARTITION_ROWS), cores * -(-rows // (cores * MOST_ROWS))))
+
+
 def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_iter: int = 100, depth: int = 6, step: float = 0.1,
                     seed: int = 42) -> DataFrame:
     """``rows`` with ``prediction`` from boosted trees fitted on ``train``, both feature tables.
@@ -93,7 +103,8 @@ def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_i
         StringIndexer(inputCols=SMALL_CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=[*numeric, *indexes, "part_id_mean"], outputCol="features", handleInvalid="keep"),
     ]).fit(known)
-    ready = vectors.transform(known).select("features", label).repartition(-(-seen["rows"] // PARTITION_ROWS)).persist()
+    partitions = training_partitions(seen["rows"], train.sparkSession.sparkContext.defaultParallelism)
+    ready = vectors.transform(known).select("features", label).repartition(partitions).persist()
     trees = GBTRegressor(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=depth, stepSize=step, seed=seed, maxBins=bins).fit(ready)
     ready.unpersist()
     scored = trees.transform(vectors.transform(

@@ -55,3 +55,9 @@ def test_next_month_forecast_covers_every_part(spark, sf001):
     assert set(found.loc[found["last_predicted"].notna(), "part_id"]) == set(earlier["part_id"])
     both = found.dropna()
     assert ((both["last_predicted"] - both["last_actual"]) ** 2).mean() < ((earlier["qty"].mean() - both["last_actual"]) ** 2).mean()
+
+
+def test_partitions_of_training_rows_follow_the_cores():
+    # Each level of a tree costs the square of the partitions, so only their size may add more than one per core.
+    assert [regression.training_partitions(rows, 12) for rows in (1, 50_001, 2_000_000, 12_000_000)] == [1, 2, 12, 12]
+    assert regression.training_partitions(12_000_001, 12) == 24
