@@ -20,7 +20,7 @@ from sparecast.plans.forecast import demand_forecast, resolve_cutoff
 from sparecast.sources import storage
 from sparecast.sources.demand import SERIES_KEYS, history_filter
 from sparecast.sources.results import (
-    append_batches, bucket_states, overwrite_partitions, read_batches, read_results, replace_results, series_bucket, upsert_series,
+    append_batches, bucket_states, of_series, overwrite_partitions, read_batches, read_results, replace_results, series_bucket, upsert_series,
 )
 
 START_KEY = 20220101
@@ -120,5 +120,5 @@ def refresh_forecast(history: DataFrame, target: str, loaded_before: dt.datetime
     lines = forecastable(scanned(seen, after), keys).select(*keys, "loaded_at").groupBy(*keys).agg(F.max("loaded_at").alias("last_loaded"))
     news = F.col("loaded_before").isNull() | (F.col("last_loaded") >= F.col("loaded_before")) | ~F.col("cutoff").eqNullSafe(F.lit(cutoff))
     changed = lines.withColumn("bucket", series_bucket(n, keys)).join(states, "bucket").where(news).select(*keys)
-    affected = daily_lines(seen, after, keys).join(changed, list(keys), "left_semi")
+    affected = of_series(daily_lines(seen, after, keys), changed, keys)
     return upsert_series(forecast_rows(affected, run_date, after), changed, target, keys, cutoff, loaded_before)

@@ -37,6 +37,12 @@ def series_bucket(buckets: int, keys: Sequence[str] = SERIES_KEYS):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def of_series(rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES_KEYS, how: str = "left_semi") -> DataFrame:
+    """The rows of the given series, or with ``left_anti`` those of all others. Each task holds its share of
+    the series as a hash table, which spares sorting the rows."""
+    return rows.join(series.select(*keys).hint("shuffle_hash"), list(keys), how)
+
+
 def stage(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Stores ``rows`` in a new folder of the work area; returns the stored rows and the folder."""
     path = storage.new_work_dir(rows.sparkSession, name)
@@ -114,7 +120,7 @@ def upsert_series(new_rows: DataFrame, changed: DataFrame, target: str, keys: Se
     changed = changed.select(*keys).distinct().withColumn("bucket", series_bucket(n, keys))
     hit = changed.select("bucket").distinct()
     table = _stored(spark, target, SERIES_TABLE).where("part_id is not null")
-    kept = table.join(hit, "bucket", "left_semi").join(changed.select(*keys), list(keys), "left_anti")
+    kept = of_series(table.join(hit, "bucket", "left_semi"), changed, keys, "left_anti")
     rows = kept.select(*RESULT_COLUMNS).unionByName(new_rows.select(*RESULT_COLUMNS))
     # Stored first: a table can't be read and overwritten at once.
     staged, path = stage(_with_states(rows, hit, n, keys, cutoff, loaded_before), "upsert")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparecast.plans import publish
 from sparecast.sources import storage
 from sparecast.sources.demand import read_demand_history
-from sparecast.sources.results import append_batches, bucket_states, read_batches, replace_results
+from sparecast.sources.results import append_batches, bucket_states, of_series, read_batches, replace_results
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +168,14 @@ def test_work_folder_must_be_shared_on_a_cluster():
     storage.check_shared("hdfs://name/work", "yarn")
     with pytest.raises(ValueError):
         storage.check_shared("file:/tmp/work", "yarn")
+
+
+def test_rows_of_changed_series_are_found_without_sorting(spark):
+    rows = spark.createDataFrame([("1", "W01", "10", 1.0), ("1", "W01", "10", 2.0), ("2", "W01", "10", 3.0), ("3", None, "10", 4.0)],
+                                 "part_id string, location_id string, stream_id string, qty double")
+    series = rows.where("part_id = '1'")
+    for how, found in (("left_semi", [1.0, 2.0]), ("left_anti", [3.0, 4.0])):
+        part = of_series(rows, series, how=how)
+        assert sorted(r.qty for r in part.collect()) == found
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort " not in plan
