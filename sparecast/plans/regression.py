@@ -81,6 +81,7 @@ def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_i
     """``rows`` with ``prediction`` from boosted trees fitted on ``train``, both feature tables.
 
     Training rows without a label are left out; without any training row predictions are NULL.
+    Both tables are read several times, so what is costly to work out should be checkpointed.
     Part numbers enter as the mean demand of the part, joined to the rows by a shuffle."""
     work_root(train.sparkSession)
     numeric = [c for c in train.columns if c not in ("part_id", "ds", label, *SMALL_CATEGORIES)]
@@ -90,19 +91,19 @@ def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_i
         return df.fillna(MISSING, subset=numeric).fillna("", subset=SMALL_CATEGORIES)
 
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), "part_id", "ds"), F.lit(FOLDS)).cast("int")
-    train = filled(train.where(F.col(label).isNotNull())).withColumn("fold", fold).checkpoint()
-    seen = train.agg(F.avg(label).alias("mean"), F.count("*").alias("rows"), *[F.count_distinct(c).alias(c) for c in SMALL_CATEGORIES]).first()
+    train = filled(train.where(F.col(label).isNotNull())).withColumn("fold", fold)
+    seen = train.agg(F.avg(label).alias("mean"), F.count("*").alias("rows")).first()
     if seen["mean"] is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
     means = group_means(train, "part_id", label).checkpoint()
     indexes = [f"{c}_index" for c in SMALL_CATEGORIES]
-    # Trees need a bin for every category, and one for those not seen in training.
-    bins = max(32, max(seen[c] for c in SMALL_CATEGORIES) + 2)
-    known = with_group_mean(train, means, "part_id", seen["mean"]).checkpoint()
     vectors = Pipeline(stages=[
         StringIndexer(inputCols=SMALL_CATEGORIES, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=[*numeric, *indexes, "part_id_mean"], outputCol="features", handleInvalid="keep"),
-    ]).fit(known)
+    ]).fit(train)
+    # Trees need a bin for every category, and one for those not seen in training.
+    bins = max(32, max(len(found) for found in vectors.stages[0].labelsArray) + 2)
+    known = with_group_mean(train, means, "part_id", seen["mean"])
     partitions = training_partitions(seen["rows"], train.sparkSession.sparkContext.defaultParallelism)
     ready = vectors.transform(known).select("features", label).repartition(partitions).persist()
     trees = GBTRegressor(featuresCol="features", labelCol=label, maxIter=max_iter, maxDepth=depth, stepSize=step, seed=seed, maxBins=bins).fit(ready)
@@ -112,12 +113,22 @@ def fit_and_predict(train: DataFrame, rows: DataFrame, label: str = "qty", max_i
     return scored.drop("fold", "part_id_mean", "features", *indexes)
 
 
+def labelled_split(features: DataFrame, test: float, seed: int) -> DataFrame:
+    """The rows with a quantity and their ``split``, stored: fitting, scoring and counting all read them."""
+    work_root(features.sparkSession)
+    return random_split(features.where(F.col("qty").isNotNull()), ["part_id", "ds"], test, seed).checkpoint()
+
+
+def scored_test_rows(rows: DataFrame, seed: int, max_iter: int) -> DataFrame:
+    """The test rows of a ``labelled_split`` with their ``prediction`` by a model of its training rows."""
+    train, held_out = (rows.where(F.col("split") == split).drop("split") for split in ("train", "test"))
+    return fit_and_predict(train, held_out, max_iter=max_iter, seed=seed).select("part_id", "ds", "qty", "prediction")
+
+
 def train_demand_regressor(features: DataFrame, test: float = 0.2, seed: int = 42, max_iter: int = 100) -> DataFrame:
     """The test rows with their ``prediction`` by a model of the training rows: part_id, ds, qty and
     prediction. Rows with NULL qty are left out of both."""
-    rows = random_split(features.where(F.col("qty").isNotNull()), ["part_id", "ds"], test, seed)
-    train, held_out = (rows.where(F.col("split") == split).drop("split") for split in ("train", "test"))
-    return fit_and_predict(train, held_out, max_iter=max_iter, seed=seed).select("part_id", "ds", "qty", "prediction")
+    return scored_test_rows(labelled_split(features, test, seed), seed, max_iter)
 
 
 def regressor_test_error(features: DataFrame, test: float = 0.2, seed: int = 42, max_iter: int = 100) -> DataFrame:

@@ -61,3 +61,17 @@ def test_partitions_of_training_rows_follow_the_cores():
     # Each level of a tree costs the square of the partitions, so only their size may add more than one per core.
     assert [regression.training_partitions(rows, 12) for rows in (1, 50_001, 2_000_000, 12_000_000)] == [1, 2, 12, 12]
     assert regression.training_partitions(12_000_001, 12) == 24
+
+
+def test_the_regression_works_out_its_features_once(spark, sf001):
+    feats = monthly.monthly_feature_table(spark.read.parquet(f"{sf001}/monthly_demand.parquet")).limit(200).checkpoint()
+    for job in (regression.train_demand_regressor,):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches, read=read):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        assert job(feats.mapInArrow(counted, feats.schema), max_iter=1).count() > 0
+        assert read.value == feats.count()
