@@ -134,9 +134,9 @@ def train_demand_regressor(features: DataFrame, test: float = 0.2, seed: int = 4
 def regressor_test_error(features: DataFrame, test: float = 0.2, seed: int = 42, max_iter: int = 100) -> DataFrame:
     """One row: how many rows were trained and tested on, the mean squared error of the model on the
     test rows, and that of the mean training quantity. Both are NULL without training or test rows."""
-    trained = random_split(features.where(F.col("qty").isNotNull()), ["part_id", "ds"], test, seed).where(F.col("split") == "train")
-    trained = trained.select("qty", F.lit(None).cast("double").alias("prediction"), F.lit(True).alias("seen"))
-    tested = train_demand_regressor(features, test, seed, max_iter).select("qty", "prediction", F.lit(False).alias("seen"))
+    rows = labelled_split(features, test, seed)
+    trained = rows.where(F.col("split") == "train").select("qty", F.lit(None).cast("double").alias("prediction"), F.lit(True).alias("seen"))
+    tested = scored_test_rows(rows, seed, max_iter).select("qty", "prediction", F.lit(False).alias("seen"))
     seen, qty = F.col("seen"), F.col("qty")
     sums = trained.unionByName(tested).agg(
         F.count_if(seen).alias("n_train"), F.count_if(~seen).alias("n_test"), F.avg((F.col("prediction") - qty) ** 2).alias("mse"),

@@ -65,7 +65,7 @@ def test_partitions_of_training_rows_follow_the_cores():
 
 def test_the_regression_works_out_its_features_once(spark, sf001):
     feats = monthly.monthly_feature_table(spark.read.parquet(f"{sf001}/monthly_demand.parquet")).limit(200).checkpoint()
-    for job in (regression.train_demand_regressor,):
+    for job in (regression.train_demand_regressor, regression.regressor_test_error):
         read = spark.sparkContext.accumulator(0)
 
         def counted(batches, read=read):
